@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiboard.operators import cases, decode
+from epiboard.operators import case_quality, cases, decode, offsets, supply
 from epiboard.plans import case_tables as ct
-from epiboard.sources.logs import read_topic_log, table_path
+from epiboard.sources.logs import read_consumer_offsets, read_topic_log, table_path
 
 
 def case_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,3 +146,102 @@ def imported_top10_job(spark, tables_dir):
 def focus_city_series_job(spark, tables_dir):
     t = case_tables(spark, tables_dir)
     return ct.focus_city_series(t["focus_city_daily"], t["national_daily"])
+
+
+# --- case quality and trends ----------------------------------------------
+
+def formatted_time_job(spark, tables_dir):
+    return case_quality.formatted_time(case_log(spark, tables_dir))
+
+
+def parsed_dates_job(spark, tables_dir):
+    return case_quality.parsed_dates(case_reports(spark, tables_dir))
+
+
+def late_case_reports_job(spark, tables_dir):
+    return case_quality.late_case_reports(case_reports(spark, tables_dir))
+
+
+def duplicate_case_messages_job(spark, tables_dir):
+    return case_quality.duplicate_case_messages(case_log(spark, tables_dir))
+
+
+def city_name_variants_job(spark, tables_dir):
+    return case_quality.city_name_variants(case_reports(spark, tables_dir))
+
+
+def province_city_reconciliation_job(spark, tables_dir):
+    return case_quality.province_city_reconciliation(case_reports(spark, tables_dir))
+
+
+def history_snapshot_overlap_job(spark, tables_dir):
+    return case_quality.history_snapshot_overlap(case_reports(spark, tables_dir))
+
+
+def province_daily_increase_job(spark, tables_dir):
+    return case_quality.province_daily_increase(case_reports(spark, tables_dir))
+
+
+def approx_distinct_cities_daily_job(spark, tables_dir):
+    return case_quality.approx_distinct_cities_daily(case_reports(spark, tables_dir))
+
+
+def confirmed_forecast_job(spark, tables_dir):
+    return case_quality.confirmed_forecast(case_reports(spark, tables_dir))
+
+
+# --- supply ledger ---------------------------------------------------------
+
+def signed_movements_job(spark, tables_dir):
+    return supply.signed_movements(supply_movements(spark, tables_dir)).drop("msg_time")
+
+
+def supply_ledger_job(spark, tables_dir):
+    return supply.supply_ledger(supply_movements(spark, tables_dir))
+
+
+def supply_ledger_as_of_job(spark, tables_dir):
+    return supply.supply_ledger_as_of(supply_movements(spark, tables_dir))
+
+
+def update_time_stamp_job(spark, tables_dir):
+    return supply.update_time_stamp(supply.supply_ledger(supply_movements(spark, tables_dir)))
+
+
+def supply_kind_mix_daily_job(spark, tables_dir):
+    return supply.supply_kind_mix_daily(supply_movements(spark, tables_dir))
+
+
+def supply_quantity_quantiles_job(spark, tables_dir):
+    return supply.supply_quantity_quantiles(supply_movements(spark, tables_dir))
+
+
+def supply_heavy_items_job(spark, tables_dir):
+    return supply.supply_heavy_items(supply_movements(spark, tables_dir))
+
+
+def supply_item_variants_job(spark, tables_dir):
+    return supply.supply_item_variants(supply_movements(spark, tables_dir))
+
+
+# --- consumer positions ----------------------------------------------------
+
+def consumer_offsets(spark, tables_dir):
+    return read_consumer_offsets(spark, table_path(tables_dir, "consumer_offsets"))
+
+
+def both_logs(spark, tables_dir):
+    return case_log(spark, tables_dir).unionByName(supply_log(spark, tables_dir))
+
+
+def resume_messages_job(spark, tables_dir):
+    return offsets.resume_messages(supply_log(spark, tables_dir),
+                                   consumer_offsets(spark, tables_dir))
+
+
+def consumer_lag_job(spark, tables_dir):
+    return offsets.consumer_lag(both_logs(spark, tables_dir), consumer_offsets(spark, tables_dir))
+
+
+def log_offset_gaps_job(spark, tables_dir):
+    return offsets.log_offset_gaps(both_logs(spark, tables_dir))

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiboard.operators import case_quality, cases, decode, offsets, supply
+from epiboard.operators import case_quality, cases, decode, offsets, snapshots, supply
 from epiboard.plans import case_tables as ct
-from epiboard.sources.logs import read_consumer_offsets, read_topic_log, table_path
+from epiboard.session import run_dir
+from epiboard.sources.logs import (read_consumer_offsets, read_history_docs, read_pages,
+                                   read_topic_log, table_path)
+from epiboard.sources.sinks import publish_json
 
 
 def case_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,3 +248,65 @@ def consumer_lag_job(spark, tables_dir):
 
 def log_offset_gaps_job(spark, tables_dir):
     return offsets.log_offset_gaps(both_logs(spark, tables_dir))
+
+
+# --- snapshot pages and histories ------------------------------------------
+
+def area_pages(spark, tables_dir):
+    return read_pages(spark, table_path(tables_dir, "area_pages"))
+
+
+def history_docs(spark, tables_dir):
+    return read_history_docs(spark, table_path(tables_dir, "history_docs"))
+
+
+def snapshot_payloads_job(spark, tables_dir):
+    return snapshots.snapshot_payloads(area_pages(spark, tables_dir))
+
+
+def snapshot_page_rejects_job(spark, tables_dir):
+    return snapshots.snapshot_page_rejects(area_pages(spark, tables_dir))
+
+
+def province_snapshot_records_job(spark, tables_dir):
+    return snapshots.province_snapshot_records(area_pages(spark, tables_dir))
+
+
+def city_snapshot_records_job(spark, tables_dir):
+    return snapshots.city_snapshot_records(area_pages(spark, tables_dir))
+
+
+def case_feed_from_pages_job(spark, tables_dir):
+    """Flatten accepted pages, quarantine the rest and publish every record.
+
+    Rejected pages and the published messages land under the shared folder;
+    the flattened records are returned.
+    """
+    pages = area_pages(spark, tables_dir)
+    out = run_dir(spark, "case-feed")
+    snapshots.snapshot_page_rejects(pages).write.mode("overwrite").parquet(f"{out}/rejects")
+    records = snapshots.case_feed_from_pages(pages)
+    publish_json(snapshots.publish_case_messages(records), f"{out}/city_data")
+    return records
+
+
+def publish_case_messages_job(spark, tables_dir):
+    return snapshots.publish_case_messages(
+        snapshots.case_feed_from_pages(area_pages(spark, tables_dir)))
+
+
+def history_feed_job(spark, tables_dir):
+    """Expand referred histories into province records and publish them."""
+    rows = snapshots.history_feed(area_pages(spark, tables_dir), history_docs(spark, tables_dir))
+    publish_json(snapshots.history_messages(rows), f"{run_dir(spark, 'history-feed')}/city_data")
+    return rows
+
+
+def history_fetch_backlog_job(spark, tables_dir):
+    return snapshots.history_fetch_backlog(area_pages(spark, tables_dir),
+                                           case_log(spark, tables_dir),
+                                           history_docs(spark, tables_dir))
+
+
+def shifted_dates_job(spark, tables_dir):
+    return snapshots.shifted_dates(area_pages(spark, tables_dir))

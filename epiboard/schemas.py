@@ -80,7 +80,8 @@ SNAPSHOT_PROVINCE_WIRE = T.StructType(
 SNAPSHOT_CITY_WIRE = T.StructType(
     _strings(["cityName", "locationId"] + [w for w, _ in COUNT_FIELDS]))
 
-HISTORY_BODY_WIRE = T.StructType([T.StructField("data", T.StringType())])
+HISTORY_BODY_WIRE = T.StructType([T.StructField("data", T.StringType()),
+                                  T.StructField(CORRUPT, T.StringType())])
 
 HISTORY_ELEMENT_WIRE = T.StructType(
     _strings(["dateId"] + [w for w, _ in COUNT_FIELDS]))

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiboard.operators import case_quality, cases, decode, offsets, snapshots, supply
+from epiboard.operators import (case_quality, cases, decode, elements, offsets, snapshots,
+                                 supply)
 from epiboard.plans import case_tables as ct
 from epiboard.session import run_dir
 from epiboard.sources.logs import (read_consumer_offsets, read_history_docs, read_pages,
@@ -310,3 +311,52 @@ def history_fetch_backlog_job(spark, tables_dir):
 
 def shifted_dates_job(spark, tables_dir):
     return snapshots.shifted_dates(area_pages(spark, tables_dir))
+
+
+# --- HTML elements -----------------------------------------------------------
+
+def page_elements(spark, tables_dir):
+    return elements.page_element_table(area_pages(spark, tables_dir))
+
+
+def page_element_table_job(spark, tables_dir):
+    """Parse every page once and write the element table for later selections."""
+    path = f"{run_dir(spark, 'page-elements')}/elements"
+    page_elements(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.schema(elements.ELEMENT_SCHEMA).parquet(path)
+
+
+def page_titles_job(spark, tables_dir):
+    return elements.page_titles(page_elements(spark, tables_dir))
+
+
+def find_elements_job(spark, tables_dir):
+    return elements.find_elements(page_elements(spark, tables_dir))
+
+
+def pick_element_job(spark, tables_dir):
+    return elements.pick_element(page_elements(spark, tables_dir))
+
+
+def element_fields_job(spark, tables_dir):
+    return elements.element_fields(page_elements(spark, tables_dir))
+
+
+def selection_text_job(spark, tables_dir):
+    return elements.selection_text(page_elements(spark, tables_dir))
+
+
+def find_compound_job(spark, tables_dir):
+    return elements.find_compound(page_elements(spark, tables_dir))
+
+
+def descendants_job(spark, tables_dir):
+    return elements.descendants(page_elements(spark, tables_dir))
+
+
+def children_job(spark, tables_dir):
+    return elements.children(page_elements(spark, tables_dir))
+
+
+def element_depths_job(spark, tables_dir):
+    return elements.element_depths(page_elements(spark, tables_dir))

@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Crawled pages are ~100 KB rows; smaller Arrow batches keep a Python
+    # worker's input near 50 MB when pages are parsed.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
 }
 
 

@@ -10,14 +10,16 @@ Jobs that keep tables current write them below the cluster's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiboard.operators import (case_quality, cases, decode, elements, offsets, snapshots,
                                  supply)
 from epiboard.plans import case_tables as ct
 from epiboard.session import run_dir
 from epiboard.sources.logs import (read_consumer_offsets, read_history_docs, read_pages,
-                                   read_topic_log, table_path)
-from epiboard.sources.sinks import publish_json
+                                   read_topic_log, read_topic_stream, segments_glob, table_path)
+from epiboard.sources.sinks import preview, publish_json
+from epiboard.streaming import case_streams, supply_streams
 
 
 def case_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,3 +362,152 @@ def children_job(spark, tables_dir):
 
 def element_depths_job(spark, tables_dir):
     return elements.element_depths(page_elements(spark, tables_dir))
+
+
+# --- streams run over the whole log ----------------------------------------
+#
+# Each job starts its queries on a fresh folder below the shared folder,
+# lets them drain every segment present (``availableNow``), and reads the
+# tables back. Deployed, the same ``start_*`` functions run with their
+# default triggers on a fixed folder, and restarts resume from the
+# checkpoints kept there.
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
+
+
+def _case_stream(spark, tables_dir):
+    return read_topic_stream(spark, segments_glob(tables_dir, "case_log"))
+
+
+def _supply_stream(spark, tables_dir):
+    return read_topic_stream(spark, segments_glob(tables_dir, "supply_log"))
+
+
+def refresh_case_tables(spark: SparkSession, tables_dir: str, out: str,
+                        trigger: dict = AVAILABLE_NOW) -> dict[str, DataFrame]:
+    """Run the three case queries into ``out`` and return the five tables."""
+    ck = f"{out}/_checkpoints"
+    _await([
+        case_streams.start_case_views(_case_stream(spark, tables_dir), out, f"{ck}/views",
+                                      trigger, quarantine=True),
+        case_streams.start_national_daily(_case_stream(spark, tables_dir), out,
+                                          f"{ck}/national", trigger),
+        case_streams.start_imported_daily(_case_stream(spark, tables_dir), out,
+                                          f"{ck}/imported", trigger),
+    ])
+    return case_streams.read_case_tables(spark, out)
+
+
+def case_tables_refresh_job(spark, tables_dir):
+    """Keep all five case tables current; report each table's rows and confirmed total."""
+    tables = refresh_case_tables(spark, tables_dir, run_dir(spark, "case-tables"))
+    return case_streams.table_summary(tables)
+
+
+def case_views_stream_job(spark, tables_dir):
+    out = run_dir(spark, "case-views")
+    _await([case_streams.start_case_views(_case_stream(spark, tables_dir), out,
+                                          f"{out}/_checkpoints/views", AVAILABLE_NOW)])
+    return case_streams.read_detail_table(spark, out, "city_daily")
+
+
+def national_daily_stream_job(spark, tables_dir):
+    out = run_dir(spark, "national-daily")
+    _await([case_streams.start_national_daily(_case_stream(spark, tables_dir), out,
+                                              f"{out}/_checkpoints/national", AVAILABLE_NOW)])
+    return case_streams.read_national_daily(spark, out)
+
+
+def imported_daily_stream_job(spark, tables_dir):
+    out = run_dir(spark, "imported-daily")
+    _await([case_streams.start_imported_daily(_case_stream(spark, tables_dir), out,
+                                              f"{out}/_checkpoints/imported", AVAILABLE_NOW)])
+    return case_streams.read_imported_daily(spark, out).select(
+        "date_id", "province", "confirmed", "update_time")
+
+
+def run_supply_ledger(spark, tables_dir, out, group_id=offsets.DEFAULT_GROUP,
+                      trigger: dict = AVAILABLE_NOW) -> None:
+    _await([supply_streams.start_supply_ledger(_supply_stream(spark, tables_dir), out,
+                                               f"{out}/_checkpoints/ledger", group_id,
+                                               trigger)])
+
+
+def supply_ledger_stream_job(spark, tables_dir):
+    out = run_dir(spark, "supply-ledger")
+    run_supply_ledger(spark, tables_dir, out)
+    return supply_streams.read_ledger(spark, out)
+
+
+def offset_ledger_job(spark, tables_dir):
+    out = run_dir(spark, "offset-ledger")
+    run_supply_ledger(spark, tables_dir, out)
+    return supply_streams.read_offsets(spark, out)
+
+
+def supply_board_job(spark, tables_dir):
+    out = run_dir(spark, "supply-board")
+    run_supply_ledger(spark, tables_dir, out)
+    return supply.supply_board(supply_streams.read_ledger(spark, out))
+
+
+def supply_ledger_refresh_job(spark, tables_dir, group_id=offsets.DEFAULT_GROUP):
+    """Resume a group, fold what it reads into the ledger, then store its positions."""
+    out = run_dir(spark, "ledger-refresh")
+    stored = consumer_offsets(spark, tables_dir)
+    _await([supply_streams.start_resumed_ledger(
+        _supply_stream(spark, tables_dir), stored, out, f"{out}/_checkpoints/ledger",
+        group_id, trigger=AVAILABLE_NOW)])
+    positions = supply_streams.current_positions(stored, supply_streams.read_offsets(spark, out))
+    positions.write.mode("overwrite").parquet(f"{out}/consumer_offsets")
+    return supply_streams.read_ledger(spark, out).drop("update_time")
+
+
+def supply_hourly_flow_job(spark, tables_dir):
+    out = run_dir(spark, "hourly-flow")
+    _await([supply_streams.start_hourly_flow(_supply_stream(spark, tables_dir), out,
+                                             f"{out}/_checkpoints/flow", AVAILABLE_NOW)])
+    return supply_streams.read_hourly_flow(spark, out)
+
+
+def case_batch_preview_job(spark, tables_dir):
+    """Print every micro-batch of the five case views and the ledger to the console.
+
+    Returns how many rows each view holds over the whole log.
+    """
+    out = run_dir(spark, "preview")
+    reports = decode.decode_case_reports(_case_stream(spark, tables_dir))
+    views = {
+        "city_daily": (cases.city_daily(reports), "append"),
+        "province_daily": (cases.province_daily(reports), "append"),
+        "focus_city_daily": (cases.focus_city_daily(reports), "append"),
+        "national_daily": (cases.national_daily(reports), "update"),
+        "imported_ranking": (cases.imported_daily(reports)
+                             .orderBy(F.col("confirmed").desc()), "complete"),
+        "supply_ledger": (supply.supply_ledger(
+            decode.decode_supply_movements(_supply_stream(spark, tables_dir))), "update"),
+    }
+    _await([preview(df, name, f"{out}/_checkpoints/{name}", output_mode=mode)
+            for name, (df, mode) in views.items()])
+    batch_reports = case_reports(spark, tables_dir)
+    counts = {
+        "city_daily": cases.city_daily(batch_reports),
+        "province_daily": cases.province_daily(batch_reports),
+        "focus_city_daily": cases.focus_city_daily(batch_reports),
+        "national_daily": cases.national_daily(batch_reports),
+        "imported_ranking": cases.imported_daily(batch_reports),
+        "supply_ledger": supply.supply_ledger(supply_movements(spark, tables_dir)),
+    }
+    parts = [df.agg(F.lit(name).alias("view"), F.count(F.lit(1)).alias("rows"))
+             for name, df in counts.items()]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result

@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epiboard.functions.dates import STAMP_PATTERN, format_instant, session_zone, wall_clock
 
@@ -105,7 +106,7 @@ def supply_heavy_items(movements: DataFrame, share: float = 0.05) -> DataFrame:
             .select("item", F.col("_n").cast("double").alias("movements_estimate")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_item(names: pd.Series) -> pd.Series:
     """NFKC-normalised item text without surrounding white space."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).strip())

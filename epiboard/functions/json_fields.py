@@ -7,7 +7,7 @@ junk without a second parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^-?[0-9]+$"
@@ -16,6 +16,18 @@ BLANK_TEXT = r"^\s*$"
 OBJECT_START = r"^\s*\{"
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``name``: the parse result, computed exactly once per row.
+
+    Filters on fields of a parsed column are pushed below the projection that
+    computes it, and pushing substitutes the whole ``from_json`` call into
+    every reference, so a row would be parsed once per field the filter
+    reads. Producing the value from a one-element ``inline`` keeps it an
+    attribute of a generator, which filters are not pushed through.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def count_ok(text: Column) -> Column:
     """True when a count field is absent, null, or integer text that fits 64 bits."""
     return text.isNull() | (text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())

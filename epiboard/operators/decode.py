@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epiboard import schemas
 from epiboard.functions.json_fields import (
-    INTEGER_TEXT, WHOLE_DECIMAL_TEXT, count_ok, count_value, json_root_reason)
+    INTEGER_TEXT, WHOLE_DECIMAL_TEXT, count_ok, count_value, json_root_reason, parse_once)
 
 # The five movement kinds: purchased, allocated, donated (inflows), consumed,
 # demanded (outflows).
@@ -29,7 +29,7 @@ def _any(conds: list[Column]) -> Column:
 
 def _parsed_cases(log: DataFrame) -> DataFrame:
     j = F.from_json(F.col("value"), schemas.CASE_WIRE, _PARSE_OPTIONS)
-    parsed = log.withColumn("_j", j)
+    parsed = parse_once(log, j, "_j")
     bad_count = ~reduce(lambda a, b: a & b,
                         [count_ok(F.col(f"_j.{w}")) for w, _ in schemas.COUNT_FIELDS])
     reason = F.coalesce(json_root_reason(F.col("value"), F.col(f"_j.{schemas.CORRUPT}")),
@@ -80,7 +80,7 @@ def _supply_quantity(text: Column, value: Column) -> tuple[Column, Column]:
 
 def _parsed_supply(log: DataFrame) -> DataFrame:
     j = F.from_json(F.col("value"), schemas.SUPPLY_WIRE, _PARSE_OPTIONS)
-    parsed = log.withColumn("_j", j)
+    parsed = parse_once(log, j, "_j")
     ok, qty = _supply_quantity(F.col("_j.count"), F.col("value"))
     kind = F.col("_j.from")
     reason = F.coalesce(

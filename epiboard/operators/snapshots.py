@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from epiboard import schemas
 from epiboard.functions.dates import with_shifted_date
-from epiboard.functions.json_fields import OBJECT_START, all_objects, count_ok, count_value
+from epiboard.functions.json_fields import (OBJECT_START, all_objects, count_ok, count_value,
+                                            parse_once)
 from epiboard.operators.decode import decode_case_reports
 
 SCRIPT_ID = "getAreaStat"
@@ -62,7 +63,9 @@ def parsed_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     ``no_array`` (no payload span), ``bad_json`` (not an array of objects,
     or a present cities value that is not an array of objects) and
     ``bad_count``. Each from_json runs once per element: every step below
-    references the previous one's result.
+    references the previous one's result, and the parsed arrays come out of
+    a one-element ``inline`` so that filters on the reason are not pushed
+    below the parse (see :func:`epiboard.functions.json_fields.parse_once`).
     """
     df = _with_payload(pages, script_id)
     # Wrapping the span in one more array makes text after the payload's own
@@ -78,6 +81,9 @@ def parsed_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     df = df.withColumn("_pv", F.transform("_pv", lambda x: F.struct(
         x["p"].alias("p"), x["ct"].alias("ct"),
         F.transform(x["ct"], lambda c: F.from_json(c, schemas.SNAPSHOT_CITY_WIRE)).alias("cs"))))
+    df = df.drop("_wrapped")
+    kept = [c for c in df.columns if c not in ("_el", "_pv")]
+    df = df.select(*kept, F.inline(F.array(F.struct("_el", "_pv"))))
     bad_cities = _some("_pv", lambda x: x["p"]["cities"].isNotNull()
                        & (x["ct"].isNull() | ~F.coalesce(all_objects(x["ct"]), F.lit(False))))
     bad_json = (F.col("_el").isNull() | ~F.coalesce(all_objects(F.col("_el")), F.lit(False))
@@ -92,10 +98,14 @@ def parsed_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejected pages of :func:`parsed_pages` output, with their reasons."""
+    return parsed.filter(F.col("reason").isNotNull()).select("page_id", "date_id", "reason")
+
+
 def snapshot_page_rejects(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     """Pages that yield no records, each with the first reason that applies."""
-    return (parsed_pages(pages, script_id).filter(F.col("reason").isNotNull())
-            .select("page_id", "date_id", "reason"))
+    return rejects_of(parsed_pages(pages, script_id))
 
 
 def _accepted(pages: DataFrame, script_id: str) -> DataFrame:
@@ -135,6 +145,11 @@ def case_feed_from_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFr
     One explode over an array holding each province's record followed by its
     cities' records, so each page is scanned and parsed once.
     """
+    return case_feed_of(parsed_pages(pages, script_id))
+
+
+def case_feed_of(parsed: DataFrame) -> DataFrame:
+    """The case feed of :func:`parsed_pages` output."""
     none = F.lit(None).cast("string")
 
     def record(province: Column, city: Column, location: Column, parent: Column,
@@ -152,7 +167,7 @@ def case_feed_from_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFr
         return F.when(x["cs"].isNull(), own).otherwise(F.concat(own, cities))
 
     recs = F.flatten(F.transform("_pv", records_of))
-    return (_accepted(pages, script_id)
+    return (parsed.filter(F.col("reason").isNull())
             .select("page_id", "date_id", F.explode(recs).alias("r"))
             .select("page_id", "date_id", "r.*")
             .select(*RECORD_COLUMNS))
@@ -182,10 +197,10 @@ def _doc_status(docs: DataFrame) -> DataFrame:
     """History documents with their data elements and whether they are usable."""
     parsed = F.from_json("body", schemas.HISTORY_BODY_WIRE,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT})
-    df = docs.withColumn("_b", parsed)
-    df = df.withColumn("_data", F.when(
-        F.col("body").rlike(OBJECT_START) & F.col(f"_b.{schemas.CORRUPT}").isNull(),
-        F.from_json(F.col("_b.data"), "array<string>")))
+    df = parse_once(docs, parsed, "_b")
+    data = F.when(F.col("body").rlike(OBJECT_START) & F.col(f"_b.{schemas.CORRUPT}").isNull(),
+                  F.from_json(F.col("_b.data"), "array<string>"))
+    df = parse_once(df, data, "_data")
     return (df.withColumn("has_data", F.col("_data").isNotNull())
             .withColumn("data_objects", F.col("has_data")
                         & F.coalesce(all_objects(F.col("_data")), F.lit(False))))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from epiboard.operators import (case_quality, cases, decode, elements, offsets, snapshots,
                                  supply)
 from epiboard.plans import case_tables as ct
-from epiboard.session import run_dir
+from epiboard.session import run_dir, shared_dir
 from epiboard.sources.logs import (read_consumer_offsets, read_history_docs, read_pages,
                                    read_topic_log, read_topic_stream, segments_glob, table_path)
 from epiboard.sources.sinks import preview, publish_json
@@ -282,13 +282,14 @@ def city_snapshot_records_job(spark, tables_dir):
 def case_feed_from_pages_job(spark, tables_dir):
     """Flatten accepted pages, quarantine the rest and publish every record.
 
-    Rejected pages and the published messages land under the shared folder;
-    the flattened records are returned.
+    Pages are parsed once and checkpointed; rejected pages and the published
+    messages land under the shared folder; the flattened records are returned.
     """
-    pages = area_pages(spark, tables_dir)
+    shared_dir(spark)
     out = run_dir(spark, "case-feed")
-    snapshots.snapshot_page_rejects(pages).write.mode("overwrite").parquet(f"{out}/rejects")
-    records = snapshots.case_feed_from_pages(pages)
+    parsed = snapshots.parsed_pages(area_pages(spark, tables_dir)).checkpoint()
+    snapshots.rejects_of(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
+    records = snapshots.case_feed_of(parsed)
     publish_json(snapshots.publish_case_messages(records), f"{out}/city_data")
     return records
 
@@ -300,7 +301,9 @@ def publish_case_messages_job(spark, tables_dir):
 
 def history_feed_job(spark, tables_dir):
     """Expand referred histories into province records and publish them."""
-    rows = snapshots.history_feed(area_pages(spark, tables_dir), history_docs(spark, tables_dir))
+    shared_dir(spark)
+    rows = snapshots.history_feed(area_pages(spark, tables_dir),
+                                  history_docs(spark, tables_dir)).checkpoint()
     publish_json(snapshots.history_messages(rows), f"{run_dir(spark, 'history-feed')}/city_data")
     return rows
 

@@ -13,9 +13,22 @@ from pyspark.sql import functions as F
 from epiboard import schemas
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores when it arrives in fewer splits.
+
+    A small log can sit in a single Parquet row group and so in one task,
+    which leaves every core but one idle while messages are parsed. Large
+    inputs already have more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_log(spark: SparkSession, path: str) -> DataFrame:
     """A topic log stored as Parquet segments: topic, partition, offset, msg_time, value."""
-    return spark.read.schema(schemas.TOPIC_LOG).parquet(path)
+    return spread(spark.read.schema(schemas.TOPIC_LOG).parquet(path))
 
 
 def read_topic_stream(spark: SparkSession, path: str,
@@ -52,7 +65,7 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Crawled snapshot pages: page_id, url, date_id, fetched_at, html."""
-    return spark.read.schema(schemas.AREA_PAGES).parquet(path)
+    return spread(spark.read.schema(schemas.AREA_PAGES).parquet(path))
 
 
 def read_history_docs(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the case-quality analytics."""
+"""The same queries stated independently in SQL (DuckDB dialect) for the case-quality analytics."""
 
 from epiboard.operators.decode_sql import CASE_REPORTS_SQL
 

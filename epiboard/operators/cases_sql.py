@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the case views, aggregates and the
+"""The same queries stated independently in SQL (DuckDB dialect) for the case views, aggregates and the
 dashboard queries over the result tables. Tests compare these with the
 Spark operators."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for message decoding.
+"""The same queries stated independently in SQL (DuckDB dialect) for message decoding.
 
 Each constant is a self-contained SELECT over the raw log views ``case_log``
 and ``supply_log``; tests run it on DuckDB and compare with the Spark result.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for consumer positions and log gaps."""
+"""The same queries stated independently in SQL (DuckDB dialect) for consumer positions and log gaps."""
 
 RESUME_MESSAGES_SQL = """
 WITH pos AS (

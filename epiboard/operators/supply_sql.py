@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the supply-ledger queries."""
+"""The same queries stated independently in SQL (DuckDB dialect) for the supply-ledger queries."""
 
 from epiboard.operators.decode_sql import SUPPLY_MOVEMENTS_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what the streams leave behind once they
+"""The same queries stated independently in SQL (DuckDB dialect) for what the streams leave behind once they
 have read the whole log; tests compare the drained streams with these."""
 
 from epiboard.operators.cases_sql import _TABLES

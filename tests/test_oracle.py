@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals DuckDB's answer on the same tables."""
+"""Every query stated in SQL equals DuckDB's answer on the same tables."""
 
 import os
 

@@ -80,21 +80,32 @@ def recent_day_bounds(as_of: dt.datetime, days: int) -> tuple[dt.date, dt.date]:
     return first, as_of.date()
 
 
+def _calendar_columns(d: Column) -> list[Column]:
+    week = (F.dayofyear(F.date_add(d, F.lit(7) - F.dayofweek(d))) - 1) / 7
+    return [d.alias("date"),
+            F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"),
+            (F.weekday(d) + 1).alias("weekday"),
+            F.dayofyear(d).alias("day_of_year"),
+            (F.floor(week) + 1).cast("int").alias("week_of_year"),
+            F.quarter(d).alias("quarter"),
+            (F.weekday(d) < 5).cast("int").alias("is_workday"),
+            F.lit(0).alias("reserved")]
+
+
 def calendar_dimension(spark: SparkSession, start: str = "2022-01-01",
                        end: str = "2022-12-31") -> DataFrame:
     """One row per day with year, month, day, weekday (Monday 1), day of year,
-    Sunday-start week of year, quarter, a Monday-to-Friday flag and a reserved 0."""
-    d = F.col("date")
-    week = (F.dayofyear(F.date_add(d, F.lit(7) - F.dayofweek(d))) - 1) / 7
-    return (spark.range(1)
-            .select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-                    .alias("date"))
-            .select("date",
-                    F.year(d).alias("year"), F.month(d).alias("month"),
-                    F.dayofmonth(d).alias("day"),
-                    (F.weekday(d) + 1).alias("weekday"),
-                    F.dayofyear(d).alias("day_of_year"),
-                    (F.floor(week) + 1).cast("int").alias("week_of_year"),
-                    F.quarter(d).alias("quarter"),
-                    (F.weekday(d) < 5).cast("int").alias("is_workday"),
-                    F.lit(0).alias("reserved")))
+    Sunday-start week of year (1 January is in week 1), quarter, a
+    Monday-to-Friday flag and a reserved 0."""
+    days = spark.range(1).select(
+        F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date"))
+    return days.select(*_calendar_columns(F.col("date")))
+
+
+def calendar_over(df: DataFrame, day_col: str = "date_id") -> DataFrame:
+    """The calendar dimension spanning the valid day keys of ``df``, first to last."""
+    span = df.agg(F.min(parse_day(F.col(day_col))).alias("_lo"),
+                  F.max(parse_day(F.col(day_col))).alias("_hi"))
+    days = span.filter(F.col("_lo").isNotNull()).select(
+        F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    return days.select(*_calendar_columns(F.col("date")))

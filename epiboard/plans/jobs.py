@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiboard.functions.dates import calendar_over
 from epiboard.operators import (case_quality, cases, decode, elements, offsets, snapshots,
                                  supply)
 from epiboard.plans import case_tables as ct
@@ -314,6 +315,11 @@ def history_fetch_backlog_job(spark, tables_dir):
                                            history_docs(spark, tables_dir))
 
 
+def crawl_calendar_job(spark, tables_dir):
+    """Calendar attributes of every day from the first to the last crawl day."""
+    return calendar_over(area_pages(spark, tables_dir), "date_id")
+
+
 def shifted_dates_job(spark, tables_dir):
     return snapshots.shifted_dates(area_pages(spark, tables_dir))
 

@@ -20,10 +20,12 @@ def spread(df: DataFrame) -> DataFrame:
     which leaves every core but one idle while messages are parsed. Large
     inputs already have more splits than cores and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic_log(spark: SparkSession, path: str) -> DataFrame:

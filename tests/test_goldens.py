@@ -189,3 +189,11 @@ def test_calendar_2022(spark):
     got = {str(r["date"]): (r["weekday"], r["week_of_year"]) for r in cal.collect()}
     assert got["2022-01-01"] == (6, 1) and got["2022-01-02"] == (7, 2)
     assert got["2022-01-03"] == (1, 2) and got["2022-12-31"] == (6, 53)
+
+
+def test_calendar_over_crawl_days(spark):
+    from epiboard.functions.dates import calendar_over
+    days = spark.createDataFrame([("20220101",), ("20221231",), ("2022-4-1",), (None,)],
+                                 "date_id string")
+    cal = calendar_over(days)
+    assert cal.count() == 365 and cal.filter("is_workday = 1").count() == 260

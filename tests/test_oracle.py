@@ -5,6 +5,7 @@ import os
 import pytest
 
 import oracle
+from epiboard.functions import dates_sql
 from epiboard.operators import (case_quality_sql, cases_sql, decode_sql, offsets_sql,
                                 supply_sql)
 from epiboard.plans import jobs
@@ -54,6 +55,7 @@ CASES = [
     (jobs.offset_ledger_job, streams_sql.OFFSET_LEDGER_SQL),
     (jobs.supply_ledger_refresh_job, streams_sql.SUPPLY_LEDGER_REFRESH_SQL),
     (jobs.supply_hourly_flow_job, streams_sql.SUPPLY_HOURLY_FLOW_SQL),
+    (jobs.crawl_calendar_job, dates_sql.CRAWL_CALENDAR_SQL),
 ]
 
 

@@ -327,7 +327,13 @@ def shifted_dates_job(spark, tables_dir):
 # --- HTML elements -----------------------------------------------------------
 
 def page_elements(spark, tables_dir):
-    return elements.page_element_table(area_pages(spark, tables_dir))
+    """The element table, parsed once and checkpointed in the shared folder.
+
+    Selections read it from several branches (covers, targets, parents);
+    without the checkpoint each branch would parse every page again.
+    """
+    shared_dir(spark)
+    return elements.page_element_table(area_pages(spark, tables_dir)).checkpoint()
 
 
 def page_element_table_job(spark, tables_dir):

@@ -89,3 +89,49 @@ def records(pages):
                                _text(c.get("cityName")), _text(c.get("locationId")),
                                _text(p.get("locationId")), *[_count(c.get(k)) for k in COUNTS]))
     return rejects, provinces, cities
+
+
+def _doc(body):
+    """The parsed document when it is a JSON object, else None."""
+    if body is None:
+        return None
+    try:
+        doc = json.loads(body, object_pairs_hook=_last_wins)
+    except ValueError:
+        return None
+    return doc if isinstance(doc, dict) else None
+
+
+def history_rows(province_records, docs):
+    """History feed rows from province records and (url, fetched_at, body) rows."""
+    referrers = {(r[5], r[3], r[4]) for r in province_records if r[5] is not None}
+    newest = {}
+    for url, fetched_at, body in docs:
+        doc = _doc(body)
+        data = doc.get("data") if doc else None
+        if not isinstance(data, list) or not all(isinstance(e, dict) for e in data):
+            continue
+        if url not in newest or fetched_at > newest[url][0]:
+            newest[url] = (fetched_at, data)
+    out = []
+    for url, province, location in referrers:
+        if url not in newest:
+            continue
+        for e in newest[url][1]:
+            out.append((url, _text(e.get("dateId")), province, location,
+                        *[_count(e.get(k)) if _count_ok(e.get(k)) else None for k in COUNTS]))
+    return out
+
+
+def fetch_backlog(province_records, log_urls, docs):
+    """(url, referrers, fetched) for referred URLs without a usable document."""
+    refs = {}
+    for url in [r[5] for r in province_records if r[5] is not None] + list(log_urls):
+        refs[url] = refs.get(url, 0) + 1
+    usable, fetched = set(), set()
+    for url, _, body in docs:
+        fetched.add(url)
+        doc = _doc(body)
+        if doc is not None and isinstance(doc.get("data"), list):
+            usable.add(url)
+    return [(u, n, u in fetched) for u, n in refs.items() if u not in usable]

@@ -35,3 +35,45 @@ def test_publish_then_decode_round_trips(spark, sf001):
             "current_confirmed", "confirmed", "confirmed_incr", "suspected", "cured", "dead"]
     assert Counter(tuple(r) for r in back.select(*cols).collect()) == \
         Counter(tuple(r) for r in records.select(*cols).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_feed_and_backlog_match_reference(spark, data_root, folder):
+    from pyspark.sql import functions as F
+    tables = os.path.join(data_root, folder)
+    pages = spark.read.parquet(os.path.join(tables, "area_pages.parquet"))
+    docs = spark.read.parquet(os.path.join(tables, "history_docs.parquet"))
+    log = spark.read.parquet(os.path.join(tables, "case_log.parquet"))
+    _, provinces, _ = ref.records(
+        [(r["page_id"], r["date_id"], r["html"]) for r in pages.collect()])
+    doc_rows = [(r["url"], r["fetched_at"], r["body"]) for r in docs.collect()]
+    got = Counter(tuple(r) for r in snapshots.history_feed(pages, docs).collect())
+    assert got == Counter(ref.history_rows(provinces, doc_rows))
+    log_urls = [r["history_url"] for r in decode.decode_case_reports(log)
+                .filter(F.col("city").isNull() & F.col("history_url").isNotNull()).collect()]
+    got = Counter(tuple(r) for r in snapshots.history_fetch_backlog(pages, log, docs).collect())
+    assert got == Counter(ref.fetch_backlog(provinces, log_urls, doc_rows))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payload_spans_match_reference(spark, data_root, folder):
+    pages = spark.read.parquet(os.path.join(data_root, folder, "area_pages.parquet"))
+    want = []
+    for r in pages.collect():
+        scripts = [m.group(0) for m in ref.SCRIPT_RE.finditer(r["html"])]
+        script = "\n".join(scripts) if scripts else None
+        m = ref.PAYLOAD_RE.search(script) if script is not None else None
+        want.append((r["page_id"], r["date_id"], script, m.group(0) if m else None))
+    got = Counter(tuple(r) for r in snapshots.snapshot_payloads(pages).collect())
+    assert got == Counter(want)
+
+
+def test_shifted_dates(spark, sf001):
+    import datetime as dt
+    pages = spark.read.parquet(os.path.join(sf001, "area_pages.parquet"))
+    got = {r["page_id"]: (r["shifted_at"], r["shifted_day"])
+           for r in snapshots.shifted_dates(pages, -1).collect()}
+    for r in pages.collect():
+        day = dt.datetime.strptime(r["date_id"], "%Y%m%d") - dt.timedelta(days=1)
+        assert got[r["page_id"]] == (r["fetched_at"] - dt.timedelta(days=1),
+                                     day.strftime("%Y%m%d"))

@@ -65,6 +65,30 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
                       F.col("value").cast("string").alias("value"))
 
 
+def read_case_messages(spark: SparkSession, source: str, stream: bool = True,
+                       servers: str | None = None) -> DataFrame:
+    """The case topic (``city_data``): Kafka when ``servers`` is given, else segments at ``source``.
+
+    Without stored positions a Kafka subscription starts at the latest offset.
+    """
+    if servers:
+        return read_kafka_topic(spark, servers, "city_data", "latest", stream)
+    return read_topic_stream(spark, source) if stream else read_topic_log(spark, source)
+
+
+def read_supply_messages(spark: SparkSession, source: str, offsets: DataFrame | None = None,
+                         group_id: str = "ledger-sync-00", stream: bool = True,
+                         servers: str | None = None) -> DataFrame:
+    """The supply topic (``item_data``), continuing from a group's stored positions if any."""
+    from epiboard.operators.offsets import kafka_starting_offsets, resume_messages
+    if servers:
+        start = (kafka_starting_offsets(offsets, group_id, "item_data")
+                 if offsets is not None else "latest")
+        return read_kafka_topic(spark, servers, "item_data", start, stream)
+    log = read_topic_stream(spark, source) if stream else read_topic_log(spark, source)
+    return resume_messages(log, offsets, group_id) if offsets is not None else log
+
+
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Crawled snapshot pages: page_id, url, date_id, fetched_at, html."""
     return spread(spark.read.schema(schemas.AREA_PAGES).parquet(path))

@@ -72,6 +72,30 @@ def read_summed(spark: SparkSession, table: str, schema: T.StructType, keys: Seq
     return rows.groupBy(*keys).agg(*aggs)
 
 
+def upsert(df: DataFrame, table: str, keys: Sequence[str], order_by: Sequence[str],
+           batch_id: int) -> None:
+    """Insert or replace rows by key: one write batch of the keyed table.
+
+    Within the batch, the row greatest by ``order_by`` wins per key; across
+    batches readers apply the same rule (then the batch id). Writing the same
+    batch id again replaces that batch, so a retried write is harmless.
+    """
+    write_batch(latest_per_key(df, keys, order_by), table, batch_id)
+
+
+def upsert_sink(table: str, keys: Sequence[str], order_by: Sequence[str]):
+    """A ``foreachBatch`` function that upserts every micro-batch into ``table``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, table, keys, order_by, batch_id)
+    return write
+
+
+def read_result(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str],
+                order_by: Sequence[str] = ()) -> DataFrame:
+    """Scan a keyed result table: its current row per key."""
+    return read_latest(spark, table, schema, keys, order_by)
+
+
 def publish_json(df: DataFrame, target: str, value_col: str = "value",
                  servers: str | None = None, topic: str | None = None) -> None:
     """Publish each row's JSON text as one unkeyed message.

@@ -153,3 +153,27 @@ def test_imported_stream_keeps_greatest_parent(spark, scratch):
     got = case_streams.read_imported_daily(spark, out).collect()
     assert [(r["parent_id"], r["confirmed"]) for r in got] == [("2", 3)]
     assert set(MEASURES) >= {"confirmed"}
+
+
+def test_upsert_replaces_by_key_and_ignores_retries(spark, scratch):
+    from pyspark.sql import types as T
+    from epiboard.sources.sinks import read_result, upsert
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
+                           T.StructField("seq", T.LongType())])
+    table = os.path.join(scratch, "t")
+    upsert(spark.createDataFrame([("a", 1, 1), ("a", 2, 2), (None, 5, 1)], schema), table,
+           ["k"], ["seq"], 0)
+    upsert(spark.createDataFrame([("a", 9, 0), ("b", 3, 1)], schema), table, ["k"], ["seq"], 1)
+    upsert(spark.createDataFrame([("a", 9, 0), ("b", 3, 1)], schema), table, ["k"], ["seq"], 1)
+    got = sorted((r["k"] or "", r["v"]) for r in read_result(spark, table, schema, ["k"],
+                                                              ["seq"]).collect())
+    assert got == [("", 5), ("a", 2), ("b", 3)]
+
+
+def test_supply_messages_resume_from_positions(spark, sf001):
+    from epiboard.sources.logs import read_supply_messages
+    stored = spark.read.parquet(os.path.join(sf001, "consumer_offsets.parquet"))
+    src = os.path.join(sf001, "supply_log.parquet")
+    resumed = read_supply_messages(spark, src, stored, stream=False)
+    assert resumed.count() == offsets.resume_messages(read_topic_log(spark, src), stored).count()
+    assert resumed.count() < read_topic_log(spark, src).count()

@@ -37,6 +37,33 @@ def _parsed_cases(log: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", reason)
 
 
+_REPORT_COLUMNS = ["partition", "offset", "msg_time",
+                   *[c for _, c in schemas.TEXT_FIELDS], *[c for _, c in schemas.COUNT_FIELDS]]
+
+
+def case_decode_frame(log: DataFrame) -> DataFrame:
+    """Every message with its decoded report columns and its reject reason (null if accepted).
+
+    Both outputs can be drawn from this one frame, so a caller that needs
+    reports and rejects of the same messages parses them once.
+    """
+    return _parsed_cases(log).select(
+        "topic", "partition", "offset", "msg_time", "value", F.col("_reason").alias("reason"),
+        *[F.col(f"_j.{w}").alias(c) for w, c in schemas.TEXT_FIELDS],
+        *[count_value(F.col(f"_j.{w}")).alias(c) for w, c in schemas.COUNT_FIELDS])
+
+
+def accepted_reports(frame: DataFrame) -> DataFrame:
+    """Accepted reports of a :func:`case_decode_frame`."""
+    return frame.filter(F.col("reason").isNull()).select(*_REPORT_COLUMNS)
+
+
+def rejected_messages(frame: DataFrame) -> DataFrame:
+    """Rejects of a decode frame: the message, unchanged, and its reason."""
+    return (frame.filter(F.col("reason").isNotNull())
+            .select("partition", "offset", "msg_time", "value", "reason"))
+
+
 def decode_case_reports(log: DataFrame) -> DataFrame:
     """Accepted case reports: one typed row per decodable message.
 
@@ -44,17 +71,12 @@ def decode_case_reports(log: DataFrame) -> DataFrame:
     counts are 64-bit, absent or null counts are 0. A null city marks a
     province report.
     """
-    parsed = _parsed_cases(log).filter(F.col("_reason").isNull())
-    return parsed.select(
-        "partition", "offset", "msg_time",
-        *[F.col(f"_j.{w}").alias(c) for w, c in schemas.TEXT_FIELDS],
-        *[count_value(F.col(f"_j.{w}")).alias(c) for w, c in schemas.COUNT_FIELDS])
+    return accepted_reports(case_decode_frame(log))
 
 
 def case_message_rejects(log: DataFrame) -> DataFrame:
     """Case messages that cannot be decoded, each with the first reason that applies."""
-    return (_parsed_cases(log).filter(F.col("_reason").isNotNull())
-            .select("partition", "offset", "msg_time", "value", F.col("_reason").alias("reason")))
+    return rejected_messages(case_decode_frame(log))
 
 
 def _supply_quantity(text: Column, value: Column) -> tuple[Column, Column]:
@@ -90,15 +112,24 @@ def _parsed_supply(log: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", reason).withColumn("_qty", qty)
 
 
+def supply_decode_frame(log: DataFrame) -> DataFrame:
+    """Every supply message with its decoded movement and reject reason (null if accepted)."""
+    return _parsed_supply(log).select(
+        "topic", "partition", "offset", "msg_time", "value", F.col("_reason").alias("reason"),
+        F.col("_j.name").alias("item"), F.col("_j.from").alias("kind"),
+        F.col("_qty").alias("quantity"))
+
+
+def accepted_movements(frame: DataFrame) -> DataFrame:
+    return (frame.filter(F.col("reason").isNull())
+            .select("partition", "offset", "msg_time", "item", "kind", "quantity"))
+
+
 def decode_supply_movements(log: DataFrame) -> DataFrame:
     """Accepted supply movements: item, kind and quantity, exactly as sent."""
-    return (_parsed_supply(log).filter(F.col("_reason").isNull())
-            .select("partition", "offset", "msg_time",
-                    F.col("_j.name").alias("item"), F.col("_j.from").alias("kind"),
-                    F.col("_qty").alias("quantity")))
+    return accepted_movements(supply_decode_frame(log))
 
 
 def supply_message_rejects(log: DataFrame) -> DataFrame:
     """Supply messages that cannot be decoded, each with the first reason that applies."""
-    return (_parsed_supply(log).filter(F.col("_reason").isNotNull())
-            .select("partition", "offset", "msg_time", "value", F.col("_reason").alias("reason")))
+    return rejected_messages(supply_decode_frame(log))

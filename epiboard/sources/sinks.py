@@ -41,13 +41,16 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key, the row that is greatest by ``order``; null key parts match.
 
-    ``max_by`` over a struct aggregates partially on the map side, so a hot
-    key costs no more than any other.
+    The maximum of a struct that leads with the ordering columns picks the
+    latest row; it aggregates partially on the map side, so a hot key costs
+    no more than any other. ``order`` should identify a row uniquely within a
+    key, otherwise ties fall to the remaining values.
     """
     values = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    ordering = [(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}")
+                for i, c in enumerate(order)]
     return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), ordering).alias("_row"))
+            .agg(F.max(F.struct(*ordering, *[F.col(c) for c in values])).alias("_row"))
             .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]))
 
 

@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from epiboard.operators import cases
-from epiboard.operators.decode import case_message_rejects, decode_case_reports
+from epiboard.operators.decode import (accepted_reports, case_decode_frame,
+                                      decode_case_reports, rejected_messages)
+from epiboard.sources.logs import spread
 from epiboard.plans.case_tables import reduce_imported
 from epiboard.schemas import MEASURES
 from epiboard.sources.sinks import latest_per_key, read_latest, write_batch
@@ -66,14 +68,15 @@ def detail_writer(target: str, province: str = cases.FOCUS_PROVINCE,
                   exclude: str = cases.UNDETERMINED_MARKER, quarantine: bool = False):
     """A ``foreachBatch`` function that upserts the three detail tables.
 
-    The raw batch is persisted once and read for every table it feeds.
+    Each micro-batch is decoded once; the decoded frame is persisted and
+    feeds the quarantine and every table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        frame = case_decode_frame(spread(batch)).persist()
         try:
             if quarantine:
-                write_batch(case_message_rejects(batch), f"{target}/case_rejects", batch_id)
-            reports = decode_case_reports(batch)
+                write_batch(rejected_messages(frame), f"{target}/case_rejects", batch_id)
+            reports = accepted_reports(frame)
             stamp = F.current_timestamp()
             for name, rows in _detail_rows(reports, province, exclude).items():
                 keys, schema = DETAIL_TABLES[name]
@@ -82,7 +85,7 @@ def detail_writer(target: str, province: str = cases.FOCUS_PROVINCE,
                 write_batch(latest.withColumn("update_time", stamp).select(*schema.fieldNames()),
                             f"{target}/{name}", batch_id)
         finally:
-            batch.unpersist()
+            frame.unpersist()
     return write
 
 

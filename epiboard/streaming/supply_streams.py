@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from epiboard.operators.decode import decode_supply_movements, supply_message_rejects
+from epiboard.operators.decode import (accepted_movements, decode_supply_movements,
+                                      rejected_messages, supply_decode_frame)
+from epiboard.sources.logs import spread
 from epiboard.operators.offsets import DEFAULT_GROUP, next_offsets, resume_messages
 from epiboard.operators.supply import LEDGER_COLUMNS, signed_movements, supply_ledger
 from epiboard.sources.sinks import read_batches, read_latest, read_summed, write_batch
@@ -35,17 +37,21 @@ EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
 
 
 def ledger_writer(target: str, group_id: str = DEFAULT_GROUP):
-    """A ``foreachBatch`` function: rejects, ledger delta, then next offsets."""
+    """A ``foreachBatch`` function: rejects, ledger delta, then next offsets.
+
+    Each micro-batch is decoded once and the decoded frame persisted for the
+    three writes.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        frame = supply_decode_frame(spread(batch)).persist()
         try:
-            write_batch(supply_message_rejects(batch), f"{target}/supply_rejects", batch_id)
-            delta = supply_ledger(decode_supply_movements(batch))
+            write_batch(rejected_messages(frame), f"{target}/supply_rejects", batch_id)
+            delta = supply_ledger(accepted_movements(frame))
             write_batch(delta.withColumn("update_time", F.current_timestamp()),
                         f"{target}/supply_ledger", batch_id)
-            write_batch(next_offsets(batch, group_id), f"{target}/offsets", batch_id)
+            write_batch(next_offsets(frame, group_id), f"{target}/offsets", batch_id)
         finally:
-            batch.unpersist()
+            frame.unpersist()
     return write
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,23 @@ def supply_board(ledger_table: DataFrame) -> DataFrame:
         .alias("update_time"))
 
 
+def supply_daily_stock(movements: DataFrame) -> DataFrame:
+    """Per item and UTC day with movements: the day's stock change and the stock after it.
+
+    Movements are first summed per (item, day) with map-side combining, so
+    the running sum's window holds one row per day of one item, however
+    many movements a hot item carries.
+    """
+    spark = movements.sparkSession
+    day = F.to_date(wall_clock(F.col("msg_time"), "UTC", session_zone(spark)))
+    daily = (signed_movements(movements).groupBy("item", day.alias("day"))
+             .agg(F.count(F.lit(1)).alias("movements"),
+                  F.sum("stock").cast("bigint").alias("stock_change")))
+    upto = (Window.partitionBy("item").orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.withColumn("stock", F.sum("stock_change").over(upto).cast("bigint"))
+
+
 def supply_kind_mix_daily(movements: DataFrame) -> DataFrame:
     """Movements and raw quantity per UTC day and kind."""
     day = F.to_date(wall_clock(F.col("msg_time"), "UTC", session_zone(movements.sparkSession)))

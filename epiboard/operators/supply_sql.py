@@ -38,3 +38,11 @@ SUPPLY_HEAVY_ITEMS_SQL = _WITH_MOVEMENTS + """
 SELECT item, CAST(COUNT(*) AS DOUBLE) AS movements_estimate
 FROM movements GROUP BY item
 HAVING COUNT(*) > 0.05 * (SELECT COUNT(*) FROM movements)"""
+
+SUPPLY_DAILY_STOCK_SQL = _WITH_MOVEMENTS + f"""
+SELECT item, day, movements, stock_change,
+       CAST(SUM(stock_change) OVER (PARTITION BY item ORDER BY day
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS stock
+FROM (SELECT item, CAST(timezone('UTC', msg_time) AS DATE) AS day, COUNT(*) AS movements,
+             CAST(SUM(stock) AS BIGINT) AS stock_change
+      FROM ({_SIGNED}) GROUP BY 1, 2)"""

@@ -219,6 +219,10 @@ def supply_kind_mix_daily_job(spark, tables_dir):
     return supply.supply_kind_mix_daily(supply_movements(spark, tables_dir))
 
 
+def supply_daily_stock_job(spark, tables_dir):
+    return supply.supply_daily_stock(supply_movements(spark, tables_dir))
+
+
 def supply_quantity_quantiles_job(spark, tables_dir):
     return supply.supply_quantity_quantiles(supply_movements(spark, tables_dir))
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from epiboard.functions.dates import parse_day, recent_day_bounds
 from epiboard.operators import cases
 from epiboard.operators.ranking import rank_rows
+from epiboard.session import shared_dir
 from epiboard.schemas import MEASURES
-from epiboard.sources.sinks import latest_per_key
 
 # The province left out of the province comparison (Hong Kong).
 EXCLUDED_PROVINCE = "香港"
@@ -28,40 +28,69 @@ EXCLUDED_PROVINCE = "香港"
 DEFAULT_AS_OF = dt.datetime(2022, 12, 31, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def _latest_detail(rows: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in rows.columns if c not in keys and c not in ("partition", "offset",
-                                                                      "msg_time")]
-    ordered = rows.select(*keys, *values, *cases.LATEST_ORDER)
-    return latest_per_key(ordered, keys, cases.LATEST_ORDER).select(*keys, *values)
+def area_groups(reports: DataFrame) -> DataFrame:
+    """One pre-aggregated row per (day, province, city, parent) of the reports.
 
+    It carries the latest report's counts, the latest snapshot's counts
+    (reports with a history URL) and the sums of the counts. Every result
+    table below is a small aggregation of these rows, so the log is parsed
+    and shuffled once for all of them.
+    """
+    def latest(cond=None):
+        row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(cases.LATEST_ORDER)],
+                       *MEASURES)
+        return F.max(row if cond is None else F.when(cond, row))
+
+    return reports.groupBy("date_id", "province", "city", "parent_id").agg(
+        latest().alias("_latest"),
+        latest(F.col("history_url").isNotNull()).alias("_snapshot"),
+        *[F.sum(m).cast("bigint").alias(f"_sum_{m}") for m in MEASURES])
+
+
+def _latest_of(groups: DataFrame, keys: list[str], field: str) -> DataFrame:
+    return (groups.groupBy(*keys).agg(F.max(field).alias("_r"))
+            .filter(F.col("_r").isNotNull())
+            .select(*keys, *[F.col(f"_r.{m}").alias(m) for m in MEASURES]))
 
-def city_daily_table(reports: DataFrame) -> DataFrame:
-    rows = reports.filter(F.col("city").isNotNull())
-    return _latest_detail(rows.select("partition", "offset", "msg_time", "date_id", "province",
-                                      "city", *MEASURES), ["date_id", "province", "city"])
 
+def city_daily_table(reports: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """The latest report per (day, province, city) among city reports."""
+    g = area_groups(reports) if groups is None else groups
+    return _latest_of(g.filter(F.col("city").isNotNull()), ["date_id", "province", "city"],
+                      "_latest")
 
-def province_daily_table(reports: DataFrame) -> DataFrame:
-    rows = reports.filter(F.col("city").isNull() & F.col("history_url").isNotNull())
-    return _latest_detail(rows.select("partition", "offset", "msg_time", "date_id", "province",
-                                      *MEASURES), ["date_id", "province"])
+
+def province_daily_table(reports: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """The latest snapshot report per (day, province)."""
+    g = area_groups(reports) if groups is None else groups
+    return _latest_of(g.filter(F.col("city").isNull()), ["date_id", "province"], "_snapshot")
 
 
 def focus_city_daily_table(reports: DataFrame, province: str = cases.FOCUS_PROVINCE,
-                           exclude: str = cases.UNDETERMINED_MARKER) -> DataFrame:
-    rows = reports.filter(F.col("city").isNotNull() & (F.col("province") == province)
-                          & ~F.col("city").contains(exclude))
-    return _latest_detail(rows.select("partition", "offset", "msg_time", "date_id", "province",
-                                      "city", *MEASURES), ["date_id", "province", "city"])
+                           exclude: str = cases.UNDETERMINED_MARKER,
+                           groups: DataFrame | None = None) -> DataFrame:
+    """The latest report per (day, province, city) of the focus province's cities."""
+    g = area_groups(reports) if groups is None else groups
+    rows = g.filter(F.col("city").isNotNull() & (F.col("province") == province)
+                    & ~F.col("city").contains(exclude))
+    return _latest_of(rows, ["date_id", "province", "city"], "_latest")
 
 
-def national_daily_table(reports: DataFrame) -> DataFrame:
-    return cases.national_daily(reports)
+def national_daily_table(reports: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Sums of the five counts per day over all province reports."""
+    g = area_groups(reports) if groups is None else groups
+    return (g.filter(F.col("city").isNull()).groupBy("date_id")
+            .agg(*[F.sum(f"_sum_{m}").cast("bigint").alias(m) for m in MEASURES]))
 
 
-def imported_daily_table(reports: DataFrame, marker: str = cases.IMPORTED_MARKER) -> DataFrame:
+def imported_daily_table(reports: DataFrame, marker: str = cases.IMPORTED_MARKER,
+                         groups: DataFrame | None = None) -> DataFrame:
     """Imported sums per (day, province), keeping the greatest parent id (null lowest)."""
-    return reduce_imported(cases.imported_daily(reports, marker))
+    g = area_groups(reports) if groups is None else groups
+    sums = (g.filter(F.col("city").contains(marker))
+            .groupBy("date_id", "parent_id", "province")
+            .agg(F.sum("_sum_confirmed").cast("bigint").alias("confirmed")))
+    return reduce_imported(sums)
 
 
 def reduce_imported(groups: DataFrame) -> DataFrame:
@@ -73,13 +102,20 @@ def reduce_imported(groups: DataFrame) -> DataFrame:
 
 
 def case_result_tables(reports: DataFrame) -> dict[str, DataFrame]:
-    """All five result tables computed from decoded reports in one batch."""
+    """All five result tables, derived from one pre-aggregation of the reports.
+
+    The grouped rows are bounded by days times areas, not by the number of
+    messages; they are checkpointed in the shared folder so that every table
+    reads them instead of parsing the log again.
+    """
+    shared_dir(reports.sparkSession)
+    groups = area_groups(reports).checkpoint()
     return {
-        "city_daily": city_daily_table(reports),
-        "province_daily": province_daily_table(reports),
-        "national_daily": national_daily_table(reports),
-        "imported_daily": imported_daily_table(reports),
-        "focus_city_daily": focus_city_daily_table(reports),
+        "city_daily": city_daily_table(reports, groups),
+        "province_daily": province_daily_table(reports, groups),
+        "national_daily": national_daily_table(reports, groups),
+        "imported_daily": imported_daily_table(reports, groups=groups),
+        "focus_city_daily": focus_city_daily_table(reports, groups=groups),
     }
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiboard.functions.dates import parse_day, recent_day_bounds
@@ -28,29 +28,50 @@ EXCLUDED_PROVINCE = "香港"
 DEFAULT_AS_OF = dt.datetime(2022, 12, 31, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def area_groups(reports: DataFrame) -> DataFrame:
+def area_groups(reports: DataFrame, stamp: Column | None = None) -> DataFrame:
     """One pre-aggregated row per (day, province, city, parent) of the reports.
 
     It carries the latest report's counts, the latest snapshot's counts
     (reports with a history URL) and the sums of the counts. Every result
     table below is a small aggregation of these rows, so the log is parsed
-    and shuffled once for all of them.
+    and shuffled once for all of them. The three parts combine across
+    batches (a greater struct wins, sums add), which lets a stream write one
+    such row set per micro-batch. With ``stamp``, rows and structs carry the
+    write time as ``update_time``.
     """
+    extra = [stamp.alias("update_time")] if stamp is not None else []
+
     def latest(cond=None):
         row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(cases.LATEST_ORDER)],
-                       *MEASURES)
+                       *MEASURES, *extra)
         return F.max(row if cond is None else F.when(cond, row))
 
     return reports.groupBy("date_id", "province", "city", "parent_id").agg(
         latest().alias("_latest"),
         latest(F.col("history_url").isNotNull()).alias("_snapshot"),
-        *[F.sum(m).cast("bigint").alias(f"_sum_{m}") for m in MEASURES])
+        *[F.sum(m).cast("bigint").alias(f"_sum_{m}") for m in MEASURES],
+        *[F.max(e).alias("update_time") for e in extra])
+
+
+def combine_area_groups(deltas: DataFrame) -> DataFrame:
+    """Merge area-group rows written in several batches into one row per group."""
+    stamped = "update_time" in deltas.columns
+    return deltas.groupBy("date_id", "province", "city", "parent_id").agg(
+        F.max("_latest").alias("_latest"), F.max("_snapshot").alias("_snapshot"),
+        *[F.sum(f"_sum_{m}").cast("bigint").alias(f"_sum_{m}") for m in MEASURES],
+        *([F.max("update_time").alias("update_time")] if stamped else []))
+
+
+def _stamp_of(groups: DataFrame, field: str) -> list[str]:
+    struct_fields = groups.schema[field].dataType.fieldNames()
+    return ["update_time"] if "update_time" in struct_fields else []
 
 
 def _latest_of(groups: DataFrame, keys: list[str], field: str) -> DataFrame:
+    carried = MEASURES + _stamp_of(groups, field)
     return (groups.groupBy(*keys).agg(F.max(field).alias("_r"))
             .filter(F.col("_r").isNotNull())
-            .select(*keys, *[F.col(f"_r.{m}").alias(m) for m in MEASURES]))
+            .select(*keys, *[F.col(f"_r.{m}").alias(m) for m in carried]))
 
 
 def city_daily_table(reports: DataFrame, groups: DataFrame | None = None) -> DataFrame:
@@ -76,11 +97,16 @@ def focus_city_daily_table(reports: DataFrame, province: str = cases.FOCUS_PROVI
     return _latest_of(rows, ["date_id", "province", "city"], "_latest")
 
 
+def _stamp_agg(groups: DataFrame) -> list[Column]:
+    return [F.max("update_time").alias("update_time")] if "update_time" in groups.columns else []
+
+
 def national_daily_table(reports: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Sums of the five counts per day over all province reports."""
     g = area_groups(reports) if groups is None else groups
     return (g.filter(F.col("city").isNull()).groupBy("date_id")
-            .agg(*[F.sum(f"_sum_{m}").cast("bigint").alias(m) for m in MEASURES]))
+            .agg(*[F.sum(f"_sum_{m}").cast("bigint").alias(m) for m in MEASURES],
+                 *_stamp_agg(g)))
 
 
 def imported_daily_table(reports: DataFrame, marker: str = cases.IMPORTED_MARKER,
@@ -89,16 +115,17 @@ def imported_daily_table(reports: DataFrame, marker: str = cases.IMPORTED_MARKER
     g = area_groups(reports) if groups is None else groups
     sums = (g.filter(F.col("city").contains(marker))
             .groupBy("date_id", "parent_id", "province")
-            .agg(F.sum("_sum_confirmed").cast("bigint").alias("confirmed")))
+            .agg(F.sum("_sum_confirmed").cast("bigint").alias("confirmed"), *_stamp_agg(g)))
     return reduce_imported(sums)
 
 
 def reduce_imported(groups: DataFrame) -> DataFrame:
     """Collapse (day, parent, province) groups to one row per (day, province)."""
     order = F.struct(F.col("parent_id").isNotNull(), F.col("parent_id"))
+    carried = [c for c in groups.columns if c not in ("date_id", "province")]
     return (groups.groupBy("date_id", "province")
-            .agg(F.max_by(F.struct("parent_id", "confirmed"), order).alias("_g"))
-            .select("date_id", "province", "_g.parent_id", "_g.confirmed"))
+            .agg(F.max_by(F.struct(*carried), order).alias("_g"))
+            .select("date_id", "province", *[F.col(f"_g.{c}").alias(c) for c in carried]))
 
 
 def case_result_tables(reports: DataFrame) -> dict[str, DataFrame]:
@@ -109,13 +136,17 @@ def case_result_tables(reports: DataFrame) -> dict[str, DataFrame]:
     reads them instead of parsing the log again.
     """
     shared_dir(reports.sparkSession)
-    groups = area_groups(reports).checkpoint()
+    return tables_from_groups(area_groups(reports).checkpoint())
+
+
+def tables_from_groups(groups: DataFrame) -> dict[str, DataFrame]:
+    """The five result tables of (combined) area-group rows."""
     return {
-        "city_daily": city_daily_table(reports, groups),
-        "province_daily": province_daily_table(reports, groups),
-        "national_daily": national_daily_table(reports, groups),
-        "imported_daily": imported_daily_table(reports, groups=groups),
-        "focus_city_daily": focus_city_daily_table(reports, groups=groups),
+        "city_daily": city_daily_table(None, groups),
+        "province_daily": province_daily_table(None, groups),
+        "national_daily": national_daily_table(None, groups),
+        "imported_daily": imported_daily_table(None, groups=groups),
+        "focus_city_daily": focus_city_daily_table(None, groups=groups),
     }
 
 

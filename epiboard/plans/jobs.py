@@ -411,17 +411,10 @@ def _supply_stream(spark, tables_dir):
 
 def refresh_case_tables(spark: SparkSession, tables_dir: str, out: str,
                         trigger: dict = AVAILABLE_NOW) -> dict[str, DataFrame]:
-    """Run the three case queries into ``out`` and return the five tables."""
-    ck = f"{out}/_checkpoints"
-    _await([
-        case_streams.start_case_views(_case_stream(spark, tables_dir), out, f"{ck}/views",
-                                      trigger, quarantine=True),
-        case_streams.start_national_daily(_case_stream(spark, tables_dir), out,
-                                          f"{ck}/national", trigger),
-        case_streams.start_imported_daily(_case_stream(spark, tables_dir), out,
-                                          f"{ck}/imported", trigger),
-    ])
-    return case_streams.read_case_tables(spark, out)
+    """Run the single refresh query into ``out`` and return the five tables."""
+    _await([case_streams.start_case_refresh(_case_stream(spark, tables_dir), out,
+                                            f"{out}/_checkpoints/refresh", trigger)])
+    return case_streams.read_refreshed_tables(spark, out)
 
 
 def case_tables_refresh_job(spark, tables_dir):

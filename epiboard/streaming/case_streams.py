@@ -22,9 +22,10 @@ from epiboard.operators import cases
 from epiboard.operators.decode import (accepted_reports, case_decode_frame,
                                       decode_case_reports, rejected_messages)
 from epiboard.sources.logs import spread
-from epiboard.plans.case_tables import reduce_imported
+from epiboard.plans.case_tables import (area_groups, combine_area_groups, reduce_imported,
+                                       tables_from_groups)
 from epiboard.schemas import MEASURES
-from epiboard.sources.sinks import latest_per_key, read_latest, write_batch
+from epiboard.sources.sinks import latest_per_key, read_batches, read_latest, write_batch
 
 LONG, TEXT, TS = T.LongType(), T.StringType(), T.TimestampType()
 
@@ -50,6 +51,13 @@ DETAIL_TABLES = {
 NATIONAL_SCHEMA = _schema(("date_id", TEXT), *_M5, ("update_time", TS))
 IMPORTED_SCHEMA = _schema(("date_id", TEXT), ("parent_id", TEXT), ("province", TEXT),
                           ("confirmed", LONG), ("update_time", TS))
+_PART = T.StructType([T.StructField(f"_o{i}", t) for i, (_, t) in enumerate(
+    [("msg_time", TS), ("partition", T.IntegerType()), ("offset", LONG)])]
+    + [T.StructField(m, LONG) for m in MEASURES] + [T.StructField("update_time", TS)])
+_GROUPS = (["date_id", "province", "city", "parent_id"],
+           _schema(("date_id", TEXT), ("province", TEXT), ("city", TEXT), ("parent_id", TEXT),
+                   ("_latest", _PART), ("_snapshot", _PART),
+                   *[(f"_sum_{m}", LONG) for m in MEASURES], ("update_time", TS)))
 REJECTS_SCHEMA = _schema(("partition", T.IntegerType()), ("offset", LONG), ("msg_time", TS),
                          ("value", TEXT), ("reason", TEXT))
 
@@ -89,6 +97,40 @@ def detail_writer(target: str, province: str = cases.FOCUS_PROVINCE,
     return write
 
 
+def refresh_writer(target: str):
+    """A ``foreachBatch`` function that keeps all five case tables from one parse.
+
+    Each micro-batch is decoded once; its rejects go to the quarantine and
+    its reports are reduced to area-group rows (latest report, latest
+    snapshot, sums) written to the batch's own folder. The parts combine
+    across batches, so readers finalise the five tables from all batches and
+    a replayed batch, overwriting its folder, changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        frame = case_decode_frame(spread(batch)).persist()
+        try:
+            write_batch(rejected_messages(frame), f"{target}/case_rejects", batch_id)
+            groups = area_groups(accepted_reports(frame), F.current_timestamp())
+            write_batch(groups, f"{target}/area_groups", batch_id)
+        finally:
+            frame.unpersist()
+    return write
+
+
+def start_case_refresh(log_stream: DataFrame, target: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Start the single query that keeps all five case tables current."""
+    return _start(log_stream, "case_refresh", refresh_writer(target), checkpoint,
+                  trigger or {"processingTime": "0 seconds"})
+
+
+def read_refreshed_tables(spark, target: str) -> dict[str, DataFrame]:
+    """The five tables :func:`start_case_refresh` keeps, finalised from its batches."""
+    _, schema = _GROUPS
+    deltas = read_batches(spark, f"{target}/area_groups", schema).drop("batch_id")
+    return tables_from_groups(combine_area_groups(deltas))
+
+
 def _start(df: DataFrame, name: str, writer, checkpoint: str, trigger: dict,
            output_mode: str = "append") -> StreamingQuery:
     return (df.writeStream.queryName(name).outputMode(output_mode)
@@ -173,6 +215,6 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = ["start_case_views", "start_national_daily", "start_imported_daily",
+__all__ = ["start_case_refresh", "read_refreshed_tables", "start_case_views", "start_national_daily", "start_imported_daily",
            "read_case_tables", "read_detail_table", "read_national_daily",
            "read_imported_daily", "reduce_imported", "table_summary"]

@@ -177,3 +177,29 @@ def test_supply_messages_resume_from_positions(spark, sf001):
     resumed = read_supply_messages(spark, src, stored, stream=False)
     assert resumed.count() == offsets.resume_messages(read_topic_log(spark, src), stored).count()
     assert resumed.count() < read_topic_log(spark, src).count()
+
+
+def test_single_stream_refresh_equals_batch_across_restart_and_replay(spark, sf001, scratch):
+    src = os.path.join(sf001, "case_log.parquet")
+    segments = split_log(src, os.path.join(scratch, "staging"), "case_log", 3)
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    os.link(segments[0], os.path.join(live, os.path.basename(segments[0])))
+    drained(case_streams.start_case_refresh(stream_of(spark, live), out, ck, ONCE))
+    for seg in segments[1:]:
+        os.link(seg, os.path.join(live, os.path.basename(seg)))
+    drained(case_streams.start_case_refresh(stream_of(spark, live), out, ck, ONCE))
+    log = read_topic_log(spark, src)
+    # Replaying the first segment as batch 0 again leaves every table unchanged.
+    first = read_topic_log(spark, segments[0])
+    case_streams.refresh_writer(out)(first, 0)
+    batch = ct.case_result_tables(decode.decode_case_reports(log))
+    streamed = case_streams.read_refreshed_tables(spark, out)
+    for name, want in batch.items():
+        got = streamed[name].select(*want.columns)
+        assert Counter(got.collect()) == Counter(want.collect()), name
+        assert streamed[name].filter(F.col("update_time").isNull()).count() == 0, name
+    rejects = case_streams.read_case_rejects(spark, out).select("partition", "offset", "reason")
+    want = decode.case_message_rejects(log).select("partition", "offset", "reason")
+    assert Counter(rejects.collect()) == Counter(want.collect())

@@ -19,7 +19,7 @@ from epiboard.operators.decode import (accepted_movements, decode_supply_movemen
 from epiboard.sources.logs import spread
 from epiboard.operators.offsets import DEFAULT_GROUP, next_offsets, resume_messages
 from epiboard.operators.supply import LEDGER_COLUMNS, signed_movements, supply_ledger
-from epiboard.sources.sinks import read_batches, read_latest, read_summed, write_batch
+from epiboard.sources.sinks import read_batches, read_summed, write_batch
 
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("item", T.StringType())]
@@ -92,31 +92,42 @@ def current_positions(stored: DataFrame, written: DataFrame) -> DataFrame:
     return kept.unionByName(written.select(*keys, "offset"))
 
 
-def start_hourly_flow(log_stream: DataFrame, target: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Per-item flow in one-hour windows of message time, updated as messages arrive.
-
-    There is no watermark: a late message reopens its hour, so nothing is
-    dropped, and state grows by one row per item and hour.
-    """
-    signed = signed_movements(decode_supply_movements(log_stream))
+def hourly_flow(movements: DataFrame) -> DataFrame:
+    """Per item and whole UTC hour of message time: movements, inflow, outflow, net."""
+    signed = signed_movements(movements)
     inflow = F.col("purchased") + F.col("allocated") + F.col("donated")
     outflow = F.col("consumed") + F.col("demanded")
-    flows = (signed.groupBy("item", F.window("msg_time", "1 hour").alias("w"))
-             .agg(F.count(F.lit(1)).alias("movements"),
-                  F.sum(inflow).cast("bigint").alias("inflow"),
-                  F.sum(outflow).cast("bigint").alias("outflow"))
-             .select("item", F.col("w.start").alias("window_start"), "movements", "inflow",
-                     "outflow", (F.col("inflow") + F.col("outflow")).alias("net")))
+    return (signed.groupBy("item", F.window("msg_time", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("movements"),
+                 F.sum(inflow).cast("bigint").alias("inflow"),
+                 F.sum(outflow).cast("bigint").alias("outflow"))
+            .select("item", F.col("w.start").alias("window_start"), "movements", "inflow",
+                    "outflow", (F.col("inflow") + F.col("outflow")).alias("net")))
+
+
+def flow_writer(target: str):
+    """A ``foreachBatch`` function writing each micro-batch's hourly flow as a delta.
 
+    Late messages are never dropped: a message for an old hour adds to that
+    hour when the deltas are summed. No state store holds the hours, so
+    memory does not grow with the number of hours kept.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{target}/supply_hourly_flow", batch_id)
+        write_batch(hourly_flow(decode_supply_movements(spread(batch))),
+                    f"{target}/supply_hourly_flow", batch_id)
+    return write
+
 
-    return (flows.writeStream.queryName("supply_hourly_flow").outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(write)
+def start_hourly_flow(log_stream: DataFrame, target: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start the per-item hourly flow query."""
+    return (log_stream.writeStream.queryName("supply_hourly_flow")
+            .option("checkpointLocation", checkpoint).foreachBatch(flow_writer(target))
             .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
 
 
 def read_hourly_flow(spark, target: str) -> DataFrame:
-    return read_latest(spark, f"{target}/supply_hourly_flow", FLOW_SCHEMA,
-                       ["item", "window_start"])
+    """Hourly flow per item: the sum of every batch's delta."""
+    return read_summed(spark, f"{target}/supply_hourly_flow", FLOW_SCHEMA,
+                       ["item", "window_start"], ["movements", "inflow", "outflow", "net"],
+                       stamp=None)

@@ -24,7 +24,7 @@ SUPPLY_LEDGER_REFRESH_SQL = (f"WITH movements AS ({_RESUMED_MOVEMENTS})\n"
                              + _LEDGER.format(signed=_SIGNED, where=""))
 
 SUPPLY_HOURLY_FLOW_SQL = f"WITH movements AS ({SUPPLY_MOVEMENTS_SQL})\n" + f"""
-SELECT item, date_trunc('hour', timezone('UTC', msg_time)) AS window_start,
+SELECT item, timezone('UTC', date_trunc('hour', timezone('UTC', msg_time))) AS window_start,
        COUNT(*) AS movements,
        CAST(SUM(purchased + allocated + donated) AS BIGINT) AS inflow,
        CAST(SUM(consumed + demanded) AS BIGINT) AS outflow,

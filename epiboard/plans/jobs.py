@@ -42,72 +42,89 @@ def supply_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- decoding -------------------------------------------------------------
 
 def case_message_decode_job(spark, tables_dir):
+    """Typed case reports: every decodable case-topic message as one row."""
     return case_reports(spark, tables_dir)
 
 
 def case_message_rejects_job(spark, tables_dir):
+    """Case messages that cannot be decoded, with the first reason that applies."""
     return decode.case_message_rejects(case_log(spark, tables_dir))
 
 
 def supply_message_decode_job(spark, tables_dir):
+    """Typed supply movements: item, kind and quantity of every decodable message."""
     return supply_movements(spark, tables_dir)
 
 
 def supply_message_rejects_job(spark, tables_dir):
+    """Supply messages that cannot be decoded, with the first reason that applies."""
     return decode.supply_message_rejects(supply_log(spark, tables_dir))
 
 
 # --- case views and aggregates -------------------------------------------
 
 def province_rows_job(spark, tables_dir):
+    """Province-level reports (no city), snapshot and history alike."""
     return cases.province_rows(case_reports(spark, tables_dir))
 
 
 def city_rows_job(spark, tables_dir):
+    """City-level reports, pseudo-cities and empty names included."""
     return cases.city_rows(case_reports(spark, tables_dir))
 
 
 def city_daily_job(spark, tables_dir):
+    """City reports as day, province, city and the five counts, repeats kept."""
     return cases.city_daily(case_reports(spark, tables_dir))
 
 
 def province_daily_job(spark, tables_dir):
+    """Current province snapshots: province reports carrying a history URL."""
     return cases.province_daily(case_reports(spark, tables_dir))
 
 
 def imported_rows_job(spark, tables_dir):
+    """City reports of imported-case pseudo-cities."""
     return cases.imported_rows(case_reports(spark, tables_dir))
 
 
 def focus_city_daily_job(spark, tables_dir):
+    """City reports of the focus province, without cities still to be determined."""
     return cases.focus_city_daily(case_reports(spark, tables_dir))
 
 
 def national_daily_job(spark, tables_dir):
+    """National totals per day over all province reports; every message counts."""
     return cases.national_daily(case_reports(spark, tables_dir))
 
 
 def imported_daily_job(spark, tables_dir):
+    """Imported confirmed cases per day, parent area and province."""
     return cases.imported_daily(case_reports(spark, tables_dir))
 
 
 def imported_ranking_job(spark, tables_dir):
+    """All imported groups over all days, ranked by confirmed, largest first."""
     return ct.imported_ranking(cases.imported_daily(case_reports(spark, tables_dir)))
 
 
 def national_history_job(spark, tables_dir):
+    """National totals numbered in day order."""
     return ct.national_history(cases.national_daily(case_reports(spark, tables_dir)))
 
 
 def latest_case_reports_job(spark, tables_dir):
+    """The compacted store: the latest report per day, province and city."""
     return cases.latest_case_reports(case_reports(spark, tables_dir))
 
 
 def replay_safe_national_daily_job(spark, tables_dir):
+    """National totals over the latest reports, unchanged by replays."""
     return cases.replay_safe_national_daily(case_reports(spark, tables_dir))
 
 
 def replay_safe_imported_daily_job(spark, tables_dir):
+    """Imported totals over the latest reports, unchanged by replays."""
     return cases.replay_safe_imported_daily(case_reports(spark, tables_dir))
 
 
@@ -119,38 +136,46 @@ def case_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def latest_day_job(spark, tables_dir):
+    """The newest day of the national table, which defines 'latest' for the dashboard."""
     return ct.latest_day(case_tables(spark, tables_dir)["national_daily"])
 
 
 def latest_cities_job(spark, tables_dir):
+    """All city rows of the latest national day."""
     t = case_tables(spark, tables_dir)
     return ct.latest_cities(t["city_daily"], t["national_daily"])
 
 
 def province_map_job(spark, tables_dir):
+    """Map view: active cases per province on the latest national day."""
     t = case_tables(spark, tables_dir)
     return ct.province_map(t["province_daily"], t["national_daily"])
 
 
 def province_comparison_job(spark, tables_dir):
+    """Provinces compared on the latest national day, one province left out."""
     t = case_tables(spark, tables_dir)
     return ct.province_comparison(t["province_daily"], t["national_daily"])
 
 
 def recent_days_job(spark, tables_dir):
+    """National rows of the thirty days up to the reporting time."""
     return ct.recent_days(case_tables(spark, tables_dir)["national_daily"])
 
 
 def national_trend_job(spark, tables_dir):
+    """The thirty-day national trend as one row of aligned arrays."""
     return ct.national_trend(case_tables(spark, tables_dir)["national_daily"])
 
 
 def imported_top10_job(spark, tables_dir):
+    """Top ten provinces by imported cases on the latest national day."""
     t = case_tables(spark, tables_dir)
     return ct.imported_top10(t["imported_daily"], t["national_daily"])
 
 
 def focus_city_series_job(spark, tables_dir):
+    """Focus-province cities of the latest day as one row of aligned arrays."""
     t = case_tables(spark, tables_dir)
     return ct.focus_city_series(t["focus_city_daily"], t["national_daily"])
 
@@ -158,80 +183,99 @@ def focus_city_series_job(spark, tables_dir):
 # --- case quality and trends ----------------------------------------------
 
 def formatted_time_job(spark, tables_dir):
+    """Message times as local day keys (Asia/Shanghai, yyyyMMdd)."""
     return case_quality.formatted_time(case_log(spark, tables_dir))
 
 
 def parsed_dates_job(spark, tables_dir):
+    """Distinct day keys with their strict calendar dates."""
     return case_quality.parsed_dates(case_reports(spark, tables_dir))
 
 
 def late_case_reports_job(spark, tables_dir):
+    """Reports older than a day already seen earlier in their topic partition."""
     return case_quality.late_case_reports(case_reports(spark, tables_dir))
 
 
 def duplicate_case_messages_job(spark, tables_dir):
+    """Message texts sent more than once, with their first occurrence."""
     return case_quality.duplicate_case_messages(case_log(spark, tables_dir))
 
 
 def city_name_variants_job(spark, tables_dir):
+    """City names that differ only by surrounding white space."""
     return case_quality.city_name_variants(case_reports(spark, tables_dir))
 
 
 def province_city_reconciliation_job(spark, tables_dir):
+    """Province confirmed counts against the sum over their cities."""
     return case_quality.province_city_reconciliation(case_reports(spark, tables_dir))
 
 
 def history_snapshot_overlap_job(spark, tables_dir):
+    """Days counted both from a snapshot and from history."""
     return case_quality.history_snapshot_overlap(case_reports(spark, tables_dir))
 
 
 def province_daily_increase_job(spark, tables_dir):
+    """Day-over-day change of confirmed, cured and dead per province."""
     return case_quality.province_daily_increase(case_reports(spark, tables_dir))
 
 
 def approx_distinct_cities_daily_job(spark, tables_dir):
+    """Estimated distinct cities per day (HyperLogLog++, 1% error)."""
     return case_quality.approx_distinct_cities_daily(case_reports(spark, tables_dir))
 
 
 def confirmed_forecast_job(spark, tables_dir):
+    """Next-day confirmed per province from a 14-day least-squares line."""
     return case_quality.confirmed_forecast(case_reports(spark, tables_dir))
 
 
 # --- supply ledger ---------------------------------------------------------
 
 def signed_movements_job(spark, tables_dir):
+    """Each movement spread into its kind's ledger column and the stock change."""
     return supply.signed_movements(supply_movements(spark, tables_dir)).drop("msg_time")
 
 
 def supply_ledger_job(spark, tables_dir):
+    """Per-item ledger totals over all movements."""
     return supply.supply_ledger(supply_movements(spark, tables_dir))
 
 
 def supply_ledger_as_of_job(spark, tables_dir):
+    """Per-item ledger as it stood on 2022-07-01 00:00 UTC."""
     return supply.supply_ledger_as_of(supply_movements(spark, tables_dir))
 
 
 def update_time_stamp_job(spark, tables_dir):
+    """Ledger rows stamped with the write time as text."""
     return supply.update_time_stamp(supply.supply_ledger(supply_movements(spark, tables_dir)))
 
 
 def supply_kind_mix_daily_job(spark, tables_dir):
+    """Movements and quantity per UTC day and kind."""
     return supply.supply_kind_mix_daily(supply_movements(spark, tables_dir))
 
 
 def supply_daily_stock_job(spark, tables_dir):
+    """Per-item daily stock change and the running stock after each day."""
     return supply.supply_daily_stock(supply_movements(spark, tables_dir))
 
 
 def supply_quantity_quantiles_job(spark, tables_dir):
+    """Approximate 50th, 90th and 99th percentiles of quantity per kind."""
     return supply.supply_quantity_quantiles(supply_movements(spark, tables_dir))
 
 
 def supply_heavy_items_job(spark, tables_dir):
+    """Items carrying more than 5% of all movements."""
     return supply.supply_heavy_items(supply_movements(spark, tables_dir))
 
 
 def supply_item_variants_job(spark, tables_dir):
+    """Item names written in more than one way (white space, width)."""
     return supply.supply_item_variants(supply_movements(spark, tables_dir))
 
 
@@ -246,15 +290,18 @@ def both_logs(spark, tables_dir):
 
 
 def resume_messages_job(spark, tables_dir):
+    """Supply messages from the default group's stored positions on."""
     return offsets.resume_messages(supply_log(spark, tables_dir),
                                    consumer_offsets(spark, tables_dir))
 
 
 def consumer_lag_job(spark, tables_dir):
+    """How far each stored position lags behind its partition's end."""
     return offsets.consumer_lag(both_logs(spark, tables_dir), consumer_offsets(spark, tables_dir))
 
 
 def log_offset_gaps_job(spark, tables_dir):
+    """Holes in each topic partition's offset sequence."""
     return offsets.log_offset_gaps(both_logs(spark, tables_dir))
 
 
@@ -269,18 +316,22 @@ def history_docs(spark, tables_dir):
 
 
 def snapshot_payloads_job(spark, tables_dir):
+    """The payload script and JSON span cut out of each crawled page."""
     return snapshots.snapshot_payloads(area_pages(spark, tables_dir))
 
 
 def snapshot_page_rejects_job(spark, tables_dir):
+    """Crawled pages that yield no records, with the reason."""
     return snapshots.snapshot_page_rejects(area_pages(spark, tables_dir))
 
 
 def province_snapshot_records_job(spark, tables_dir):
+    """One record per province of every accepted page."""
     return snapshots.province_snapshot_records(area_pages(spark, tables_dir))
 
 
 def city_snapshot_records_job(spark, tables_dir):
+    """One record per city of every accepted page."""
     return snapshots.city_snapshot_records(area_pages(spark, tables_dir))
 
 
@@ -300,6 +351,7 @@ def case_feed_from_pages_job(spark, tables_dir):
 
 
 def publish_case_messages_job(spark, tables_dir):
+    """Page records encoded as case-topic JSON messages."""
     return snapshots.publish_case_messages(
         snapshots.case_feed_from_pages(area_pages(spark, tables_dir)))
 
@@ -314,6 +366,7 @@ def history_feed_job(spark, tables_dir):
 
 
 def history_fetch_backlog_job(spark, tables_dir):
+    """Referred history URLs without a usable fetched document."""
     return snapshots.history_fetch_backlog(area_pages(spark, tables_dir),
                                            case_log(spark, tables_dir),
                                            history_docs(spark, tables_dir))
@@ -325,6 +378,7 @@ def crawl_calendar_job(spark, tables_dir):
 
 
 def shifted_dates_job(spark, tables_dir):
+    """Crawl days and fetch times moved back one calendar day."""
     return snapshots.shifted_dates(area_pages(spark, tables_dir))
 
 
@@ -348,38 +402,47 @@ def page_element_table_job(spark, tables_dir):
 
 
 def page_titles_job(spark, tables_dir):
+    """Title text of every page."""
     return elements.page_titles(page_elements(spark, tables_dir))
 
 
 def find_elements_job(spark, tables_dir):
+    """Elements matching a simple selector (default .top)."""
     return elements.find_elements(page_elements(spark, tables_dir))
 
 
 def pick_element_job(spark, tables_dir):
+    """Per page, the last element with a src attribute."""
     return elements.pick_element(page_elements(spark, tables_dir))
 
 
 def element_fields_job(spark, tables_dir):
+    """Id, class, alt attribute, attributes and text of every img element."""
     return elements.element_fields(page_elements(spark, tables_dir))
 
 
 def selection_text_job(spark, tables_dir):
+    """Per page, the joined text of the list items inside div.wide."""
     return elements.selection_text(page_elements(spark, tables_dir))
 
 
 def find_compound_job(spark, tables_dir):
+    """Elements matching a compound selector (default li.x)."""
     return elements.find_compound(page_elements(spark, tables_dir))
 
 
 def descendants_job(spark, tables_dir):
+    """List items anywhere inside a div.wide element."""
     return elements.descendants(page_elements(spark, tables_dir))
 
 
 def children_job(spark, tables_dir):
+    """Direct children of div.wide elements."""
     return elements.children(page_elements(spark, tables_dir))
 
 
 def element_depths_job(spark, tables_dir):
+    """Depth and root-to-element tag path of every element."""
     return elements.element_depths(page_elements(spark, tables_dir))
 
 
@@ -424,6 +487,7 @@ def case_tables_refresh_job(spark, tables_dir):
 
 
 def case_views_stream_job(spark, tables_dir):
+    """The city detail table as the detail-table stream leaves it."""
     out = run_dir(spark, "case-views")
     _await([case_streams.start_case_views(_case_stream(spark, tables_dir), out,
                                           f"{out}/_checkpoints/views", AVAILABLE_NOW)])
@@ -431,6 +495,7 @@ def case_views_stream_job(spark, tables_dir):
 
 
 def national_daily_stream_job(spark, tables_dir):
+    """Running national totals as the streaming aggregate leaves them."""
     out = run_dir(spark, "national-daily")
     _await([case_streams.start_national_daily(_case_stream(spark, tables_dir), out,
                                               f"{out}/_checkpoints/national", AVAILABLE_NOW)])
@@ -438,6 +503,7 @@ def national_daily_stream_job(spark, tables_dir):
 
 
 def imported_daily_stream_job(spark, tables_dir):
+    """Running imported totals per day and province from the stream."""
     out = run_dir(spark, "imported-daily")
     _await([case_streams.start_imported_daily(_case_stream(spark, tables_dir), out,
                                               f"{out}/_checkpoints/imported", AVAILABLE_NOW)])
@@ -453,18 +519,21 @@ def run_supply_ledger(spark, tables_dir, out, group_id=offsets.DEFAULT_GROUP,
 
 
 def supply_ledger_stream_job(spark, tables_dir):
+    """The per-item ledger as the ledger stream leaves it."""
     out = run_dir(spark, "supply-ledger")
     run_supply_ledger(spark, tables_dir, out)
     return supply_streams.read_ledger(spark, out)
 
 
 def offset_ledger_job(spark, tables_dir):
+    """Next offsets per partition that the ledger stream stored after its results."""
     out = run_dir(spark, "offset-ledger")
     run_supply_ledger(spark, tables_dir, out)
     return supply_streams.read_offsets(spark, out)
 
 
 def supply_board_job(spark, tables_dir):
+    """The ledger under its display labels, with the last-change time."""
     out = run_dir(spark, "supply-board")
     run_supply_ledger(spark, tables_dir, out)
     return supply.supply_board(supply_streams.read_ledger(spark, out))
@@ -483,6 +552,7 @@ def supply_ledger_refresh_job(spark, tables_dir, group_id=offsets.DEFAULT_GROUP)
 
 
 def supply_hourly_flow_job(spark, tables_dir):
+    """Per-item supply flow per hour of message time, late messages included."""
     out = run_dir(spark, "hourly-flow")
     _await([supply_streams.start_hourly_flow(_supply_stream(spark, tables_dir), out,
                                              f"{out}/_checkpoints/flow", AVAILABLE_NOW)])

@@ -30,12 +30,59 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
 
 
+COMPACTED = "_compacted"
+
+
+def _latest_base(spark: SparkSession, table: str) -> int | None:
+    """The batch id up to which the newest complete compaction of ``table`` reaches."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{table}/{COMPACTED}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All batches of a keyed table with their ``batch_id``; empty when none exist."""
+    """All batches of a keyed table with their ``batch_id``; empty when none exist.
+
+    When the table has been compacted, the newest complete compaction stands
+    in for every batch up to the id it covers.
+    """
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
     if not path_exists(spark, table):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(table)
+    deltas = spark.read.schema(full).parquet(table)
+    upto = _latest_base(spark, table)
+    if upto is None:
+        return deltas
+    base = (spark.read.schema(schema).parquet(f"{table}/{COMPACTED}/upto={upto}")
+            .withColumn(BATCH_COL, F.lit(upto).cast("long")))
+    return base.unionByName(deltas.filter(F.col(BATCH_COL) > upto))
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType, combine) -> int | None:
+    """Fold every batch of ``table`` into one compaction and return the id it covers.
+
+    ``combine`` maps rows of the table's schema to the same schema with one
+    row per key (a sum for additive tables, the latest row for keyed ones);
+    it must give the same answer on its own output, which is what lets
+    readers continue from the compaction. Old batch folders are left in
+    place and simply no longer read.
+    """
+    rows = read_batches(spark, table, schema)
+    upto = rows.agg(F.max(BATCH_COL)).first()[0]
+    if upto is None:
+        return None
+    combined = combine(rows.drop(BATCH_COL)).select(*schema.fieldNames())
+    combined.write.mode("overwrite").parquet(f"{table}/{COMPACTED}/upto={upto}")
+    return upto
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -25,7 +25,8 @@ from epiboard.sources.logs import spread
 from epiboard.plans.case_tables import (area_groups, combine_area_groups, reduce_imported,
                                        tables_from_groups)
 from epiboard.schemas import MEASURES
-from epiboard.sources.sinks import latest_per_key, read_batches, read_latest, write_batch
+from epiboard.sources.sinks import (compact, latest_per_key, read_batches, read_latest,
+                                    write_batch)
 
 LONG, TEXT, TS = T.LongType(), T.StringType(), T.TimestampType()
 
@@ -131,6 +132,12 @@ def read_refreshed_tables(spark, target: str) -> dict[str, DataFrame]:
     return tables_from_groups(combine_area_groups(deltas))
 
 
+def compact_case_refresh(spark, target: str) -> int | None:
+    """Fold the refresh's per-batch area groups into one compaction."""
+    _, schema = _GROUPS
+    return compact(spark, f"{target}/area_groups", schema, combine_area_groups)
+
+
 def _start(df: DataFrame, name: str, writer, checkpoint: str, trigger: dict,
            output_mode: str = "append") -> StreamingQuery:
     return (df.writeStream.queryName(name).outputMode(output_mode)

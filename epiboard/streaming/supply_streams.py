@@ -19,7 +19,7 @@ from epiboard.operators.decode import (accepted_movements, decode_supply_movemen
 from epiboard.sources.logs import spread
 from epiboard.operators.offsets import DEFAULT_GROUP, next_offsets, resume_messages
 from epiboard.operators.supply import LEDGER_COLUMNS, signed_movements, supply_ledger
-from epiboard.sources.sinks import read_batches, read_summed, write_batch
+from epiboard.sources.sinks import compact, read_batches, read_summed, write_batch
 
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("item", T.StringType())]
@@ -131,3 +131,25 @@ def read_hourly_flow(spark, target: str) -> DataFrame:
     return read_summed(spark, f"{target}/supply_hourly_flow", FLOW_SCHEMA,
                        ["item", "window_start"], ["movements", "inflow", "outflow", "net"],
                        stamp=None)
+
+
+def _sum_by(keys, measures, stamp):
+    def combine(df: DataFrame) -> DataFrame:
+        aggs = [F.sum(m).cast("bigint").alias(m) for m in measures]
+        if stamp:
+            aggs.append(F.max(stamp).alias(stamp))
+        return df.groupBy(*keys).agg(*aggs)
+    return combine
+
+
+def compact_ledger(spark, target: str) -> int | None:
+    """Fold the ledger's per-batch deltas into one compaction; returns the batch id covered."""
+    return compact(spark, f"{target}/supply_ledger", LEDGER_SCHEMA,
+                   _sum_by(["item"], LEDGER_COLUMNS, "update_time"))
+
+
+def compact_hourly_flow(spark, target: str) -> int | None:
+    """Fold the hourly flow's per-batch sums into one compaction."""
+    return compact(spark, f"{target}/supply_hourly_flow", FLOW_SCHEMA,
+                   _sum_by(["item", "window_start"], ["movements", "inflow", "outflow", "net"],
+                           None))

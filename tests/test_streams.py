@@ -203,3 +203,46 @@ def test_single_stream_refresh_equals_batch_across_restart_and_replay(spark, sf0
     rejects = case_streams.read_case_rejects(spark, out).select("partition", "offset", "reason")
     want = decode.case_message_rejects(log).select("partition", "offset", "reason")
     assert Counter(rejects.collect()) == Counter(want.collect())
+
+
+def test_compaction_keeps_the_ledger_and_later_batches_add_on(spark, scratch):
+    from epiboard.sources.sinks import compact
+    out = os.path.join(scratch, "out")
+    write = supply_streams.ledger_writer(out)
+    log = topic_log(spark, MOVES, topic="item_data")
+    write(log.filter("offset < 2"), 0)
+    write(log.filter("offset >= 2 and offset < 4"), 1)
+    before = rows(supply_streams.read_ledger(spark, out), "item", "stock")
+    table = os.path.join(out, "supply_ledger")
+
+    def combine(df):
+        return df.groupBy("item").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in
+              ["purchased", "allocated", "donated", "consumed", "demanded", "stock"]],
+            F.max("update_time").alias("update_time"))
+
+    assert compact(spark, table, supply_streams.LEDGER_SCHEMA, combine) == 1
+    assert rows(supply_streams.read_ledger(spark, out), "item", "stock") == before
+    write(log.filter("offset >= 4"), 2)
+    assert rows(supply_streams.read_ledger(spark, out), "item", "stock") == [
+        ("N95口罩/个", 304), ("护目镜/副", -13)]
+    assert compact(spark, table, supply_streams.LEDGER_SCHEMA, combine) == 2
+    assert rows(supply_streams.read_ledger(spark, out), "item", "stock") == [
+        ("N95口罩/个", 304), ("护目镜/副", -13)]
+
+
+def test_compacted_case_refresh_reads_the_same(spark, sf001, scratch):
+    log = read_topic_log(spark, os.path.join(sf001, "case_log.parquet"))
+    out = os.path.join(scratch, "out")
+    write = case_streams.refresh_writer(out)
+    write(log.filter("partition = 0"), 0)
+    write(log.filter("partition = 1"), 1)
+    before = {n: Counter(df.drop("update_time").collect())
+              for n, df in case_streams.read_refreshed_tables(spark, out).items()}
+    assert case_streams.compact_case_refresh(spark, out) == 1
+    write(log.filter("partition > 1"), 2)
+    after = case_streams.read_refreshed_tables(spark, out)
+    whole = ct.case_result_tables(decode.decode_case_reports(log))
+    for name, want in whole.items():
+        assert Counter(after[name].select(*want.columns).collect()) == Counter(want.collect())
+    assert before["national_daily"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from epiboard.functions.dates import DAY_PATTERN, format_instant, parse_day, session_zone
 from epiboard.operators import cases
+from epiboard.plans.case_tables import case_result_tables
 from epiboard.sources.sinks import latest_per_key
 
 # Day from which forecast x-values are counted.
@@ -154,10 +155,20 @@ def confirmed_forecast(reports: DataFrame, window_days: int = 14) -> DataFrame:
 
     Uses each province's latest ``window_days`` snapshot days up to the
     national table's newest day; the fit is a single aggregation of sums.
+    Both inputs come from the result tables' shared pre-aggregation, so the
+    log is parsed once.
     """
-    latest_national = cases.national_daily(reports).agg(F.max("date_id")).scalar()
-    kept = (_latest_province_days(reports, snapshots_only=True)
-            .filter(F.col("date_id") <= latest_national))
+    tables = case_result_tables(reports)
+    return forecast_from_tables(tables["province_daily"], tables["national_daily"], window_days)
+
+
+def forecast_from_tables(province: DataFrame, national: DataFrame,
+                         window_days: int = 14) -> DataFrame:
+    """The forecast over a province snapshot table and a national table."""
+    latest_national = national.agg(F.max("date_id")).scalar()
+    kept = province.filter(F.col("province").isNotNull()
+                           & parse_day(F.col("date_id")).isNotNull()
+                           & (F.col("date_id") <= latest_national))
     recent = Window.partitionBy("province").orderBy(F.col("date_id").desc())
     x = F.datediff(parse_day(F.col("date_id")), F.lit(FORECAST_EPOCH)).cast("double")
     pts = (kept.withColumn("_rn", F.row_number().over(recent))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from epiboard.functions.dates import DAY_PATTERN, format_instant, parse_day, session_zone
 from epiboard.operators import cases
 from epiboard.plans.case_tables import case_result_tables
+from epiboard.session import shared_dir
 from epiboard.sources.sinks import latest_per_key
 
 # Day from which forecast x-values are counted.
@@ -45,18 +46,24 @@ def late_case_reports(reports: DataFrame, block_bits: int = 20) -> DataFrame:
     and across blocks from each block's maximum. No task holds more than one
     block.
     """
+    # Both the in-block window and the block summaries read this narrow
+    # projection (a few bytes per report), checkpointed in the shared folder
+    # so that the log is decoded once.
+    shared_dir(reports.sparkSession)
     rows = (reports.select("partition", "offset", "date_id")
-            .withColumn("_block", F.shiftright(F.col("offset"), block_bits)))
+            .withColumn("_block", F.shiftright(F.col("offset"), block_bits))
+            .checkpoint())
     earlier = (Window.partitionBy("partition", "_block").orderBy("offset")
                .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_in_block", F.max("date_id").over(earlier))
-    blocks = rows.groupBy("partition", "_block").agg(F.max("date_id").alias("_block_max"))
-    before = (Window.partitionBy("partition").orderBy("_block")
+    windowed = rows.withColumn("_in_block", F.max("date_id").over(earlier))
+    blocks = rows.groupBy("partition", "_block").agg(F.max("date_id").alias("_block_max"),
+                                                     F.min("offset").alias("_first"))
+    before = (Window.partitionBy("partition").orderBy("_first")
               .rowsBetween(Window.unboundedPreceding, -1))
     prior = blocks.select("partition", "_block",
                           F.max("_block_max").over(before).alias("_prior"))
     newest = F.greatest(F.col("_in_block"), F.col("_prior"))
-    return (rows.join(prior, ["partition", "_block"], "left")
+    return (windowed.join(prior, ["partition", "_block"], "left")
             .withColumn("newest_seen", newest)
             .filter(F.col("date_id").isNotNull() & (F.col("date_id") < F.col("newest_seen")))
             .select("partition", "offset", "date_id", "newest_seen",

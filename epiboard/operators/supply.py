@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epiboard.session import shared_dir
 from epiboard.functions.dates import STAMP_PATTERN, format_instant, session_zone, wall_clock
 
 # Kind of movement, the ledger column it lands in, and its sign.
@@ -115,10 +116,13 @@ def supply_heavy_items(movements: DataFrame, share: float = 0.05) -> DataFrame:
     """Items carrying more than ``share`` of all movements.
 
     Per-item counts aggregate on the map side, so a hot item costs one
-    partial count per task; the total is a scalar subquery.
+    partial count per task; the total is a scalar subquery over them.
     """
-    total = movements.agg(F.count(F.lit(1))).scalar()
-    counts = movements.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
+    shared_dir(movements.sparkSession)
+    # One row per distinct item, checkpointed so that the total is summed
+    # from it instead of reading the log a second time.
+    counts = movements.groupBy("item").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).scalar()
     return (counts.filter(F.col("_n") > F.lit(share) * total)
             .select("item", F.col("_n").cast("double").alias("movements_estimate")))
 

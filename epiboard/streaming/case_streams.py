@@ -22,8 +22,7 @@ from epiboard.operators import cases
 from epiboard.operators.decode import (accepted_reports, case_decode_frame,
                                       decode_case_reports, rejected_messages)
 from epiboard.sources.logs import spread
-from epiboard.plans.case_tables import (area_groups, combine_area_groups, reduce_imported,
-                                       tables_from_groups)
+from epiboard.plans.case_tables import area_groups, combine_area_groups, tables_from_groups
 from epiboard.schemas import MEASURES
 from epiboard.sources.sinks import (compact, latest_per_key, read_batches, read_latest,
                                     write_batch)
@@ -224,4 +223,4 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
 
 __all__ = ["start_case_refresh", "read_refreshed_tables", "start_case_views", "start_national_daily", "start_imported_daily",
            "read_case_tables", "read_detail_table", "read_national_daily",
-           "read_imported_daily", "reduce_imported", "table_summary"]
+           "read_imported_daily", "table_summary", "compact_case_refresh"]

@@ -3,7 +3,6 @@ bounds, the forecast against a least-squares fit, and drained streams against
 the batch tables."""
 
 import math
-import os
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -12,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiboard.functions.dates import parse_day
-from epiboard.operators import case_quality, cases, decode, supply
+from epiboard.operators import case_quality, cases, supply
 from epiboard.plans import case_tables as ct
 from epiboard.plans import jobs
 

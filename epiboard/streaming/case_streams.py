@@ -221,6 +221,7 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = ["start_case_refresh", "read_refreshed_tables", "start_case_views", "start_national_daily", "start_imported_daily",
+__all__ = ["start_case_refresh", "read_refreshed_tables", "compact_case_refresh",
+           "start_case_views", "start_national_daily", "start_imported_daily",
            "read_case_tables", "read_detail_table", "read_national_daily",
-           "read_imported_daily", "table_summary", "compact_case_refresh"]
+           "read_imported_daily", "table_summary"]

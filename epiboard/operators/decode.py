@@ -86,9 +86,8 @@ def _supply_quantity(text: Column, value: Column) -> tuple[Column, Column]:
     such as ``12.0`` is accepted only as a bare JSON number, which a Variant
     parse of the rare rows that look like one can tell.
     """
-    bare_number = ~F.coalesce(
-        F.schema_of_variant(F.variant_get(F.try_parse_json(value), "$.count", "variant")).startswith("STRING"),
-        F.lit(True))
+    count_field = F.variant_get(F.try_parse_json(value), "$.count", "variant")
+    bare_number = ~F.coalesce(F.schema_of_variant(count_field).startswith("STRING"), F.lit(True))
     whole = F.regexp_replace(text, r"\.0+$", "")
     ok = (text.isNull()
           | (text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())

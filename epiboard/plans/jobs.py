@@ -578,18 +578,31 @@ def case_batch_preview_job(spark, tables_dir):
     }
     _await([preview(df, name, f"{out}/_checkpoints/{name}", output_mode=mode)
             for name, (df, mode) in views.items()])
-    batch_reports = case_reports(spark, tables_dir)
-    counts = {
-        "city_daily": cases.city_daily(batch_reports),
-        "province_daily": cases.province_daily(batch_reports),
-        "focus_city_daily": cases.focus_city_daily(batch_reports),
-        "national_daily": cases.national_daily(batch_reports),
-        "imported_ranking": cases.imported_daily(batch_reports),
-        "supply_ledger": supply.supply_ledger(supply_movements(spark, tables_dir)),
-    }
-    parts = [df.agg(F.lit(name).alias("view"), F.count(F.lit(1)).alias("rows"))
-             for name, df in counts.items()]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return view_sizes(case_reports(spark, tables_dir), supply_movements(spark, tables_dir))
+
+
+def view_sizes(reports: DataFrame, movements: DataFrame) -> DataFrame:
+    """Rows each previewed view holds, from one aggregation per log.
+
+    Group counts use structs of the keys, so a null key part is a group of
+    its own, as it is in the views themselves.
+    """
+    city = F.col("city")
+    focus = (city.isNotNull() & (F.col("province") == cases.FOCUS_PROVINCE)
+             & ~city.contains(cases.UNDETERMINED_MARKER))
+    imported = city.contains(cases.IMPORTED_MARKER)
+    case_counts = reports.agg(
+        F.count(F.when(city.isNotNull(), 1)).alias("city_daily"),
+        F.count(F.when(city.isNull() & F.col("history_url").isNotNull(), 1))
+        .alias("province_daily"),
+        F.count(F.when(focus, 1)).alias("focus_city_daily"),
+        F.count_distinct(F.when(city.isNull(), F.struct("date_id"))).alias("national_daily"),
+        F.count_distinct(F.when(imported, F.struct("date_id", "parent_id", "province")))
+        .alias("imported_ranking"))
+    supply_counts = movements.agg(F.count_distinct(F.struct("item")).alias("supply_ledger"))
+    names = ["city_daily", "province_daily", "focus_city_daily", "national_daily",
+             "imported_ranking"]
+    stacked = ", ".join(f"'{n}', {n}" for n in names)
+    return (case_counts.select(F.expr(f"stack({len(names)}, {stacked}) AS (view, rows)"))
+            .unionByName(supply_counts.select(F.lit("supply_ledger").alias("view"),
+                                              F.col("supply_ledger").alias("rows"))))

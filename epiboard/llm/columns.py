@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Bytes of text or ids that a Python worker handles at once; a longer row comes alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 # Characters of distinct words about which a worker keeps what it has worked out.
-KEPT_CHARACTERS = 5_000_000
+KEPT_CHARACTERS = 8_000_000
 
 
 class KnownWords(dict):
@@ -32,6 +32,41 @@ class KnownWords(dict):
             self.characters = 0
 
 
+class WordIds:
+    """Ids of texts put together from the ids of their words.
+
+    ``learn`` gets distinct new words and returns ids in a row, and where each
+    word's ids start and how many they are.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        self.learn = learn
+        self._forget()
+
+    def _forget(self) -> None:
+        self.index = KnownWords()
+        self.flat = np.zeros(0, np.int32)
+        self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, given as words, and where each text's ids begin and end."""
+        self.index.make_room()
+        if not self.index:
+            self._forget()
+        words = [word for text in texts for word in text]
+        if new := list(set(words) - self.index.keys()):
+            flat, start, length = self.learn(new)
+            self.index.learn(new, range(len(self.index), len(self.index) + len(new)))
+            self.start = np.concatenate([self.start, start + len(self.flat)])
+            self.length = np.concatenate([self.length, length])
+            self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
+        which = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        length = self.length[which]
+        ends = np.append(0, np.cumsum(length))
+        ids = self.flat[np.repeat(self.start[which] - ends[:-1], length) + np.arange(ends[-1])]
+        return ids, ends[np.append(0, np.cumsum(list(map(len, texts)), dtype=np.int64))]
+
+
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about SLICE_BYTES of the column."""
     values = batch.column(column)

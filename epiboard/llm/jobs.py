@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import hashlib
 import os
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from epiboard.llm.columns import add_columns
 from epiboard.llm.decontaminate import find_benchmark_text
 from epiboard.llm.line_templates import drop_recurring_lines
 from epiboard.llm.piece_bpe import decode_pieces, encode_pieces
 from epiboard.llm.simhash import near_duplicate_groups
+from epiboard.llm.token_files import (encode_words, read_token_files, unpack_ids,
+                                      write_token_files)
 from epiboard.llm.toxicity import score_toxicity, train_toxicity
+from epiboard.session import run_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -87,3 +91,19 @@ def line_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that earlier documents already have."""
     documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return drop_recurring_lines(documents, dropped="lines_dropped")
+
+
+def token_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in the corpus's token files."""
+    folder = run_dir(spark, "tokens")
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    write_token_files(
+        encode_words(documents, tokenizer_file("word_bpe_49k.json"), end_id=2).drop("text"), folder)
+
+    def checksum(records: pa.Array) -> list[pa.Array]:
+        return [pa.array([crc32(unpack_ids(record).astype("<u4")) for record in records.to_pylist()],
+                         pa.int64())]
+
+    added = StructType([StructField("ids_crc32", LongType(), False)])
+    return add_columns(read_token_files(spark, folder), "record", added, checksum).select(
+        "doc_id", "start", "n_tokens", "ids_crc32")

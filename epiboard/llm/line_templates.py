@@ -17,16 +17,18 @@ import re
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 from xxhash import xxh64_intdigest
 
 from epiboard.llm.columns import text_slices
 from epiboard.session import shared_dir
 
-VARIABLE = re.compile(r"[^\s\d]*\d\S*")
-FIELD = "<*>"
+DIGIT = re.compile(rb"[0-9]").search
+FIELD = b"<*>"
 # Leading words that a leaf of the tree fixes.
 DEPTH = 4
 # Lines with fewer words are too plain to be told apart and always stay.
@@ -37,37 +39,37 @@ LEAST_DOCUMENTS = 2
 LEAST_FIXED = 0.8
 
 
-def _signed_hash(text: str) -> int:
-    value = xxh64_intdigest(text.encode())
-    return value - (1 << 64) if value >> 63 else value
-
-
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines of each document that are long enough to be told apart.
 
     leaf and content are hashes; words holds a short hash of each word after the
     leading ones; again marks a line that its document already had.
     """
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(),
-             pa.list_(pa.int16()))
     for batch in batches:
         for part in text_slices(batch, "text"):
-            rows = []
-            for name, version, text in zip(*(part.column(c).to_pylist()
-                                             for c in ("doc_id", "version", "text"))):
+            rows, places, ends = [], [], [0]
+            for row, text in enumerate(part.column("text").to_pylist()):
                 seen = set()
-                for number, line in enumerate((text or "").split("\n")):
-                    words = VARIABLE.sub(FIELD, line).split()
+                for number, line in enumerate((text or "").encode().split(b"\n")):
+                    words = line.split()
                     if len(words) < LEAST_WORDS:
                         continue
-                    leaf = _signed_hash(" ".join([str(len(words)), *words[:DEPTH]]))
-                    content = _signed_hash(" ".join(words))
-                    places = [(crc32(word.encode()) & 0xFFFF) - 0x8000 for word in words[DEPTH:]]
-                    rows.append((name, version, number, leaf, content, content in seen, places))
+                    if DIGIT(line):
+                        words = [FIELD if DIGIT(word) else word for word in words]
+                    content = xxh64_intdigest(b" ".join(words))
+                    leaf = xxh64_intdigest(b" ".join(words[:DEPTH]), len(words))
+                    rows.append((row, number, leaf, content, content in seen))
                     seen.add(content)
-            columns = list(zip(*rows)) or [()] * len(kinds)
+                    places += map(crc32, words[DEPTH:])
+                    ends.append(len(places))
+            row, number, leaf, content, again = list(zip(*rows)) or [()] * 5
+            words = np.array(places, np.uint32).astype(np.uint16).view(np.int16)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds)],
+                [part.column("doc_id").take(pa.array(row, pa.int64())),
+                 part.column("version").take(pa.array(row, pa.int64())), pa.array(number, pa.int32()),
+                 pa.array(np.array(leaf, np.uint64).view(np.int64)),
+                 pa.array(np.array(content, np.uint64).view(np.int64)), pa.array(again, pa.bool_()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words))],
                 ["doc_id", "version", "line", "leaf", "content", "again", "words"])
 
 
@@ -81,11 +83,12 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     shared_dir(documents.sparkSession)
     lines = documents.select("doc_id", "version", "text").mapInArrow(
         _lines, "doc_id long, version long, line int, leaf long, content long, again boolean, "
-                "words array<smallint>")
+                "words array<smallint>").persist(StorageLevel.DISK_ONLY)
     # Only leaves that several lines reach can hold a template that recurs.
     leaves = (lines.filter("NOT again").groupBy("leaf").agg(F.count(F.lit(1)).alias("many"))
               .filter(F.col("many") >= least_documents).select("leaf"))
-    lines = lines.join(leaves, "leaf").checkpoint()
+    every_line, lines = lines, lines.join(leaves, "leaf").checkpoint()
+    every_line.unpersist()
     contents = lines.filter("NOT again").groupBy("leaf", "content").agg(
         F.any_value("words").alias("words"), F.count(F.lit(1)).alias("many"))
     places = contents.select("leaf", "content", "many", F.size("words").alias("size"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
-from epiboard.llm.columns import KnownWords, add_columns
+from epiboard.llm.columns import WordIds, add_columns
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
@@ -65,7 +65,7 @@ class PieceModel:
         self.spaced = {number for piece, number in pieces.items() if piece[0] == SPACE}
         self._build_pairs(pieces, scores)
         self._build_splitter(pieces)
-        self._forget()
+        self.known = WordIds(self._word_ids)
 
     def _build_pairs(self, pieces: dict[str, int], scores: dict[int, float]) -> None:
         # Symbols are piece ids, or size + code point for other characters.
@@ -110,18 +110,12 @@ class PieceModel:
         self.words = re.compile(f"{SPACE}*[{joined}]+|{SPACE}+|[^{joined}{SPACE}]").findall
         # White space alone merges from the left into the longest blank piece
         # again and again, so long runs are cut into such pieces beforehand.
-        self._forget()
         blank = max((len(piece) for piece in pieces if not piece.strip(SPACE)), default=1)
         merged, _ = self._merge([SPACE * (2 * blank + 1)])
         whole = pieces.get(SPACE * blank)
         self.blank = blank if merged.tolist()[:2] == [whole, whole] else 0
         self.long_blank = SPACE * (2 * blank + 1)
 
-    def _forget(self) -> None:
-        self.index = KnownWords()
-        self.flat = np.zeros(0, np.int32)
-        self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = left * self.span + right
         at = np.searchsorted(self.pair_keys, keys)
@@ -183,15 +177,12 @@ class PieceModel:
         nth = np.arange(len(symbol)) - first
         return np.where(outside, self.byte_ids[table[row, np.where(outside, nth, 0)]], symbol), word
 
-    def _learn(self, words: list[str]) -> None:
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         symbol, word = self._spell_out(*self._merge(words))
         begin = np.flatnonzero(np.diff(word, prepend=-1))
         start = np.zeros(len(words), np.int64)
-        start[word[begin]] = begin + len(self.flat)
-        self.index.learn(words, range(len(self.index), len(self.index) + len(words)))
-        self.flat = np.concatenate([self.flat, symbol.astype(np.int32)])
-        self.start = np.concatenate([self.start, start])
-        self.length = np.concatenate([self.length, np.bincount(word, minlength=len(words))])
+        start[word[begin]] = begin
+        return symbol, start, np.bincount(word, minlength=len(words))
 
     def _split(self, text: str) -> list[str]:
         if not text:
@@ -207,19 +198,7 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end."""
-        self.index.make_room()
-        if not self.index:
-            self._forget()
-        parts = [self._split(text or "") for text in texts]
-        words = [word for part in parts for word in part]
-        if new := list(set(words) - self.index.keys()):
-            self._learn(new)
-        which = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        length = self.length[which]
-        ends = np.append(0, np.cumsum(length))
-        shift = np.repeat(self.start[which] - ends[:-1], length)
-        ids = self.flat[shift + np.arange(len(shift))]
-        bounds = ends[np.append(0, np.cumsum(list(map(len, parts)), dtype=np.int64))]
+        ids, bounds = self.known.encode([self._split(text or "") for text in texts])
         ids = np.insert(ids, np.repeat(bounds, 2)[1:-1],
                         np.tile(np.array([self.bos, self.eos], np.int32), len(texts)))
         return ids, bounds + 2 * np.arange(len(bounds))

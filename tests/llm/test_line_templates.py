@@ -45,7 +45,7 @@ def test_tables(spark, sf001):
     """Repeated lines go but for the first; a line that goes has its like elsewhere."""
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     before, after = rows_of(documents), rows_of(drop_recurring_lines(documents))
-    mask = lambda line: ["<*>" if any(map(str.isdigit, word)) else word for word in line.split()]
+    mask = lambda line: ["<*>" if set(word) & set("0123456789") else word for word in line.split()]
     leaves, owners = {}, {}
     for name, text in before.items():
         for words in map(mask, text.split("\n")):

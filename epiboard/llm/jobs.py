@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from epiboard.llm.columns import add_columns
 from epiboard.llm.decontaminate import find_benchmark_text
+from epiboard.llm.hilbert_search import nearest_vectors
 from epiboard.llm.line_templates import drop_recurring_lines
 from epiboard.llm.piece_bpe import decode_pieces, encode_pieces
 from epiboard.llm.simhash import near_duplicate_groups
@@ -107,3 +108,9 @@ def token_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     added = StructType([StructField("ids_crc32", LongType(), False)])
     return add_columns(read_token_files(spark, folder), "record", added, checksum).select(
         "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def nearest_vectors_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest other embeddings of every twentieth one."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, F.col("vec_id") % 20 == 0)

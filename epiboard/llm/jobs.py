@@ -21,12 +21,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from epiboard.llm.columns import add_columns
 from epiboard.llm.decontaminate import find_benchmark_text
 from epiboard.llm.hilbert_search import nearest_vectors
+from epiboard.llm.importance import add_importance, gram_model, resample
 from epiboard.llm.line_templates import drop_recurring_lines
 from epiboard.llm.piece_bpe import decode_pieces, encode_pieces
 from epiboard.llm.simhash import near_duplicate_groups
 from epiboard.llm.token_files import (encode_words, read_token_files, unpack_ids,
                                       write_token_files)
 from epiboard.llm.toxicity import score_toxicity, train_toxicity
+from epiboard.llm.warc import read_archives, write_archives
 from epiboard.session import run_dir
 
 
@@ -114,3 +116,28 @@ def nearest_vectors_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty nearest other embeddings of every twentieth one."""
     vectors = _table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def resampled_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents drawn to resemble those labelled as good.
+
+    As many are drawn as there are good ones by the share among the labels.
+    """
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, sf_dir, "labels")
+    good = labels.filter("quality = 1").select("doc_id").distinct()
+    weighed = add_importance(documents, gram_model(documents.join(good, "doc_id")),
+                             gram_model(documents)).drop("text")
+    share = labels.agg(F.avg("quality")).first()[0]
+    count = documents.count() if share is None else round(share * documents.count())
+    return resample(weighed, count)
+
+
+def archived_pages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as its WARC record tells, after writing and reading the archives."""
+    folder = f"{run_dir(spark, 'archives')}/warc"
+    write_archives(_table(spark, sf_dir, "pages"), folder)
+    number = lambda name: F.regexp_extract(name, r"^<urn:page:(\d+)>$", 1).cast("long")
+    return read_archives(spark, folder, payload=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))

@@ -87,21 +87,28 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     # Only leaves that several lines reach can hold a template that recurs.
     leaves = (lines.filter("NOT again").groupBy("leaf").agg(F.count(F.lit(1)).alias("many"))
               .filter(F.col("many") >= least_documents).select("leaf"))
-    every_line, lines = lines, lines.join(leaves, "leaf").checkpoint()
-    every_line.unpersist()
-    contents = lines.filter("NOT again").groupBy("leaf", "content").agg(
-        F.any_value("words").alias("words"), F.count(F.lit(1)).alias("many"))
-    places = contents.select("leaf", "content", "many", F.size("words").alias("size"),
-                             F.posexplode("words").alias("place", "word")).checkpoint()
+    fresh = lines.filter("NOT again").join(leaves, "leaf")
+    contents = fresh.groupBy("leaf", "content").agg(
+        F.any_value("words").alias("words"), F.count(F.lit(1)).alias("many")).checkpoint()
+    lines_in_leaves = lines.drop("words", "again").join(leaves, "leaf").checkpoint()
+    lines.unpersist()
+    # In a leaf with a single content nothing varies.
+    mixed = contents.groupBy("leaf").agg(F.count(F.lit(1)).alias("_kinds")).filter("_kinds > 1")
+    places = (contents.join(mixed.select("leaf"), "leaf")
+              .select("leaf", "content", "many", F.size("words").alias("size"),
+                      F.posexplode("words").alias("place", "word")).checkpoint())
     fixed = (places.groupBy("leaf", "place", "word").agg(F.sum("many").alias("_many"))
              .filter(F.col("_many") >= least_documents).drop("_many"))
-    templates = (places.join(fixed, ["leaf", "place", "word"])
-                 .groupBy("leaf", "content", "size")
-                 .agg(F.bit_xor(F.xxhash64("place", "word")).alias("fixed"),
-                      F.count(F.lit(1)).alias("places"))
-                 .filter(F.col("places") + DEPTH >= LEAST_FIXED * (F.col("size") + DEPTH))
-                 .select("content", F.xxhash64("leaf", "fixed").alias("template")))
-    marked = lines.select("doc_id", "version", "line", "content").join(templates, "content")
+    general = (places.join(fixed, ["leaf", "place", "word"])
+               .groupBy("leaf", "content", "size")
+               .agg(F.bit_xor(F.xxhash64("place", "word")).alias("fixed"),
+                    F.count(F.lit(1)).alias("places"))
+               .filter(F.col("places") + DEPTH >= LEAST_FIXED * (F.col("size") + DEPTH))
+               .select("content", F.xxhash64("leaf", "fixed").alias("template")))
+    alone = (contents.join(mixed.select("leaf"), "leaf", "left_anti")
+             .select("content", F.col("content").alias("template")))
+    marked = (lines_in_leaves.select("doc_id", "version", "line", "content")
+              .join(general.union(alone), "content"))
     first = (marked.groupBy("template", "doc_id").agg(F.lit(1).alias("_one"))
              .groupBy("template").agg(F.min("doc_id").alias("first"), F.count("_one").alias("many"))
              .filter(F.col("many") >= least_documents).drop("many"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,21 @@ class KnownWords(dict):
             self.characters = 0
 
 
+class WordNumbers(dict):
+    """Numbers words as they are looked up; ``new`` lists those not learnt yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+        self.characters = 0
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        self.characters += len(word)
+        return number
+
+
 class WordIds:
     """Ids of texts put together from the ids of their words.
 
@@ -44,27 +60,27 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.index = KnownWords()
+        self.index = WordNumbers()
         self.flat = np.zeros(0, np.int32)
         self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, given as words, and where each text's ids begin and end."""
-        self.index.make_room()
-        if not self.index:
+        if self.index.characters > KEPT_CHARACTERS:
             self._forget()
-        words = [word for text in texts for word in text]
-        if new := list(set(words) - self.index.keys()):
-            flat, start, length = self.learn(new)
-            self.index.learn(new, range(len(self.index), len(self.index) + len(new)))
+        counts = np.array(list(map(len, texts)), np.int64)
+        which = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int64,
+                            int(counts.sum()))
+        if self.index.new:
+            flat, start, length = self.learn(self.index.new)
+            self.index.new = []
             self.start = np.concatenate([self.start, start + len(self.flat)])
             self.length = np.concatenate([self.length, length])
             self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
-        which = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         length = self.length[which]
         ends = np.append(0, np.cumsum(length))
         ids = self.flat[np.repeat(self.start[which] - ends[:-1], length) + np.arange(ends[-1])]
-        return ids, ends[np.append(0, np.cumsum(list(map(len, texts)), dtype=np.int64))]
+        return ids, ends[np.append(0, np.cumsum(counts))]
 
 
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

@@ -25,8 +25,7 @@ from epiboard.llm.importance import add_importance, gram_model, resample
 from epiboard.llm.line_templates import drop_recurring_lines
 from epiboard.llm.piece_bpe import decode_pieces, encode_pieces
 from epiboard.llm.simhash import near_duplicate_groups
-from epiboard.llm.token_files import (encode_words, read_token_files, unpack_ids,
-                                      write_token_files)
+from epiboard.llm.token_files import read_token_files, unpack_ids, write_token_files
 from epiboard.llm.toxicity import score_toxicity, train_toxicity
 from epiboard.llm.warc import read_archives, write_archives
 from epiboard.session import run_dir
@@ -99,9 +98,8 @@ def line_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the corpus's token files."""
     folder = run_dir(spark, "tokens")
-    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    write_token_files(
-        encode_words(documents, tokenizer_file("word_bpe_49k.json"), end_id=2).drop("text"), folder)
+    write_token_files(_table(spark, sf_dir, "documents"), folder,
+                      tokenizer_file("word_bpe_49k.json"), end_id=2)
 
     def checksum(records: pa.Array) -> list[pa.Array]:
         return [pa.array([crc32(unpack_ids(record).astype("<u4")) for record in records.to_pylist()],

@@ -11,6 +11,7 @@ each document with its id, its number of ids and its record, sorted by id.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -34,14 +35,17 @@ HEAD = struct.Struct("<IHHB")
 # apostrophe and what combines with other characters stay with their neighbours,
 # and so does İ, whose small letter ends in a combining dot.
 APART = re.escape(',.!?;:%&*$#()"/@[]{}+-_~^\\')
-WORDS = re.compile(rf"[^\W_İ]+(?=[ \n{APART}]|\Z)|[{APART}]+(?=[^\W_]|[ \n]|\Z)|[^ \n]+").findall
+FOLLOWED = rf"(?=[ \n{APART}]|\Z)"
+WORDS = re.compile(rf"[A-Za-z]++{FOLLOWED}|[^\W_İ]++{FOLLOWED}|[{APART}]++(?=[^\W_]|[ \n]|\Z)|[^ \n]+"
+                   ).findall
 
 
 def _pack_block(ids: np.ndarray) -> bytes:
     least = int(ids.min())
     rest = ids - np.uint32(least)
     width = int(np.partition(rest, at := int(FITTING * (len(rest) - 1)))[at]).bit_length()
-    bits = rest.astype("<u4").view(np.uint8).reshape(-1, 4)
+    size = 2 if width <= 16 else 4
+    bits = rest.astype(f"<u{size}").view(np.uint8).reshape(-1, size)
     packed = np.packbits(np.unpackbits(bits, axis=1, bitorder="little")[:, :width], bitorder="little")
     high = rest >> np.uint32(width) if width < 32 else np.zeros_like(rest)
     patched = np.flatnonzero(high)
@@ -119,6 +123,12 @@ class WordTokenizer:
         return self.known.encode([WORDS(text or "") for text in texts])
 
 
+@functools.lru_cache(maxsize=2)
+def load_tokenizer(content: str) -> WordTokenizer:
+    """The tokenizer of a file's content, kept with its known words by each Python worker."""
+    return WordTokenizer(content)
+
+
 def encode_words(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "text",
                  record: str = "record") -> DataFrame:
     """Add ``n_tokens`` and ``record``: the packed ids of each text and ``end_id``.
@@ -128,12 +138,9 @@ def encode_words(df: DataFrame, tokenizer_file: str, end_id: int, text: str = "t
     with open(tokenizer_file, encoding="utf-8") as file:
         content = df.sparkSession.sparkContext.broadcast(file.read())
     added = StructType().add("n_tokens", "long", False).add(record, "binary", False)
-    state: list[WordTokenizer] = []
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        if not state:
-            state.append(WordTokenizer(content.value))
-        ids, bounds = state[0].encode(texts.to_pylist())
+        ids, bounds = load_tokenizer(content.value).encode(texts.to_pylist())
         rows = [pack_ids(np.append(ids[a:b], end_id)) for a, b in zip(bounds, bounds[1:])]
         return [pa.array(np.diff(bounds) + 1), pa.array(rows, pa.binary())]
 
@@ -152,21 +159,22 @@ def _number_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [*batch.schema.names, "file", "start_in_file"])
 
 
-def write_token_files(records: DataFrame, folder: str) -> None:
-    """Write doc_id, n_tokens and record in ascending doc_id order below ``folder``.
+def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
+    """Write the ids of doc_id and text in ascending doc_id order below ``folder``.
 
-    The ids are cut into even ranges by their quantiles, one for each file.
-    Documents with the same id lie together; those with a null id come first.
+    The documents are cut into even ranges by the quantiles of their ids, one for
+    each file. Documents with the same id lie together; those with a null id
+    come first.
     """
-    spark = records.sparkSession
+    spark = documents.sparkSession
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [n / files for n in range(1, files)] or [0.5]
-    cuts = records.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []
+    cuts = documents.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []
     cuts = sorted(set(cuts))
     place = F.lit(0) if not cuts else F.coalesce(
         F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("doc_id"))), F.lit(0))
-    (records.select("doc_id", "n_tokens", "record")
-     .repartitionById(len(cuts) + 1, place.cast("int")).sortWithinPartitions("doc_id")
+    records = encode_words(documents.select("doc_id", "text"), tokenizer_file, end_id).drop("text")
+    (records.repartitionById(len(cuts) + 1, place.cast("int")).sortWithinPartitions("doc_id")
      .mapInArrow(_number_ids, "doc_id long, n_tokens long, record binary, file int, start_in_file long")
      .write.parquet(f"{folder}/records"))
     (spark.read.parquet(f"{folder}/records").groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from epiboard.llm.jobs import token_files_job
-from epiboard.llm.token_files import (encode_words, pack_ids, read_token_files, unpack_ids,
-                                      unpack_records, write_token_files)
+from epiboard.llm.token_files import (pack_ids, read_token_files, unpack_ids, unpack_records,
+                                      write_token_files)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def test_files_hold_the_library_s_ids_in_order(spark, scratch, tokenizer_path):
     texts = [None, "", " "] + ["".join(dice.choices(parts, k=40)) for _ in range(400)]
     rows = [(n * 7 % 1009, text, "x") for n, text in enumerate(texts)] + [(None, "none", "x"), (14, "b", "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, record string")
-    write_token_files(encode_words(df, tokenizer_path, 2), f"{scratch}/files")
+    write_token_files(df, f"{scratch}/files", tokenizer_path, 2)
     found = unpack_records(read_token_files(spark, f"{scratch}/files")).orderBy("start").collect()
     library = Tokenizer.from_file(tokenizer_path)
     ids = lambda text: library.encode(text or "", add_special_tokens=False).ids + [2]
@@ -58,5 +58,5 @@ def test_table_of_checksums(spark, sf001, tokenizer_path):
 
 def test_empty_table(spark, scratch, tokenizer_path):
     df = spark.createDataFrame([], "doc_id long, text string")
-    write_token_files(encode_words(df, tokenizer_path, 2), f"{scratch}/files")
+    write_token_files(df, f"{scratch}/files", tokenizer_path, 2)
     assert read_token_files(spark, f"{scratch}/files").collect() == []

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-WHOLE_DECIMAL_TEXT = r"^-?[0-9]+\.0+$"
-BLANK_TEXT = r"^\s*$"
-OBJECT_START = r"^\s*\{"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+WHOLE_DECIMAL_TEXT = r"^-?[0-9]+\.0+\z"
+BLANK_TEXT = r"^\s*\z"
+# Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -38,27 +39,30 @@ def count_value(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def json_root_reason(value: Column, corrupt: Column) -> Column:
+def strict_json(text: Column, element: str, empty: str = "{}") -> Column:
+    """The value of a text that is one whole JSON value, else null.
+
+    The parser ignores what follows a complete value. Between an array's bracket
+    and a further, ``empty`` element, such a rest shows as an error or in the
+    array's size.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f",{empty}]")), f"array<{element}>", STRICT)
+    return F.when(F.size(wrapped) == 2, wrapped[0])
+
+
+def json_root_reason(value: Column, parsed: Column) -> Column:
     """Reason a message fails before its fields are looked at, else null.
 
-    ``corrupt`` is the parser's corrupt-record column: it is set both for text
-    that is not JSON and for JSON whose root is not an object. A value that
-    opens with ``{`` yet is corrupt cannot be valid JSON; anything else is
-    checked with a full parse, which only these rare rows pay for.
+    ``parsed`` is the message as an object from :func:`strict_json`. Only values
+    for which it is null are parsed again, to tell other JSON from none.
     """
+    other = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), "array<string>", STRICT)
     return (F.when(value.isNull(), F.lit("null"))
             .when(value.rlike(BLANK_TEXT), F.lit("empty"))
-            .when(corrupt.isNotNull(),
-                  F.when(value.rlike(OBJECT_START), F.lit("malformed"))
-                  .when(F.try_parse_json(value).isNotNull(), F.lit("not_object"))
+            .when(parsed.isNull(), F.when(F.size(other) == 2, F.lit("not_object"))
                   .otherwise(F.lit("malformed"))))
 
 
-def is_object_text(text: Column) -> Column:
-    """Raw JSON text that opens an object (elements of a parsed array)."""
-    return F.coalesce(text.rlike(OBJECT_START), F.lit(False))
-
-
-def all_objects(array_of_text: Column) -> Column:
-    """True when every element of an array of raw JSON texts is an object."""
-    return F.forall(array_of_text, lambda e: is_object_text(e))
+def all_present(array: Column) -> Column:
+    """True for an array without a null element: each one had the type asked for."""
+    return F.coalesce(F.forall(array, lambda element: element.isNotNull()), F.lit(False))

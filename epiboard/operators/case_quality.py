@@ -20,6 +20,9 @@ from epiboard.sources.sinks import latest_per_key
 # Day from which forecast x-values are counted.
 FORECAST_EPOCH = dt.date(2022, 1, 1)
 
+# Repeated hashes up to this number are broadcast to the tasks that read the texts.
+SMALL_TABLE = 1_000_000
+
 # Unicode-aware leading or trailing white space.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -72,9 +75,20 @@ def late_case_reports(reports: DataFrame, block_bits: int = 20) -> DataFrame:
 
 
 def duplicate_case_messages(log: DataFrame) -> DataFrame:
-    """Message texts sent more than once, with where each first appeared."""
+    """Message texts sent more than once, with where each first appeared.
+
+    Texts are counted by their hash first, so only those whose hash repeats are
+    shuffled and compared in full.
+    """
+    shared_dir(log.sparkSession)
     first = F.min(F.struct("msg_time", "partition", "offset"))
-    return (log.filter(F.col("value").isNotNull() & (F.length("value") > 0))
+    texts = log.filter(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn(
+        "_hash", F.xxhash64("value"))
+    repeated = (texts.groupBy("_hash").agg(F.count(F.lit(1)).alias("_many")).filter("_many > 1")
+                .select("_hash").checkpoint())
+    if repeated.count() <= SMALL_TABLE:
+        repeated = F.broadcast(repeated)
+    return (texts.join(repeated, "_hash", "left_semi")
             .groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
             .filter(F.col("copies") > 1)

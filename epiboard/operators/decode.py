@@ -14,25 +14,24 @@ from pyspark.sql import functions as F
 
 from epiboard import schemas
 from epiboard.functions.json_fields import (
-    INTEGER_TEXT, WHOLE_DECIMAL_TEXT, count_ok, count_value, json_root_reason, parse_once)
+    INTEGER_TEXT, STRICT, WHOLE_DECIMAL_TEXT, count_ok, count_value, json_root_reason,
+    parse_once, strict_json)
 
 # The five movement kinds: purchased, allocated, donated (inflows), consumed,
 # demanded (outflows).
 SUPPLY_KINDS = ["采购", "下拨", "捐赠", "消耗", "需求"]
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
-
 
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
 def _parsed_cases(log: DataFrame) -> DataFrame:
-    j = F.from_json(F.col("value"), schemas.CASE_WIRE, _PARSE_OPTIONS)
+    j = strict_json(F.col("value"), schemas.CASE_WIRE.simpleString())
     parsed = parse_once(log, j, "_j")
     bad_count = ~reduce(lambda a, b: a & b,
                         [count_ok(F.col(f"_j.{w}")) for w, _ in schemas.COUNT_FIELDS])
-    reason = F.coalesce(json_root_reason(F.col("value"), F.col(f"_j.{schemas.CORRUPT}")),
+    reason = F.coalesce(json_root_reason(F.col("value"), F.col("_j")),
                         F.when(bad_count, F.lit("bad_count")))
     return parsed.withColumn("_reason", reason)
 
@@ -83,11 +82,10 @@ def _supply_quantity(text: Column, value: Column) -> tuple[Column, Column]:
     """(accepted, quantity) for a movement count.
 
     Integer text is accepted whether it was quoted or bare. A whole decimal
-    such as ``12.0`` is accepted only as a bare JSON number, which a Variant
-    parse of the rare rows that look like one can tell.
+    such as ``12.0`` is accepted only as a bare JSON number: read as a number,
+    quoted text is null. Only the rare rows that look like one are parsed again.
     """
-    count_field = F.variant_get(F.try_parse_json(value), "$.count", "variant")
-    bare_number = ~F.coalesce(F.schema_of_variant(count_field).startswith("STRING"), F.lit(True))
+    bare_number = F.from_json(value, "count double", STRICT)["count"].isNotNull()
     whole = F.regexp_replace(text, r"\.0+$", "")
     ok = (text.isNull()
           | (text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())
@@ -100,12 +98,12 @@ def _supply_quantity(text: Column, value: Column) -> tuple[Column, Column]:
 
 
 def _parsed_supply(log: DataFrame) -> DataFrame:
-    j = F.from_json(F.col("value"), schemas.SUPPLY_WIRE, _PARSE_OPTIONS)
+    j = strict_json(F.col("value"), schemas.SUPPLY_WIRE.simpleString())
     parsed = parse_once(log, j, "_j")
     ok, qty = _supply_quantity(F.col("_j.count"), F.col("value"))
     kind = F.col("_j.from")
     reason = F.coalesce(
-        json_root_reason(F.col("value"), F.col(f"_j.{schemas.CORRUPT}")),
+        json_root_reason(F.col("value"), F.col("_j")),
         F.when(~ok, F.lit("bad_count")),
         F.when(kind.isNull() | ~kind.isin(*SUPPLY_KINDS), F.lit("bad_kind")))
     return parsed.withColumn("_reason", reason).withColumn("_qty", qty)

@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 from epiboard import schemas
 from epiboard.functions.dates import with_shifted_date
-from epiboard.functions.json_fields import (OBJECT_START, all_objects, count_ok, count_value,
-                                            parse_once)
+from epiboard.functions.json_fields import (all_present, count_ok, count_value, parse_once,
+                                            strict_json)
 from epiboard.operators.decode import decode_case_reports
 
 SCRIPT_ID = "getAreaStat"
 
-# The outer HTML of a script element whose id is exactly the given value; the
-# body is raw text up to the first closing tag, or to the end of the page.
-_SCRIPT_RE = (r"(?s)<(?i:script)\s(?:[^>]*?\s)?(?i:id)\s*=\s*"
-              r"(?:\"{id}\"|'{id}'|{id}(?=[\s/>]))[^>]*>.*?(?:</(?i:script)\s*>|\z)")
+# A comment or a script, whichever begins first: a script inside a comment is no
+# element. Their content is raw text up to the first end, or the page's.
+_COMMENT_OR_SCRIPT = (r"(?s)<!--.*?(?:-->|\z)"
+                      r"|<(?i:script)(?=[\s/>])[^>]*>.*?(?:</(?i:script)\s*>|\z)")
+
+# The opening tag of a script whose id is exactly the given value.
+_SCRIPT_WITH_ID = (r"^<(?i:script)\s(?:[^>]*?\s)?(?i:id)\s*=\s*"
+                   r"(?:\"{id}\"|'{id}'|{id}(?=[\s/>]))[^>]*>")
 
 # From the earliest '[' that has a later ']' on its own line, to the last ']'
 # on that line.
@@ -36,7 +40,8 @@ RECORD_COLUMNS = ["page_id", "date_id", "province", "city", "location_id", "pare
 
 
 def _with_payload(pages: DataFrame, script_id: str) -> DataFrame:
-    scripts = F.regexp_extract_all(F.col("html"), F.lit(_SCRIPT_RE.format(id=script_id)), 0)
+    found = F.regexp_extract_all(F.col("html"), F.lit(_COMMENT_OR_SCRIPT), 0)
+    scripts = F.filter(found, lambda text: text.rlike(_SCRIPT_WITH_ID.format(id=script_id)))
     with_script = pages.withColumn("script", F.when(F.size(scripts) > 0,
                                                     F.array_join(scripts, "\n")))
     payload = F.regexp_extract(F.col("script"), _PAYLOAD_RE, 0)
@@ -62,32 +67,23 @@ def parsed_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     Reasons, first that applies: ``empty`` (no body), ``no_script``,
     ``no_array`` (no payload span), ``bad_json`` (not an array of objects,
     or a present cities value that is not an array of objects) and
-    ``bad_count``. Each from_json runs once per element: every step below
-    references the previous one's result, and the parsed arrays come out of
-    a one-element ``inline`` so that filters on the reason are not pushed
-    below the parse (see :func:`epiboard.functions.json_fields.parse_once`).
+    ``bad_count``. The parsed arrays come out of a one-element ``inline`` so that
+    filters on the reason are not pushed below the parse (see :func:`epiboard.functions.json_fields.parse_once`).
     """
     df = _with_payload(pages, script_id)
-    # Wrapping the span in one more array makes text after the payload's own
-    # closing bracket a parse error instead of being silently ignored.
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")),
-                          "array<array<string>>")
-    df = df.withColumn("_wrapped", wrapped)
-    df = df.withColumn("_el", F.when(F.size("_wrapped") == 1, F.col("_wrapped")[0]))
-    df = df.withColumn("_pv", F.transform("_el", lambda e: F.struct(
-        F.from_json(e, schemas.SNAPSHOT_PROVINCE_WIRE).alias("p"))))
-    df = df.withColumn("_pv", F.transform("_pv", lambda x: F.struct(
-        x["p"].alias("p"), F.from_json(x["p"]["cities"], "array<string>").alias("ct"))))
-    df = df.withColumn("_pv", F.transform("_pv", lambda x: F.struct(
-        x["p"].alias("p"), x["ct"].alias("ct"),
-        F.transform(x["ct"], lambda c: F.from_json(c, schemas.SNAPSHOT_CITY_WIRE)).alias("cs"))))
-    df = df.drop("_wrapped")
-    kept = [c for c in df.columns if c not in ("_el", "_pv")]
-    df = df.select(*kept, F.inline(F.array(F.struct("_el", "_pv"))))
-    bad_cities = _some("_pv", lambda x: x["p"]["cities"].isNotNull()
-                       & (x["ct"].isNull() | ~F.coalesce(all_objects(x["ct"]), F.lit(False))))
-    bad_json = (F.col("_el").isNull() | ~F.coalesce(all_objects(F.col("_el")), F.lit(False))
-                | bad_cities)
+    # Two parses with fixed types: a province that is no object is null in the
+    # first, and cities that are no array of objects are null in the second.
+    provinces = strict_json(F.col("payload"), f"array<{schemas.SNAPSHOT_PROVINCE_WIRE.simpleString()}>",
+                            "[]")
+    cities = strict_json(F.col("payload"), "array<struct<cities:array<"
+                         f"{schemas.SNAPSHOT_CITY_WIRE.simpleString()}>>>", "[]")
+    df = df.withColumn("_p", provinces).withColumn("_c", cities)
+    kept = [c for c in df.columns if c not in ("_p", "_c")]
+    df = df.select(*kept, F.inline(F.array(F.struct("_p", "_c"))))
+    df = df.withColumn("_pv", F.transform("_p", lambda p, at: F.struct(
+        p.alias("p"), F.get("_c", at)["cities"].alias("cs"))))
+    bad_cities = _some("_pv", lambda x: x["p"]["cities"].isNotNull() & ~all_present(x["cs"]))
+    bad_json = ~all_present(F.col("_p")) | bad_cities
     bad_count = _some("_pv", lambda x: ~_counts_ok(x["p"])
                       | _some(x["cs"], lambda c: ~_counts_ok(c)))
     reason = (F.when(F.length("html") == 0, F.lit("empty"))
@@ -95,7 +91,7 @@ def parsed_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
               .when(F.col("payload").isNull(), F.lit("no_array"))
               .when(bad_json, F.lit("bad_json"))
               .when(bad_count, F.lit("bad_count")))
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).drop("_p", "_c")
 
 
 def rejects_of(parsed: DataFrame) -> DataFrame:
@@ -195,15 +191,13 @@ def publish_case_messages(records: DataFrame) -> DataFrame:
 
 def _doc_status(docs: DataFrame) -> DataFrame:
     """History documents with their data elements and whether they are usable."""
-    parsed = F.from_json("body", schemas.HISTORY_BODY_WIRE,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT})
-    df = parse_once(docs, parsed, "_b")
-    data = F.when(F.col("body").rlike(OBJECT_START) & F.col(f"_b.{schemas.CORRUPT}").isNull(),
-                  F.from_json(F.col("_b.data"), "array<string>"))
-    df = parse_once(df, data, "_data")
-    return (df.withColumn("has_data", F.col("_data").isNotNull())
-            .withColumn("data_objects", F.col("has_data")
-                        & F.coalesce(all_objects(F.col("_data")), F.lit(False))))
+    element = schemas.HISTORY_ELEMENT_WIRE.simpleString()
+    df = parse_once(docs, F.struct(
+        strict_json(F.col("body"), "struct<data:array<string>>")["data"].alias("any"),
+        strict_json(F.col("body"), f"struct<data:array<{element}>>")["data"].alias("objects")), "_b")
+    return df.select("url", "fetched_at", F.col("_b.objects").alias("_data"),
+                     F.col("_b.any").isNotNull().alias("has_data"),
+                     all_present(F.col("_b.objects")).alias("data_objects"))
 
 
 def history_referrers(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
@@ -223,9 +217,8 @@ def history_feed(pages: DataFrame, docs: DataFrame, script_id: str = SCRIPT_ID)
               .agg(F.max_by("_data", "fetched_at").alias("_data")))
     rows = history_referrers(pages, script_id).join(latest, "url")
     elems = rows.select("url", "province", "location_id",
-                        F.explode("_data").alias("_e"))
-    e = F.from_json("_e", schemas.HISTORY_ELEMENT_WIRE)
-    return elems.withColumn("_h", e).select(
+                        F.explode("_data").alias("_h"))
+    return elems.select(
         F.col("url").alias("source_url"), F.col("_h.dateId").alias("date_id"), "province",
         "location_id",
         *[F.when(count_ok(F.col(f"_h.{w}")), count_value(F.col(f"_h.{w}"))).alias(c)

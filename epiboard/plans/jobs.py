@@ -19,7 +19,7 @@ from epiboard.plans import case_tables as ct
 from epiboard.session import run_dir, shared_dir
 from epiboard.sources.logs import (read_consumer_offsets, read_history_docs, read_pages,
                                    read_topic_log, read_topic_stream, segments_glob, table_path)
-from epiboard.sources.sinks import preview, publish_json
+from epiboard.sources.sinks import publish_json, read_result, upsert
 from epiboard.streaming import case_streams, supply_streams
 
 
@@ -114,8 +114,16 @@ def national_history_job(spark, tables_dir):
 
 
 def latest_case_reports_job(spark, tables_dir):
-    """The compacted store: the latest report per day, province and city."""
-    return cases.latest_case_reports(case_reports(spark, tables_dir))
+    """The compacted store: the latest report per day, province and city.
+
+    The reports are upserted into a keyed table, which also keeps their message
+    times, and read back from it.
+    """
+    keys, table = ["date_id", "province", "city"], f"{run_dir(spark, 'latest-reports')}/reports"
+    reports = cases.latest_reports(case_reports(spark, tables_dir))
+    upsert(reports, table, keys, cases.LATEST_ORDER, batch_id=0)
+    return cases.latest_case_reports(
+        read_result(spark, table, reports.schema, keys, cases.LATEST_ORDER))
 
 
 def replay_safe_national_daily_job(spark, tables_dir):
@@ -343,7 +351,8 @@ def case_feed_from_pages_job(spark, tables_dir):
     """
     shared_dir(spark)
     out = run_dir(spark, "case-feed")
-    parsed = snapshots.parsed_pages(area_pages(spark, tables_dir)).checkpoint()
+    parsed = snapshots.parsed_pages(area_pages(spark, tables_dir)).select(
+        "page_id", "date_id", "reason", "_pv").checkpoint()
     snapshots.rejects_of(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
     records = snapshots.case_feed_of(parsed)
     publish_json(snapshots.publish_case_messages(records), f"{out}/city_data")
@@ -351,9 +360,12 @@ def case_feed_from_pages_job(spark, tables_dir):
 
 
 def publish_case_messages_job(spark, tables_dir):
-    """Page records encoded as case-topic JSON messages."""
-    return snapshots.publish_case_messages(
-        snapshots.case_feed_from_pages(area_pages(spark, tables_dir)))
+    """Page records encoded as case-topic JSON messages and published."""
+    shared_dir(spark)
+    messages = snapshots.publish_case_messages(
+        snapshots.case_feed_from_pages(area_pages(spark, tables_dir))).checkpoint()
+    publish_json(messages, f"{run_dir(spark, 'case-messages')}/city_data")
+    return messages
 
 
 def history_feed_job(spark, tables_dir):
@@ -477,12 +489,15 @@ def refresh_case_tables(spark: SparkSession, tables_dir: str, out: str,
     """Run the single refresh query into ``out`` and return the five tables."""
     _await([case_streams.start_case_refresh(_case_stream(spark, tables_dir), out,
                                             f"{out}/_checkpoints/refresh", trigger)])
-    return case_streams.read_refreshed_tables(spark, out)
+    return case_streams.read_case_tables(spark, out)
 
 
-def case_tables_refresh_job(spark, tables_dir):
-    """Keep all five case tables current; report each table's rows and confirmed total."""
-    tables = refresh_case_tables(spark, tables_dir, run_dir(spark, "case-tables"))
+def case_tables_refresh_job(spark, tables_dir, out=None):
+    """Keep all five case tables current; report each table's rows and confirmed total.
+
+    ``out`` names a lasting folder, in which a later run reads only new messages.
+    """
+    tables = refresh_case_tables(spark, tables_dir, out or run_dir(spark, "case-tables"))
     return case_streams.table_summary(tables)
 
 
@@ -539,9 +554,13 @@ def supply_board_job(spark, tables_dir):
     return supply.supply_board(supply_streams.read_ledger(spark, out))
 
 
-def supply_ledger_refresh_job(spark, tables_dir, group_id=offsets.DEFAULT_GROUP):
-    """Resume a group, fold what it reads into the ledger, then store its positions."""
-    out = run_dir(spark, "ledger-refresh")
+def supply_ledger_refresh_job(spark, tables_dir, group_id=offsets.DEFAULT_GROUP, out=None):
+    """Resume a group, fold what it reads into the ledger, then store its positions.
+
+    ``out`` names a lasting folder: a later run in it reads only new messages. By
+    default each run has a folder of its own.
+    """
+    out = out or run_dir(spark, "ledger-refresh")
     stored = consumer_offsets(spark, tables_dir)
     _await([supply_streams.start_resumed_ledger(
         _supply_stream(spark, tables_dir), stored, out, f"{out}/_checkpoints/ledger",
@@ -557,52 +576,3 @@ def supply_hourly_flow_job(spark, tables_dir):
     _await([supply_streams.start_hourly_flow(_supply_stream(spark, tables_dir), out,
                                              f"{out}/_checkpoints/flow", AVAILABLE_NOW)])
     return supply_streams.read_hourly_flow(spark, out)
-
-
-def case_batch_preview_job(spark, tables_dir):
-    """Print every micro-batch of the five case views and the ledger to the console.
-
-    Returns how many rows each view holds over the whole log.
-    """
-    out = run_dir(spark, "preview")
-    reports = decode.decode_case_reports(_case_stream(spark, tables_dir))
-    views = {
-        "city_daily": (cases.city_daily(reports), "append"),
-        "province_daily": (cases.province_daily(reports), "append"),
-        "focus_city_daily": (cases.focus_city_daily(reports), "append"),
-        "national_daily": (cases.national_daily(reports), "update"),
-        "imported_ranking": (cases.imported_daily(reports)
-                             .orderBy(F.col("confirmed").desc()), "complete"),
-        "supply_ledger": (supply.supply_ledger(
-            decode.decode_supply_movements(_supply_stream(spark, tables_dir))), "update"),
-    }
-    _await([preview(df, name, f"{out}/_checkpoints/{name}", output_mode=mode)
-            for name, (df, mode) in views.items()])
-    return view_sizes(case_reports(spark, tables_dir), supply_movements(spark, tables_dir))
-
-
-def view_sizes(reports: DataFrame, movements: DataFrame) -> DataFrame:
-    """Rows each previewed view holds, from one aggregation per log.
-
-    Group counts use structs of the keys, so a null key part is a group of
-    its own, as it is in the views themselves.
-    """
-    city = F.col("city")
-    focus = (city.isNotNull() & (F.col("province") == cases.FOCUS_PROVINCE)
-             & ~city.contains(cases.UNDETERMINED_MARKER))
-    imported = city.contains(cases.IMPORTED_MARKER)
-    case_counts = reports.agg(
-        F.count(F.when(city.isNotNull(), 1)).alias("city_daily"),
-        F.count(F.when(city.isNull() & F.col("history_url").isNotNull(), 1))
-        .alias("province_daily"),
-        F.count(F.when(focus, 1)).alias("focus_city_daily"),
-        F.count_distinct(F.when(city.isNull(), F.struct("date_id"))).alias("national_daily"),
-        F.count_distinct(F.when(imported, F.struct("date_id", "parent_id", "province")))
-        .alias("imported_ranking"))
-    supply_counts = movements.agg(F.count_distinct(F.struct("item")).alias("supply_ledger"))
-    names = ["city_daily", "province_daily", "focus_city_daily", "national_daily",
-             "imported_ranking"]
-    stacked = ", ".join(f"'{n}', {n}" for n in names)
-    return (case_counts.select(F.expr(f"stack({len(names)}, {stacked}) AS (view, rows)"))
-            .unionByName(supply_counts.select(F.lit("supply_ledger").alias("view"),
-                                              F.col("supply_ledger").alias("rows"))))

@@ -55,7 +55,6 @@ TEXT_FIELDS = [
 # The five measures every case table carries, in display order.
 MEASURES = ["current_confirmed", "confirmed", "suspected", "cured", "dead"]
 
-CORRUPT = "_corrupt"
 
 
 def _strings(names):
@@ -65,11 +64,9 @@ def _strings(names):
 # Every field is read as text: a JSON number arrives as its digits, so quoted
 # and bare integers can be told apart from junk by one pattern.
 CASE_WIRE = T.StructType(
-    _strings([w for w, _ in TEXT_FIELDS] + [w for w, _ in COUNT_FIELDS])
-    + [T.StructField(CORRUPT, T.StringType())])
+    _strings([w for w, _ in TEXT_FIELDS] + [w for w, _ in COUNT_FIELDS]))
 
-SUPPLY_WIRE = T.StructType(
-    _strings(["name", "from", "count"]) + [T.StructField(CORRUPT, T.StringType())])
+SUPPLY_WIRE = T.StructType(_strings(["name", "from", "count"]))
 
 # A snapshot province as it appears inside the page payload; cities stay raw
 # text so that their shape can be checked before they are expanded.
@@ -80,8 +77,5 @@ SNAPSHOT_PROVINCE_WIRE = T.StructType(
 SNAPSHOT_CITY_WIRE = T.StructType(
     _strings(["cityName", "locationId"] + [w for w, _ in COUNT_FIELDS]))
 
-HISTORY_BODY_WIRE = T.StructType([T.StructField("data", T.StringType()),
-                                  T.StructField(CORRUPT, T.StringType())])
-
 HISTORY_ELEMENT_WIRE = T.StructType(
     _strings(["dateId"] + [w for w, _ in COUNT_FIELDS]))

@@ -13,24 +13,14 @@ from pyspark.sql import functions as F
 from epiboard import schemas
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster's cores when it arrives in fewer splits.
-
-    A small log can sit in a single Parquet row group and so in one task,
-    which leaves every core but one idle while messages are parsed. Large
-    inputs already have more splits than cores and are left as they are.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+# Bytes of segments that a stream takes into one micro-batch, so that a backlog is
+# worked off in steps.
+BATCH_BYTES = 4 << 30
 
 
 def read_topic_log(spark: SparkSession, path: str) -> DataFrame:
     """A topic log stored as Parquet segments: topic, partition, offset, msg_time, value."""
-    return spread(spark.read.schema(schemas.TOPIC_LOG).parquet(path))
+    return spark.read.schema(schemas.TOPIC_LOG).parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, path: str,
@@ -39,12 +29,13 @@ def read_topic_stream(spark: SparkSession, path: str,
 
     ``path`` is a folder of segments or a glob naming them; new segments are
     picked up as they land, and the stream's checkpoint records which ones were
-    read.
+    read. A micro-batch takes BATCH_BYTES of segments, or so many files if
+    ``max_files_per_trigger`` is given.
     """
     reader = spark.readStream.schema(schemas.TOPIC_LOG)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
@@ -91,7 +82,7 @@ def read_supply_messages(spark: SparkSession, source: str, offsets: DataFrame |
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Crawled snapshot pages: page_id, url, date_id, fetched_at, html."""
-    return spread(spark.read.schema(schemas.AREA_PAGES).parquet(path))
+    return spark.read.schema(schemas.AREA_PAGES).parquet(path)
 
 
 def read_history_docs(spark: SparkSession, path: str) -> DataFrame:
@@ -110,5 +101,5 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def segments_glob(tables_dir: str, name: str) -> str:
-    """A glob naming a table's Parquet segment files, for stream sources."""
-    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+    """A glob that matches exactly the named table, as stream sources want a glob."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"

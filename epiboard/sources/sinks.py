@@ -1,4 +1,4 @@
-"""Result-table sinks: keyed upserts, JSON publishing and console previews.
+"""Result-table sinks: keyed upserts and JSON publishing.
 
 Parquet has no row-level update, so a keyed table is a folder of write
 batches. Each micro-batch (or batch job) writes its rows to its own
@@ -49,14 +49,18 @@ def _latest_base(spark: SparkSession, table: str) -> int | None:
     return max(done) if done else None
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All batches of a keyed table with their ``batch_id``; empty when none exist.
+def read_batches(spark: SparkSession, table: str, schema: T.StructType,
+                 missing_ok: bool = False) -> DataFrame:
+    """All batches of a keyed table with their ``batch_id``.
+
+    A table that doesn't exist is an error, unless ``missing_ok`` asks for no
+    rows, as a stream does before its first batch.
 
     When the table has been compacted, the newest complete compaction stands
     in for every batch up to the id it covers.
     """
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    if not path_exists(spark, table):
+    if missing_ok and not path_exists(spark, table):
         return spark.createDataFrame([], full)
     deltas = spark.read.schema(full).parquet(table)
     upto = _latest_base(spark, table)
@@ -67,8 +71,28 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     return base.unionByName(deltas.filter(F.col(BATCH_COL) > upto))
 
 
+def _complete_upto(spark: SparkSession, table: str) -> int | None:
+    """The newest batch that is written in full, as are all batches before it."""
+    if not path_exists(spark, table):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    upto = None
+    for number in sorted(int(name.partition("=")[2]) for name in names
+                         if name.startswith(f"{BATCH_COL}=")):
+        if not path_exists(spark, f"{table}/{BATCH_COL}={number}/_SUCCESS"):
+            break
+        upto = number
+    return upto
+
+
 def compact(spark: SparkSession, table: str, schema: T.StructType, combine) -> int | None:
-    """Fold every batch of ``table`` into one compaction and return the id it covers.
+    """Fold the complete batches of ``table`` into one compaction; return the id it covers.
+
+    A batch that is still being written, and any after it, wait for the next
+    compaction.
 
     ``combine`` maps rows of the table's schema to the same schema with one
     row per key (a sum for additive tables, the latest row for keyed ones);
@@ -76,10 +100,10 @@ def compact(spark: SparkSession, table: str, schema: T.StructType, combine) -> i
     readers continue from the compaction. Old batch folders are left in
     place and simply no longer read.
     """
-    rows = read_batches(spark, table, schema)
-    upto = rows.agg(F.max(BATCH_COL)).first()[0]
-    if upto is None:
-        return None
+    upto = _complete_upto(spark, table)
+    if upto is None or upto == _latest_base(spark, table):
+        return upto
+    rows = read_batches(spark, table, schema).filter(F.col(BATCH_COL) <= upto)
     combined = combine(rows.drop(BATCH_COL)).select(*schema.fieldNames())
     combined.write.mode("overwrite").parquet(f"{table}/{COMPACTED}/upto={upto}")
     return upto
@@ -133,13 +157,6 @@ def upsert(df: DataFrame, table: str, keys: Sequence[str], order_by: Sequence[st
     write_batch(latest_per_key(df, keys, order_by), table, batch_id)
 
 
-def upsert_sink(table: str, keys: Sequence[str], order_by: Sequence[str]):
-    """A ``foreachBatch`` function that upserts every micro-batch into ``table``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table, keys, order_by, batch_id)
-    return write
-
-
 def read_result(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str],
                 order_by: Sequence[str] = ()) -> DataFrame:
     """Scan a keyed result table: its current row per key."""
@@ -161,15 +178,3 @@ def publish_json(df: DataFrame, target: str, value_col: str = "value",
          .save())
     else:
         df.select(F.col(value_col).alias("value")).write.mode("append").text(target)
-
-
-def preview(df: DataFrame, name: str, checkpoint: str, rows: int = 20,
-            output_mode: str = "append", available_now: bool = True):
-    """Print each micro-batch of a streaming frame to the console, untruncated."""
-    writer = (df.writeStream.format("console").queryName(name)
-              .option("truncate", False).option("numRows", rows)
-              .option("checkpointLocation", checkpoint)
-              .outputMode(output_mode))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

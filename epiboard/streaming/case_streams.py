@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from epiboard.operators import cases
 from epiboard.operators.decode import (accepted_reports, case_decode_frame,
                                       decode_case_reports, rejected_messages)
-from epiboard.sources.logs import spread
 from epiboard.plans.case_tables import area_groups, combine_area_groups, tables_from_groups
 from epiboard.schemas import MEASURES
 from epiboard.sources.sinks import (compact, latest_per_key, read_batches, read_latest,
@@ -80,7 +79,7 @@ def detail_writer(target: str, province: str = cases.FOCUS_PROVINCE,
     feeds the quarantine and every table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        frame = case_decode_frame(spread(batch)).persist()
+        frame = case_decode_frame(batch).persist()
         try:
             if quarantine:
                 write_batch(rejected_messages(frame), f"{target}/case_rejects", batch_id)
@@ -103,20 +102,37 @@ def refresh_writer(target: str):
     Each micro-batch is decoded once; its rejects go to the quarantine and
     its reports are reduced to area-group rows (latest report, latest
     snapshot, sums) written to the batch's own folder. The parts combine
-    across batches, so readers finalise the five tables from all batches and
-    a replayed batch, overwriting its folder, changes nothing.
+    across batches; the days that a batch touches are worked out anew from them
+    and written to each of the five tables. A replayed batch overwrites its
+    folders, so it changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        frame = case_decode_frame(spread(batch)).persist()
+        frame = case_decode_frame(batch).persist()
         try:
             write_batch(rejected_messages(frame), f"{target}/case_rejects", batch_id)
             groups = area_groups(accepted_reports(frame), F.current_timestamp())
             write_batch(groups, f"{target}/area_groups", batch_id)
+            _store_tables(batch.sparkSession, target, batch_id)
         finally:
             frame.unpersist()
     return write
 
 
+def _store_tables(spark, target: str, batch_id: int) -> None:
+    """Write the current rows of the days that a batch touched to the five tables."""
+    _, schema = _GROUPS
+    groups = read_batches(spark, f"{target}/area_groups", schema).filter(F.col("batch_id") <= batch_id)
+    touched = (groups.filter(F.col("batch_id") == batch_id)
+               .select(F.col("date_id").alias("_day")).distinct())
+    current = combine_area_groups(groups.drop("batch_id").join(
+        touched, F.col("date_id").eqNullSafe(F.col("_day")), "left_semi")).persist()
+    try:
+        for name, rows in tables_from_groups(current).items():
+            write_batch(rows, f"{target}/{name}", batch_id)
+    finally:
+        current.unpersist()
+
+
 def start_case_refresh(log_stream: DataFrame, target: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Start the single query that keeps all five case tables current."""
@@ -124,13 +140,6 @@ def start_case_refresh(log_stream: DataFrame, target: str, checkpoint: str,
                   trigger or {"processingTime": "0 seconds"})
 
 
-def read_refreshed_tables(spark, target: str) -> dict[str, DataFrame]:
-    """The five tables :func:`start_case_refresh` keeps, finalised from its batches."""
-    _, schema = _GROUPS
-    deltas = read_batches(spark, f"{target}/area_groups", schema).drop("batch_id")
-    return tables_from_groups(combine_area_groups(deltas))
-
-
 def compact_case_refresh(spark, target: str) -> int | None:
     """Fold the refresh's per-batch area groups into one compaction."""
     _, schema = _GROUPS
@@ -221,7 +230,7 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = ["start_case_refresh", "read_refreshed_tables", "compact_case_refresh",
+__all__ = ["start_case_refresh", "compact_case_refresh",
            "start_case_views", "start_national_daily", "start_imported_daily",
            "read_case_tables", "read_detail_table", "read_national_daily",
            "read_imported_daily", "table_summary"]

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiboard.operators.decode import (accepted_movements, decode_supply_movements,
                                       rejected_messages, supply_decode_frame)
-from epiboard.sources.logs import spread
 from epiboard.operators.offsets import DEFAULT_GROUP, next_offsets, resume_messages
 from epiboard.operators.supply import LEDGER_COLUMNS, signed_movements, supply_ledger
 from epiboard.sources.sinks import compact, read_batches, read_summed, write_batch
@@ -43,7 +42,7 @@ def ledger_writer(target: str, group_id: str = DEFAULT_GROUP):
     three writes.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        frame = supply_decode_frame(spread(batch)).persist()
+        frame = supply_decode_frame(batch).persist()
         try:
             write_batch(rejected_messages(frame), f"{target}/supply_rejects", batch_id)
             delta = supply_ledger(accepted_movements(frame))
@@ -113,7 +112,7 @@ def flow_writer(target: str):
     memory does not grow with the number of hours kept.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_flow(decode_supply_movements(spread(batch))),
+        write_batch(hourly_flow(decode_supply_movements(batch)),
                     f"{target}/supply_hourly_flow", batch_id)
     return write
 

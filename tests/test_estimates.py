@@ -139,15 +139,3 @@ def test_update_stamp_is_fixed_text(spark, movements):
     now = dt.datetime(2022, 4, 1, 8, 30, 5, 999000, tzinfo=dt.timezone.utc)
     got = supply.update_time_stamp(supply.supply_ledger(movements), now, "Asia/Shanghai")
     assert {r["update_time"] for r in got.collect()} == {"2022-04-01 16:30:05"}
-
-
-def test_view_sizes_count_the_views(spark, sf001, reports, movements):
-    got = {r["view"]: r["rows"] for r in jobs.view_sizes(reports, movements).collect()}
-    assert got == {
-        "city_daily": cases.city_daily(reports).count(),
-        "province_daily": cases.province_daily(reports).count(),
-        "focus_city_daily": cases.focus_city_daily(reports).count(),
-        "national_daily": cases.national_daily(reports).count(),
-        "imported_ranking": cases.imported_daily(reports).count(),
-        "supply_ledger": supply.supply_ledger(movements).count(),
-    }

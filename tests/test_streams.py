@@ -195,7 +195,7 @@ def test_single_stream_refresh_equals_batch_across_restart_and_replay(spark, sf0
     first = read_topic_log(spark, segments[0])
     case_streams.refresh_writer(out)(first, 0)
     batch = ct.case_result_tables(decode.decode_case_reports(log))
-    streamed = case_streams.read_refreshed_tables(spark, out)
+    streamed = case_streams.read_case_tables(spark, out)
     for name, want in batch.items():
         got = streamed[name].select(*want.columns)
         assert Counter(got.collect()) == Counter(want.collect()), name
@@ -238,10 +238,10 @@ def test_compacted_case_refresh_reads_the_same(spark, sf001, scratch):
     write(log.filter("partition = 0"), 0)
     write(log.filter("partition = 1"), 1)
     before = {n: Counter(df.drop("update_time").collect())
-              for n, df in case_streams.read_refreshed_tables(spark, out).items()}
+              for n, df in case_streams.read_case_tables(spark, out).items()}
     assert case_streams.compact_case_refresh(spark, out) == 1
     write(log.filter("partition > 1"), 2)
-    after = case_streams.read_refreshed_tables(spark, out)
+    after = case_streams.read_case_tables(spark, out)
     whole = ct.case_result_tables(decode.decode_case_reports(log))
     for name, want in whole.items():
         assert Counter(after[name].select(*want.columns).collect()) == Counter(want.collect())

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 # Bytes of text or ids that a Python worker handles at once; a longer row comes alone.
 SLICE_BYTES = 2 << 20
 # Characters of distinct words about which a worker keeps what it has worked out.
-KEPT_CHARACTERS = 8_000_000
+KEPT_CHARACTERS = 3_000_000
 
 
 class KnownWords(dict):
@@ -55,8 +55,9 @@ class WordIds:
     word's ids start and how many they are.
     """
 
-    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        self.learn = learn
+    def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]],
+                 characters: int = KEPT_CHARACTERS):
+        self.learn, self.characters = learn, characters
         self._forget()
 
     def _forget(self) -> None:
@@ -66,7 +67,7 @@ class WordIds:
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, given as words, and where each text's ids begin and end."""
-        if self.index.characters > KEPT_CHARACTERS:
+        if self.index.characters > self.characters:
             self._forget()
         counts = np.array(list(map(len, texts)), np.int64)
         which = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int64,

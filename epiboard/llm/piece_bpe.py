@@ -63,9 +63,14 @@ class PieceModel:
                 surface = trainer.unk_surface.encode()
             self.surface.append(surface)
         self.spaced = {number for piece, number in pieces.items() if piece[0] == SPACE}
-        self._build_pairs(pieces, scores)
-        self._build_splitter(pieces)
-        self.known = WordIds(self._word_ids)
+        self.pieces, self.scores = pieces, scores
+
+    @functools.cached_property
+    def known(self) -> WordIds:
+        """Ids of known words. The merge tables are built here, as decoding needs none."""
+        self._build_pairs(self.pieces, self.scores)
+        self._build_splitter(self.pieces)
+        return WordIds(self._word_ids)
 
     def _build_pairs(self, pieces: dict[str, int], scores: dict[int, float]) -> None:
         # Symbols are piece ids, or size + code point for other characters.
@@ -198,7 +203,8 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end."""
-        ids, bounds = self.known.encode([self._split(text or "") for text in texts])
+        known = self.known
+        ids, bounds = known.encode([self._split(text or "") for text in texts])
         ids = np.insert(ids, np.repeat(bounds, 2)[1:-1],
                         np.tile(np.array([self.bos, self.eos], np.int32), len(texts)))
         return ids, bounds + 2 * np.arange(len(bounds))

@@ -97,7 +97,8 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark shares out the cores
         self.library = Tokenizer.from_str(content)
         self.mark_id, = self._library_ids(self.MARK)
-        self.known = WordIds(self._word_ids)
+        # The library takes long over a new word, so more of them are kept.
+        self.known = WordIds(self._word_ids, characters=8_000_000)
 
     def _library_ids(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids

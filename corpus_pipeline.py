@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epiboard.llm.decontaminate import remove_benchmark_text
 from epiboard.llm.jobs import tokenizer_file
 from epiboard.llm.line_templates import drop_recurring_lines
-from epiboard.llm.piece_bpe import decode_pieces, encode_pieces
+from epiboard.llm.piece_bpe import encode_pieces
 from epiboard.llm.simhash import drop_near_duplicates
 from epiboard.llm.toxicity import drop_toxic, train_toxicity
 from epiboard.session import run_dir
@@ -49,8 +49,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' SentencePiece ids, and the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), model)
-    return decode_pieces(encoded.drop("text"), model, text="text")
+    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), model, decoded="decoded")
+    return encoded.drop("text").withColumnRenamed("decoded", "text")
 
 
 STAGES = [

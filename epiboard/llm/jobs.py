@@ -23,7 +23,7 @@ from epiboard.llm.decontaminate import find_benchmark_text
 from epiboard.llm.hilbert_search import nearest_vectors
 from epiboard.llm.importance import add_importance, gram_model, resample
 from epiboard.llm.line_templates import drop_recurring_lines
-from epiboard.llm.piece_bpe import decode_pieces, encode_pieces
+from epiboard.llm.piece_bpe import encode_pieces
 from epiboard.llm.simhash import near_duplicate_groups
 from epiboard.llm.token_files import read_token_files, unpack_ids, write_token_files
 from epiboard.llm.toxicity import score_toxicity, train_toxicity
@@ -55,8 +55,8 @@ def ids_digest(rows: pa.Array) -> list[pa.Array]:
 def piece_round_trip_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(_table(spark, sf_dir, "documents").select("doc_id", "text"), model)
-    decoded = decode_pieces(encoded.select("doc_id", "piece_ids"), model)
+    decoded = encode_pieces(_table(spark, sf_dir, "documents").select("doc_id", "text"), model,
+                            decoded="decoded").drop("text")
     digest = add_columns(decoded, "piece_ids",
                          StructType([StructField("ids_sha256", StringType(), False)]), ids_digest)
     return digest.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), "ids_sha256",

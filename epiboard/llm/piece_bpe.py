@@ -230,20 +230,28 @@ def load_model(content: bytes) -> PieceModel:
 
 
 def encode_pieces(df: DataFrame, model_file: str, text: str = "text",
-                  ids: str = "piece_ids") -> DataFrame:
+                  ids: str = "piece_ids", decoded: str | None = None) -> DataFrame:
     """Add ``ids``: the text's piece ids between the begin and the end id.
 
-    A null or empty text has only those two ids.
+    A null or empty text has only those two ids. ``decoded`` names a further
+    column for the text that the ids decode to.
     """
     with open(model_file, "rb") as file:
         model = df.sparkSession.sparkContext.broadcast(file.read())
     added = StructType([StructField(ids, ArrayType(IntegerType(), False), False)])
+    if decoded:
+        added.add(decoded, StringType())
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        flat, bounds = load_model(model.value).encode(texts.to_pylist())
-        return [pa.ListArray.from_arrays(
+        loaded = load_model(model.value)
+        flat, bounds = loaded.encode(texts.to_pylist())
+        result = [pa.ListArray.from_arrays(
             pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()),
             type=pa.list_(pa.field("element", pa.int32(), False)))]
+        if decoded:
+            result.append(pa.array([loaded.decode(flat[a:b].tolist())
+                                    for a, b in zip(bounds, bounds[1:])], pa.string()))
+        return result
 
     return add_columns(df, text, added, compute)
 

@@ -28,13 +28,13 @@ def test_ids_and_text_equal_the_library(spark, sf001, model_file):
                            .select("text").collect()]
     df = spark.createDataFrame([(n, text, "old") for n, text in enumerate(texts)],
                                "id int, text string, piece_ids string")
-    encoded = encode_pieces(df, model_file)
+    encoded = encode_pieces(df, model_file, decoded="at_once")
     found = {row.id: row for row in decode_pieces(encoded, model_file).collect()}
     assert len(found) == len(texts)
     for number, text in enumerate(texts):
         ids = library.encode(text or "", add_bos=True, add_eos=True)
         assert found[number].piece_ids == ids
-        assert found[number].decoded == library.decode(ids)
+        assert found[number].decoded == found[number].at_once == library.decode(ids)
 
 
 def test_any_ids_decode_as_in_the_library(model_file):

@@ -396,26 +396,31 @@ def shifted_dates_job(spark, tables_dir):
 
 # --- HTML elements -----------------------------------------------------------
 
-def page_elements(spark, tables_dir):
-    """The element table, parsed once and checkpointed in the shared folder.
+def page_elements(spark, tables_dir, *more):
+    """The columns that selectors read, and ``more``, of every page's elements."""
+    return elements.page_element_table(area_pages(spark, tables_dir),
+                                       (*elements.MATCHED, *more))
 
-    Selections read it from several branches (covers, targets, parents);
-    without the checkpoint each branch would parse every page again.
+
+def shared_page_elements(spark, tables_dir, *more):
+    """``page_elements``, checkpointed for selections that read it in several branches.
+
+    Without the checkpoint each branch would parse every page again.
     """
     shared_dir(spark)
-    return elements.page_element_table(area_pages(spark, tables_dir)).checkpoint()
+    return page_elements(spark, tables_dir, *more).checkpoint()
 
 
 def page_element_table_job(spark, tables_dir):
     """Parse every page once and write the element table for later selections."""
     path = f"{run_dir(spark, 'page-elements')}/elements"
-    page_elements(spark, tables_dir).write.mode("overwrite").parquet(path)
+    elements.page_element_table(area_pages(spark, tables_dir)).write.parquet(path)
     return spark.read.schema(elements.ELEMENT_SCHEMA).parquet(path)
 
 
 def page_titles_job(spark, tables_dir):
     """Title text of every page."""
-    return elements.page_titles(page_elements(spark, tables_dir))
+    return elements.page_titles(page_elements(spark, tables_dir, "text"))
 
 
 def find_elements_job(spark, tables_dir):
@@ -430,12 +435,12 @@ def pick_element_job(spark, tables_dir):
 
 def element_fields_job(spark, tables_dir):
     """Id, class, alt attribute, attributes and text of every img element."""
-    return elements.element_fields(page_elements(spark, tables_dir))
+    return elements.element_fields(page_elements(spark, tables_dir, "text", "outer_html"))
 
 
 def selection_text_job(spark, tables_dir):
     """Per page, the joined text of the list items inside div.wide."""
-    return elements.selection_text(page_elements(spark, tables_dir))
+    return elements.selection_text(shared_page_elements(spark, tables_dir, "end_pos", "text"))
 
 
 def find_compound_job(spark, tables_dir):
@@ -445,17 +450,17 @@ def find_compound_job(spark, tables_dir):
 
 def descendants_job(spark, tables_dir):
     """List items anywhere inside a div.wide element."""
-    return elements.descendants(page_elements(spark, tables_dir))
+    return elements.descendants(shared_page_elements(spark, tables_dir, "end_pos"))
 
 
 def children_job(spark, tables_dir):
     """Direct children of div.wide elements."""
-    return elements.children(page_elements(spark, tables_dir))
+    return elements.children(shared_page_elements(spark, tables_dir, "parent_pos"))
 
 
 def element_depths_job(spark, tables_dir):
     """Depth and root-to-element tag path of every element."""
-    return elements.element_depths(page_elements(spark, tables_dir))
+    return elements.element_depths(area_pages(spark, tables_dir))
 
 
 # --- streams run over the whole log ----------------------------------------

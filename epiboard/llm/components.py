@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from epiboard.session import shared_dir
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """Follow ``parent`` to the top by pointer jumping: (node, parent) of each node."""
+    """Follow ``parent`` to the top by pointer jumping: (node, parent) of each node.
+
+    Jumps are persisted, so the test for the last one also computes it; the
+    roots are checkpointed. Lost blocks are worked out anew from ``parents``.
+    """
+    jumps = []
     while True:
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("_above"))
         jumped = parents.join(above, "parent", "left").select(
             "node", F.coalesce("_above", "parent").alias("parent"),
-            (F.col("_above") < F.col("parent")).alias("_moved")).checkpoint()
+            (F.col("_above") < F.col("parent")).alias("_moved")).persist(StorageLevel.DISK_ONLY)
+        jumps.append(jumped)
         parents = jumped.drop("_moved")
         if jumped.filter("_moved").isEmpty():
-            return parents
+            roots = parents.checkpoint()
+            for jumped in jumps:
+                jumped.unpersist()
+            return roots
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

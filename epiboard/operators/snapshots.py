@@ -19,6 +19,7 @@ from epiboard.functions.dates import with_shifted_date
 from epiboard.functions.json_fields import (all_present, count_ok, count_value, parse_once,
                                             strict_json)
 from epiboard.operators.decode import decode_case_reports
+from epiboard.session import shared_dir
 
 SCRIPT_ID = "getAreaStat"
 
@@ -201,21 +202,30 @@ def _doc_status(docs: DataFrame) -> DataFrame:
 
 
 def history_referrers(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
-    return (province_snapshot_records(pages, script_id)
+    return _referrers(province_snapshot_records(pages, script_id))
+
+
+def _referrers(provinces: DataFrame) -> DataFrame:
+    return (provinces
             .filter(F.col("history_url").isNotNull())
             .select(F.col("history_url").alias("url"), "province", "location_id")
             .distinct())
 
 
 def history_feed(pages: DataFrame, docs: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
-    """Dated province records expanded from each referred province's history document.
+    """Dated province records expanded from each referred province's history document."""
+    return _expand_histories(history_referrers(pages, script_id), docs)
+
+
+def _expand_histories(referrers: DataFrame, docs: DataFrame) -> DataFrame:
+    """The records of each referrer's history document.
 
     Per URL the newest usable document counts; the join is between two
     URL-level tables, both bounded by the number of history URLs.
     """
     latest = (_doc_status(docs).filter("data_objects").groupBy("url")
               .agg(F.max_by("_data", "fetched_at").alias("_data")))
-    rows = history_referrers(pages, script_id).join(latest, "url")
+    rows = referrers.join(latest, "url")
     elems = rows.select("url", "province", "location_id",
                         F.explode("_data").alias("_h"))
     return elems.select(
@@ -225,6 +235,31 @@ def history_feed(pages: DataFrame, docs: DataFrame, script_id: str = SCRIPT_ID)
           for w, c in schemas.COUNT_FIELDS])
 
 
+def province_history_coverage(pages: DataFrame, docs: DataFrame,
+                              script_id: str = SCRIPT_ID) -> DataFrame:
+    """Per province, days known only from snapshots and only from its history.
+
+    Pages are parsed once: what both sides need of them is reduced to distinct
+    rows and checkpointed. The lists are bounded by the number of days.
+    """
+    shared_dir(pages.sparkSession)
+    provinces = (province_snapshot_records(pages, script_id)
+                 .select("date_id", "province", "location_id", "history_url").distinct().checkpoint())
+    history = _expand_histories(_referrers(provinces), docs)
+    days = (provinces.select("province", "date_id", F.lit(True).alias("snapshot"))
+            .unionByName(history.select("province", "date_id", F.lit(False).alias("snapshot")))
+            .filter(F.col("date_id").isNotNull())
+            .groupBy("province", "date_id")
+            .agg(F.bool_or("snapshot").alias("in_snapshot"),
+                 F.bool_or(~F.col("snapshot")).alias("in_history")))
+
+    def only(here: str, there: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col(here) & ~F.col(there), F.col("date_id"))))
+
+    return days.groupBy("province").agg(only("in_snapshot", "in_history").alias("snapshot_only"),
+                                        only("in_history", "in_snapshot").alias("history_only"))
+
+
 def history_messages(history: DataFrame) -> DataFrame:
     """History rows as province messages: no history URL and no city."""
     return history.select(case_message_json(history.drop("source_url")).alias("value"))

@@ -34,6 +34,8 @@ BOARD_LABELS = {"item": "name", "purchased": "cg", "allocated": "xb", "donated":
 
 DEFAULT_AS_OF = dt.datetime(2022, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
+DEFAULT_RUNWAY_END = dt.datetime(2022, 12, 31, 12, 0, 0, tzinfo=dt.timezone.utc)
+
 
 def signed_movements(movements: DataFrame) -> DataFrame:
     """Each movement spread into its kind's column and the stock change."""
@@ -56,6 +58,23 @@ def supply_ledger_as_of(movements: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
     return supply_ledger(movements.filter(F.col("msg_time") <= F.lit(as_of)))
 
 
+def supply_runway(movements: DataFrame, as_of: dt.datetime = DEFAULT_RUNWAY_END,
+                  days: int = 30) -> DataFrame:
+    """How many days each item's stock lasts if it goes on as in the last ``days``.
+
+    ``outflow`` is what was consumed and demanded in that time. Without stock
+    nothing lasts; with stock and no outflow there is no end, so days_left is null.
+    """
+    used = F.when(F.col("msg_time") > F.lit(as_of - dt.timedelta(days=days)),
+                  -F.col("consumed") - F.col("demanded")).otherwise(0)
+    totals = (signed_movements(movements).filter(F.col("msg_time") <= F.lit(as_of))
+              .groupBy("item").agg(F.sum("stock").cast("bigint").alias("stock"),
+                                   F.sum(used).cast("bigint").alias("outflow")))
+    left = F.col("stock").cast("double") * days / F.col("outflow")
+    return totals.withColumn("days_left", F.when(F.col("stock") <= 0, F.lit(0.0))
+                             .when(F.col("outflow") > 0, left))
+
+
 def update_time_stamp(ledger: DataFrame, now: dt.datetime | None = None,
                       tz: str = "UTC") -> DataFrame:
     """Each ledger row with its write time as ``yyyy-MM-dd HH:mm:ss`` text."""

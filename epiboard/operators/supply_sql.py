@@ -46,3 +46,12 @@ SELECT item, day, movements, stock_change,
 FROM (SELECT item, CAST(timezone('UTC', msg_time) AS DATE) AS day, COUNT(*) AS movements,
              CAST(SUM(stock) AS BIGINT) AS stock_change
       FROM ({_SIGNED}) GROUP BY 1, 2)"""
+
+SUPPLY_RUNWAY_SQL = _WITH_MOVEMENTS + f"""
+SELECT item, stock, outflow,
+       CASE WHEN stock <= 0 THEN CAST(0 AS DOUBLE)
+            WHEN outflow > 0 THEN CAST(stock AS DOUBLE) * 30 / outflow END AS days_left
+FROM (SELECT item, CAST(SUM(stock) AS BIGINT) AS stock,
+             CAST(-SUM(CASE WHEN msg_time > TIMESTAMPTZ '2022-12-01 12:00:00+00'
+                            THEN consumed + demanded ELSE 0 END) AS BIGINT) AS outflow
+      FROM ({_SIGNED}) WHERE msg_time <= TIMESTAMPTZ '2022-12-31 12:00:00+00' GROUP BY item)"""

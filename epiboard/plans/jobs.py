@@ -257,6 +257,11 @@ def supply_ledger_as_of_job(spark, tables_dir):
     return supply.supply_ledger_as_of(supply_movements(spark, tables_dir))
 
 
+def supply_runway_job(spark, tables_dir):
+    """How many days each relief item's stock lasts at its recent outflow."""
+    return supply.supply_runway(supply_movements(spark, tables_dir))
+
+
 def update_time_stamp_job(spark, tables_dir):
     """Ledger rows stamped with the write time as text."""
     return supply.update_time_stamp(supply.supply_ledger(supply_movements(spark, tables_dir)))
@@ -384,6 +389,12 @@ def history_fetch_backlog_job(spark, tables_dir):
                                            history_docs(spark, tables_dir))
 
 
+def province_history_coverage_job(spark, tables_dir):
+    """Per province, snapshot days missing from its history and the other way round."""
+    return snapshots.province_history_coverage(area_pages(spark, tables_dir),
+                                               history_docs(spark, tables_dir))
+
+
 def crawl_calendar_job(spark, tables_dir):
     """Calendar attributes of every day from the first to the last crawl day."""
     return calendar_over(area_pages(spark, tables_dir), "date_id")

@@ -46,6 +46,7 @@ CASES = [
     (jobs.signed_movements_job, supply_sql.SIGNED_MOVEMENTS_SQL),
     (jobs.supply_ledger_job, supply_sql.SUPPLY_LEDGER_SQL),
     (jobs.supply_ledger_as_of_job, supply_sql.SUPPLY_LEDGER_AS_OF_SQL),
+    (jobs.supply_runway_job, supply_sql.SUPPLY_RUNWAY_SQL),
     (jobs.supply_kind_mix_daily_job, supply_sql.SUPPLY_KIND_MIX_DAILY_SQL),
     (jobs.supply_daily_stock_job, supply_sql.SUPPLY_DAILY_STOCK_SQL),
     (jobs.supply_heavy_items_job, supply_sql.SUPPLY_HEAVY_ITEMS_SQL),

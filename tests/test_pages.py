@@ -48,7 +48,17 @@ def test_history_feed_and_backlog_match_reference(spark, data_root, folder):
         [(r["page_id"], r["date_id"], r["html"]) for r in pages.collect()])
     doc_rows = [(r["url"], r["fetched_at"], r["body"]) for r in docs.collect()]
     got = Counter(tuple(r) for r in snapshots.history_feed(pages, docs).collect())
-    assert got == Counter(ref.history_rows(provinces, doc_rows))
+    history = ref.history_rows(provinces, doc_rows)
+    assert got == Counter(history)
+    snapshot_days = {(r[3], r[2]) for r in provinces if r[2] is not None}
+    history_days = {(r[2], r[1]) for r in history if r[1] is not None}
+    want = {province: ([], []) for province, _ in snapshot_days | history_days}
+    for side, days in enumerate((snapshot_days - history_days, history_days - snapshot_days)):
+        for province, day in sorted(days, key=lambda x: x[1]):
+            want[province][side].append(day)
+    coverage = snapshots.province_history_coverage(pages, docs).collect()
+    assert len(coverage) == len(want)
+    assert {r["province"]: (r["snapshot_only"], r["history_only"]) for r in coverage} == want
     log_urls = [r["history_url"] for r in decode.decode_case_reports(log)
                 .filter(F.col("city").isNull() & F.col("history_url").isNotNull()).collect()]
     got = Counter(tuple(r) for r in snapshots.history_fetch_backlog(pages, log, docs).collect())

@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a session and the folder holding the input
 tables (``case_log.parquet``, ``supply_log.parquet``, ``area_pages.parquet``,
-``history_docs.parquet``, ``consumer_offsets.parquet``) and returns the
+``history_docs.parquet``, ``consumer_offsets.parquet``, ``ledger_batches.parquet``) and returns the
 DataFrame its report consists of.
 
 Jobs that keep tables current write them below the cluster's shared folder
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiboard.functions.dates import calendar_over
-from epiboard.operators import (case_quality, cases, decode, elements, offsets, snapshots,
-                                 supply)
+from epiboard.operators import (case_quality, cases, decode, delivery, elements, offsets,
+                                 snapshots, supply)
 from epiboard.plans import case_tables as ct
 from epiboard.session import run_dir, shared_dir
-from epiboard.sources.logs import (read_consumer_offsets, read_history_docs, read_pages,
-                                   read_topic_log, read_topic_stream, segments_glob, table_path)
+from epiboard.sources.logs import (read_consumer_offsets, read_history_docs,
+                                   read_ledger_batches, read_pages, read_topic_log,
+                                   read_topic_stream, segments_glob, table_path)
 from epiboard.sources.sinks import publish_json, read_result, upsert
 from epiboard.streaming import case_streams, supply_streams
 
@@ -318,6 +319,13 @@ def log_offset_gaps_job(spark, tables_dir):
     return offsets.log_offset_gaps(both_logs(spark, tables_dir))
 
 
+def ledger_delivery_audit_job(spark, tables_dir):
+    """Supply messages that the ledger's batches never or repeatedly counted."""
+    return delivery.ledger_delivery_audit(
+        supply_log(spark, tables_dir),
+        read_ledger_batches(spark, table_path(tables_dir, "ledger_batches")))
+
+
 # --- snapshot pages and histories ------------------------------------------
 
 def area_pages(spark, tables_dir):

@@ -24,6 +24,15 @@ HISTORY_DOCS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+LEDGER_BATCHES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("from_offset", T.LongType()),
+    T.StructField("until_offset", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 CONSUMER_OFFSETS = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),

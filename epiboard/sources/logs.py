@@ -95,6 +95,11 @@ def read_consumer_offsets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(path)
 
 
+def read_ledger_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Offsets that each batch of the ledger read, and when it was committed."""
+    return spark.read.schema(schemas.LEDGER_BATCHES).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Where a named input table lives inside a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["case_log", "supply_log", "area_pages", "history_docs", "consumer_offsets"]
+TABLES = ["case_log", "supply_log", "area_pages", "history_docs", "consumer_offsets",
+          "ledger_batches"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

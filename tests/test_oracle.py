@@ -6,8 +6,8 @@ import pytest
 
 import oracle
 from epiboard.functions import dates_sql
-from epiboard.operators import (case_quality_sql, cases_sql, decode_sql, offsets_sql,
-                                supply_sql)
+from epiboard.operators import (case_quality_sql, cases_sql, decode_sql, delivery_sql,
+                                offsets_sql, supply_sql)
 from epiboard.plans import jobs
 from epiboard.streaming import streams_sql
 
@@ -53,6 +53,7 @@ CASES = [
     (jobs.resume_messages_job, offsets_sql.RESUME_MESSAGES_SQL),
     (jobs.consumer_lag_job, offsets_sql.CONSUMER_LAG_SQL),
     (jobs.log_offset_gaps_job, offsets_sql.LOG_OFFSET_GAPS_SQL),
+    (jobs.ledger_delivery_audit_job, delivery_sql.LEDGER_DELIVERY_AUDIT_SQL),
     (jobs.case_tables_refresh_job, streams_sql.CASE_TABLES_REFRESH_SQL),
     (jobs.offset_ledger_job, streams_sql.OFFSET_LEDGER_SQL),
     (jobs.supply_ledger_refresh_job, streams_sql.SUPPLY_LEDGER_REFRESH_SQL),

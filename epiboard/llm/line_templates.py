@@ -2,9 +2,11 @@
 
 A tree of fixed depth sorts the lines: by number of words, then by the leading
 words. Fields that vary by nature (words with digits) are masked before. In
-each leaf, a word that enough documents have in the same place is part of a
-template, and any other word is a variable field. Lines with the same template
-are repeats of each other, whatever their variable fields hold.
+each leaf, the words of a template stand in their places in all of its lines,
+and a value of a variable field only in some of them. So a word that is much
+rarer in its place than the other words of its line is a variable field, in few
+lines as in many. Lines with the same template are repeats of each other,
+whatever their variable fields hold.
 
 Only hashes of lines and words are shuffled, and every count is summed before
 the shuffle, so a line that a large part of all documents shares costs no more
@@ -37,6 +39,8 @@ LEAST_WORDS = 5
 LEAST_DOCUMENTS = 2
 # Share of a template's words that must be fixed.
 LEAST_FIXED = 0.8
+# Share of a template's lines above which a word in them is fixed.
+FIXED_SHARE = 0.5
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,6 +77,23 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "version", "line", "leaf", "content", "again", "words"])
 
 
+def _common_words(places: DataFrame, least_documents: int) -> DataFrame:
+    """Contents most of whose words recur in their places within the leaf.
+
+    ``common`` has those words, with the number of lines that have each, and
+    ``lines`` the number that have the rarest of the words that must be fixed.
+    """
+    counts = (places.groupBy("leaf", "place", "word").agg(F.sum("many").alias("lines"))
+              .filter(F.col("lines") >= least_documents))
+    needed = F.greatest(F.lit(1), F.ceil(LEAST_FIXED * (F.col("size") + DEPTH)).cast("int") - DEPTH)
+    return (places.join(counts, ["leaf", "place", "word"])
+            .groupBy("leaf", "content", "many", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("lines", "place", "word")), asc=False)
+                 .alias("common"))
+            .withColumn("lines", F.get("common", needed - 1)["lines"])
+            .filter(F.col("lines").isNotNull()))
+
+
 def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Lines whose template recurs across documents, but for the first document's.
 
@@ -97,14 +118,14 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     places = (contents.join(mixed.select("leaf"), "leaf")
               .select("leaf", "content", "many", F.size("words").alias("size"),
                       F.posexplode("words").alias("place", "word")).checkpoint())
-    fixed = (places.groupBy("leaf", "place", "word").agg(F.sum("many").alias("_many"))
-             .filter(F.col("_many") >= least_documents).drop("_many"))
-    general = (places.join(fixed, ["leaf", "place", "word"])
-               .groupBy("leaf", "content", "size")
-               .agg(F.bit_xor(F.xxhash64("place", "word")).alias("fixed"),
-                    F.count(F.lit(1)).alias("places"))
-               .filter(F.col("places") + DEPTH >= LEAST_FIXED * (F.col("size") + DEPTH))
-               .select("content", F.xxhash64("leaf", "fixed").alias("template")))
+    # Lines of one template are about as common by most of their words. Counted among
+    # themselves, they don't take a field's value for fixed because other templates have it.
+    parents = _common_words(places, least_documents).select(
+        F.xxhash64("leaf", "lines").alias("leaf"), "content", "many", "size",
+        F.explode("common").alias("_word")).select(
+        "leaf", "content", "many", "size", "_word.place", "_word.word").checkpoint()
+    general = _common_words(parents, least_documents).select("content", F.xxhash64("leaf", F.filter(
+        "common", lambda word: word["lines"] > FIXED_SHARE * F.col("lines"))).alias("template"))
     alone = (contents.join(mixed.select("leaf"), "leaf", "left_anti")
              .select("content", F.col("content").alias("template")))
     marked = (lines_in_leaves.select("doc_id", "version", "line", "content")

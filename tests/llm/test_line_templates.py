@@ -33,6 +33,19 @@ def test_variable_fields(spark):
     assert [kept[n] for n in range(1, 5)] == [""] * 4
 
 
+def test_field_values_that_recur(spark):
+    # Made-up names; each full name stands in one document, each part of it in many.
+    pairs = [(first, last) for first in range(20) for last in range(20)]
+    name = lambda kind, number: kind + chr(97 + number)
+    texts = [(n, f"This page was printed for {name('Ad', first)} {name('Ber', last)} on a Monday "
+                 "morning in early spring") for n, (first, last) in enumerate(pairs)]
+    # A rarer template that starts alike.
+    texts += [(n + 1000, f"This page was printed by {name('Ad', n % 5)} {name('Ber', n // 5)} at the "
+                         "old mill near our river") for n in range(25)]
+    kept = rows_of(drop_recurring_lines(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert {n for n, text in kept.items() if text} == {0, 1000}
+
+
 def test_repeated_ids_null_texts_and_empty_table(spark):
     df = spark.createDataFrame([(1, SHARED), (1, SHARED), (2, f"{SHARED}\na"), (2, f"b\n{SHARED}"), (3, None)],
                                "doc_id long, text string")

@@ -33,8 +33,9 @@ DIGIT = re.compile(rb"[0-9]").search
 FIELD = b"<*>"
 # Leading words that a leaf of the tree fixes.
 DEPTH = 4
-# Lines with fewer words are too plain to be told apart and always stay.
-LEAST_WORDS = 5
+# Lines with fewer words are plain: for each word that they lack, they must recur
+# in twice as many documents before they are dropped.
+PLAIN_WORDS = 5
 # Documents in which a template recurs before it is dropped.
 LEAST_DOCUMENTS = 2
 # Share of a template's words that must be fixed.
@@ -44,10 +45,12 @@ FIXED_SHARE = 0.5
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each document that are long enough to be told apart.
+    """The lines of each document that have words.
 
     leaf and content are hashes; words holds a short hash of each word after the
-    leading ones; again marks a line that its document already had.
+    leading ones; again marks a line that its document already had; lacks is the
+    number of words by which a line is plain. A plain line of nothing but fields,
+    such as a number, is taken as it is.
     """
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -56,40 +59,43 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen = set()
                 for number, line in enumerate((text or "").encode().split(b"\n")):
                     words = line.split()
-                    if len(words) < LEAST_WORDS:
+                    if not words:
                         continue
-                    if DIGIT(line):
+                    lacks = max(0, PLAIN_WORDS - len(words))
+                    if DIGIT(line) and not (lacks and all(map(DIGIT, words))):
                         words = [FIELD if DIGIT(word) else word for word in words]
                     content = xxh64_intdigest(b" ".join(words))
                     leaf = xxh64_intdigest(b" ".join(words[:DEPTH]), len(words))
-                    rows.append((row, number, leaf, content, content in seen))
+                    rows.append((row, number, leaf, content, content in seen, lacks))
                     seen.add(content)
                     places += map(crc32, words[DEPTH:])
                     ends.append(len(places))
-            row, number, leaf, content, again = list(zip(*rows)) or [()] * 5
+            row, number, leaf, content, again, lacks = list(zip(*rows)) or [()] * 6
             words = np.array(places, np.uint32).astype(np.uint16).view(np.int16)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(row, pa.int64())),
                  part.column("version").take(pa.array(row, pa.int64())), pa.array(number, pa.int32()),
                  pa.array(np.array(leaf, np.uint64).view(np.int64)),
                  pa.array(np.array(content, np.uint64).view(np.int64)), pa.array(again, pa.bool_()),
+                 pa.array(lacks, pa.int8()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words))],
-                ["doc_id", "version", "line", "leaf", "content", "again", "words"])
+                ["doc_id", "version", "line", "leaf", "content", "again", "lacks", "words"])
 
 
-def _common_words(places: DataFrame, least_documents: int) -> DataFrame:
+def _common_words(contents: DataFrame, least_documents: int) -> DataFrame:
     """Contents most of whose words recur in their places within the leaf.
 
-    ``common`` has those words, with the number of lines that have each, and
-    ``lines`` the number that have the rarest of the words that must be fixed.
+    ``words`` numbers each word together with its place. ``common`` has those
+    that recur, with the number of lines that have each, and ``lines`` the number
+    that have the rarest of the words that must be fixed.
     """
-    counts = (places.groupBy("leaf", "place", "word").agg(F.sum("many").alias("lines"))
+    places = contents.select("leaf", "content", "many", "size", F.explode("words").alias("word"))
+    counts = (places.groupBy("leaf", "word").agg(F.sum("many").alias("lines"))
               .filter(F.col("lines") >= least_documents))
     needed = F.greatest(F.lit(1), F.ceil(LEAST_FIXED * (F.col("size") + DEPTH)).cast("int") - DEPTH)
-    return (places.join(counts, ["leaf", "place", "word"])
+    return (places.join(counts, ["leaf", "word"])
             .groupBy("leaf", "content", "many", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("lines", "place", "word")), asc=False)
-                 .alias("common"))
+            .agg(F.sort_array(F.collect_list(F.struct("lines", "word")), asc=False).alias("common"))
             .withColumn("lines", F.get("common", needed - 1)["lines"])
             .filter(F.col("lines").isNotNull()))
 
@@ -104,35 +110,34 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     shared_dir(documents.sparkSession)
     lines = documents.select("doc_id", "version", "text").mapInArrow(
         _lines, "doc_id long, version long, line int, leaf long, content long, again boolean, "
-                "words array<smallint>").persist(StorageLevel.DISK_ONLY)
-    # Only leaves that several lines reach can hold a template that recurs.
-    leaves = (lines.filter("NOT again").groupBy("leaf").agg(F.count(F.lit(1)).alias("many"))
-              .filter(F.col("many") >= least_documents).select("leaf"))
-    fresh = lines.filter("NOT again").join(leaves, "leaf")
-    contents = fresh.groupBy("leaf", "content").agg(
-        F.any_value("words").alias("words"), F.count(F.lit(1)).alias("many")).checkpoint()
-    lines_in_leaves = lines.drop("words", "again").join(leaves, "leaf").checkpoint()
+                "lacks byte, words array<smallint>").persist(StorageLevel.DISK_ONLY)
+    least = least_documents * F.pow(F.lit(2), F.col("lacks"))
+    # Only leaves that enough lines reach can hold a template that recurs.
+    leaves = (lines.filter("NOT again").groupBy("leaf", "lacks").agg(F.count(F.lit(1)).alias("many"))
+              .filter(F.col("many") >= least).select("leaf"))
+    lines_in_leaves = lines.join(leaves, "leaf").checkpoint()
     lines.unpersist()
+    contents = lines_in_leaves.filter("NOT again").groupBy("leaf", "content").agg(
+        F.any_value("words").alias("words"), F.count(F.lit(1)).alias("many")).checkpoint()
     # In a leaf with a single content nothing varies.
     mixed = contents.groupBy("leaf").agg(F.count(F.lit(1)).alias("_kinds")).filter("_kinds > 1")
-    places = (contents.join(mixed.select("leaf"), "leaf")
-              .select("leaf", "content", "many", F.size("words").alias("size"),
-                      F.posexplode("words").alias("place", "word")).checkpoint())
+    varied = contents.join(mixed.select("leaf"), "leaf").select(
+        "leaf", "content", "many", F.size("words").alias("size"),
+        F.transform("words", lambda word, place: place.cast("long") * 65536 + word).alias("words"))
     # Lines of one template are about as common by most of their words. Counted among
     # themselves, they don't take a field's value for fixed because other templates have it.
-    parents = _common_words(places, least_documents).select(
+    parents = _common_words(varied, least_documents).select(
         F.xxhash64("leaf", "lines").alias("leaf"), "content", "many", "size",
-        F.explode("common").alias("_word")).select(
-        "leaf", "content", "many", "size", "_word.place", "_word.word").checkpoint()
+        F.col("common.word").alias("words")).checkpoint()
     general = _common_words(parents, least_documents).select("content", F.xxhash64("leaf", F.filter(
         "common", lambda word: word["lines"] > FIXED_SHARE * F.col("lines"))).alias("template"))
     alone = (contents.join(mixed.select("leaf"), "leaf", "left_anti")
              .select("content", F.col("content").alias("template")))
-    marked = (lines_in_leaves.select("doc_id", "version", "line", "content")
-              .join(general.union(alone), "content"))
-    first = (marked.groupBy("template", "doc_id").agg(F.lit(1).alias("_one"))
-             .groupBy("template").agg(F.min("doc_id").alias("first"), F.count("_one").alias("many"))
-             .filter(F.col("many") >= least_documents).drop("many"))
+    marked = (lines_in_leaves.select("doc_id", "version", "line", "content", "lacks")
+              .join(general.union(alone).checkpoint(), "content"))
+    first = (marked.groupBy("template", "lacks", "doc_id").agg(F.lit(1).alias("_one"))
+             .groupBy("template", "lacks").agg(F.min("doc_id").alias("first"), F.count("_one").alias("many"))
+             .filter(F.col("many") >= least).drop("many", "lacks"))
     return (marked.join(first, "template").filter("doc_id != first")
             .select("doc_id", "version", "line", "template"))
 
@@ -142,6 +147,7 @@ def drop_recurring_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
                          dropped: str | None = None) -> DataFrame:
     """``df`` with each recurring line left in the first document that has it only.
 
+    A line recurs when ``least_documents`` have it, or more if it has few words.
     All other lines, and documents without recurring lines, stay as they are.
     Rows with a null id or text are kept unchanged. ``dropped`` names a further
     column for the number of lines taken out.

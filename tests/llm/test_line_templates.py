@@ -46,6 +46,18 @@ def test_field_values_that_recur(spark):
     assert {n for n, text in kept.items() if text} == {0, 1000}
 
 
+def test_short_lines_need_more_documents(spark):
+    # Documents that have each line; of those with fewer words, more must have it.
+    enough = {"All rights are reserved.": 4, "All rights reserved.": 8, "Read more": 16, "Share": 32}
+    short = {"No rights are reserved.": 3, "No rights reserved.": 7, "Read less": 15, "Print": 31}
+    texts = {n: [f"{n}"] + [line for line, many in (enough | short).items() if n < many] for n in range(40)}
+    df = spark.createDataFrame([(n, "\n".join(lines)) for n, lines in texts.items()],
+                               "doc_id long, text string")
+    kept = rows_of(drop_recurring_lines(df))
+    assert kept[0].split("\n") == texts[0]
+    assert all(kept[n].split("\n") == [line for line in texts[n] if line not in enough] for n in range(1, 40))
+
+
 def test_repeated_ids_null_texts_and_empty_table(spark):
     df = spark.createDataFrame([(1, SHARED), (1, SHARED), (2, f"{SHARED}\na"), (2, f"b\n{SHARED}"), (3, None)],
                                "doc_id long, text string")
@@ -62,14 +74,16 @@ def test_tables(spark, sf001):
     leaves, owners = {}, {}
     for name, text in before.items():
         for words in map(mask, text.split("\n")):
-            if len(words) >= 5:
+            if words:
                 leaves.setdefault((len(words), *words[:4]), []).append((name, words))
                 owners.setdefault(tuple(words), set()).add(name)
+    least = lambda words: 2 ** max(1, 6 - len(words))
     for name, text in before.items():
         gone = text.split("\n")
         for line in after[name].split("\n") if after[name] else []:
             gone.remove(line)
-            assert name == min(owners.get(tuple(mask(line)), {name}))
+            having = owners.get(tuple(mask(line)), {name})
+            assert name == min(having) or len(having) < least(mask(line))
         for words in filter(None, map(mask, gone)):
             alike = [other for other, others in leaves[len(words), *words[:4]] if other < name
                      and sum(map(str.__eq__, words, others)) >= 0.8 * len(words)]

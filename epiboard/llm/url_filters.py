@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Path segments that a rule can name after its domain.
-PATH_DEPTH = 2
 REST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?"
 
 
@@ -39,12 +37,15 @@ def rule_intervals(entries: DataFrame) -> DataFrame:
     return dated.select("rule", F.filter(spans, lambda span: span["strength"] > 0).alias("intervals"))
 
 
-def _rules_of(url: Column) -> Column:
-    """Every rule that covers a URL, with its number of host labels and path segments."""
+def _rules_of(url: Column, depth: Column) -> Column:
+    """Every rule of up to ``depth`` path segments that covers a URL.
+
+    Each comes with its number of host labels and path segments.
+    """
     host = F.rtrim(F.lower(F.regexp_extract(url, REST + r"([^/?#:]*)", 1)), F.lit("."))
     labels = F.split(host, r"\.")
     path = F.regexp_extract(url, REST + r"[^/?#]*([^?#]*)", 1)
-    segments = F.slice(F.filter(F.split(F.lower(path), "/"), lambda part: part != ""), 1, PATH_DEPTH)
+    segments = F.slice(F.filter(F.split(F.lower(path), "/"), lambda part: part != ""), 1, depth)
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda size: F.struct(
         F.array_join(F.slice(labels, -size, size), ".").alias("name"), size.alias("size")))
     prefixes = F.transform(F.sequence(F.lit(0), F.size(segments)), lambda size: F.struct(
@@ -60,8 +61,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url",
                    fetched_at: str = "fetched_at") -> DataFrame:
     """Add ``verdict``, ``rule`` and ``listed_on`` to each capture.
 
-    A rule is a domain, which covers its subdomains, or a domain with up to
-    PATH_DEPTH path segments. Of the rules in force on the day of the fetch, the
+    A rule is a domain, which covers its subdomains, or a domain with any
+    number of path segments. Of the rules in force on the day of the fetch, the
     one with the longest domain and then the longest path decides. Captures that
     no rule covers, and those without a URL or time, have nulls. Columns of
     these names in ``captures`` are replaced.
@@ -69,8 +70,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url",
     kept = [name for name in captures.columns if name not in ("verdict", "rule", "listed_on")]
     captures = captures.select(*kept, F.col(url).alias("_url"), F.to_date(fetched_at).alias("_day"))
     # A verdict depends on the URL and the day only, so each pair is judged once.
-    asked = captures.select("_url", "_day").dropna().distinct().select(
-        "_url", "_day", F.explode(_rules_of(F.col("_url"))).alias("_covers"))
+    # Paths are looked up as deep as any rule goes.
+    deepest = entries.agg(F.coalesce(F.max(F.array_size(F.split("rule", "/")) - 1), F.lit(0)).alias("_depth"))
+    asked = (captures.select("_url", "_day").dropna().distinct().crossJoin(F.broadcast(deepest))
+             .select("_url", "_day", F.explode(_rules_of(F.col("_url"), F.col("_depth"))).alias("_covers")))
     in_force = F.get(F.filter("intervals", lambda span: (span["since"] <= F.col("_day")) & (
         span["until"].isNull() | (F.col("_day") < span["until"]))), F.lit(0))
     judged = (asked.select("_url", "_day", "_covers", F.col("_covers.rule").alias("rule"))

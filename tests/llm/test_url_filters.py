@@ -31,13 +31,14 @@ def plain_verdict(url, fetched, entries):
 
 def test_verdicts_equal_brute_force(spark):
     dice = random.Random(4)
-    rules = ["a.org", "b.a.org", "c.b.a.org", "org", "a.org/x", "b.a.org/x", "b.a.org/x/y", "x.net"]
+    rules = ["a.org", "b.a.org", "c.b.a.org", "org", "a.org/x", "b.a.org/x", "b.a.org/x/y", "x.net",
+             "a.org/x/y/z", "x.net/x/y/z/1/2"]
     day = lambda: date(2022, dice.randint(1, 12), dice.randint(1, 28))
     entries = [(dice.choice(rules), day(), dice.choice(["block", "allow", "remove"])) for _ in range(60)]
     entries += [(entries[0][0], entries[0][1], verdict) for verdict in ("remove", "block", "allow")]
     urls = [f"{scheme}{host}{path}" for scheme in ("http://", "HTTPS://me:pw@") for host in
             ("a.org", "B.a.org.", "c.b.a.org:80", "ba.org", "x.net") for path in
-            ("", "/", "/x?q=1", "/X/y/z", "//x/y#f", "?x=/x")] + [None, "", "no url", "mailto:a@a.org"]
+            ("", "/", "/x?q=1", "/X/y/z", "/x/y/z/1/2/3", "//x/y#f", "?x=/x")] + [None, "", "no url", "mailto:a@a.org"]
     rows = [(n, url, datetime.combine(day(), datetime.min.time()), n) for n, url in enumerate(urls * 6)]
     rows += [(9000, urls[0], None, 1), rows[0], rows[0]]
     odd = [(None, date(2022, 1, 1), "block"), ("a.org", None, "block"), ("a.org", date(2022, 1, 1), "?")]

@@ -33,7 +33,7 @@ def _roots(parents: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component) of every linked node; component is the smallest node reached.
 
-    ``links`` holds two integer columns. In each round every node points to
+    ``links`` holds two columns of one type that has an order. In each round every node points to
     its smallest neighbour, the trees that arise collapse to their roots, and
     the links between different roots go on to the next round. At least half of
     the nodes go each time. Repeated links and links of a node to itself are

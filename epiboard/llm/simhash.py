@@ -122,26 +122,34 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     words link with each other. Ids are integers; rows with a null id form no
     group and are left out.
     """
+    return _grouped(df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), words, distance)
+
+
+def _grouped(texts: DataFrame, words: int, distance: int) -> DataFrame:
+    """``texts`` (doc_id, text and others) with the groups in place of the text."""
     if not 0 <= distance <= 3:
         raise ValueError("distance must be from 0 to 3 bits")
-    shared_dir(df.sparkSession)
-    marked = add_fingerprints(
-        df.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"),
-                                                    F.col(text).alias("text")),
-        "text", words).drop("text").checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
+    shared_dir(texts.sparkSession)
+    marked = add_fingerprints(texts.filter("doc_id IS NOT NULL"), "text", words).drop("text").checkpoint()
+    # One id may stand on several texts, so the fingerprint is part of the node.
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select(
+        "fingerprint", F.struct("doc_id", "fingerprint").alias("node")).checkpoint()
     groups = connected_components(fingerprint_links(distinct, distance), "a", "b")
     found = distinct.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", F.coalesce("component", "node")["doc_id"].alias("component_id"))
+    return marked.join(found, "fingerprint").select(*marked.columns, "component_id")
 
 
 def drop_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          words: int = 3, distance: int = 2) -> DataFrame:
     """``df`` with one document of each group of near duplicates: the smallest id.
 
-    Rows with a null id are kept. A repeated id stays with all its rows.
+    Rows with a null id are kept. If an id is repeated, each of its texts is judged
+    by itself, and of the smallest id all rows stay.
     """
-    groups = near_duplicate_groups(df, doc_id, text, words, distance)
-    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return df.join(others, doc_id, "left_anti").select(df.columns)
+    keyed = df.select("*", F.xxhash64(text).alias("_version"))
+    groups = _grouped(keyed.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                                   F.col("_version").alias("_ver")), words, distance)
+    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_doc"), "_ver").distinct()
+    return keyed.join(others, (F.col(doc_id) == F.col("_doc")) & (F.col("_version") == F.col("_ver")),
+                      "left_anti").select(df.columns)

@@ -82,3 +82,19 @@ def test_rows_without_id_and_empty_table(spark):
     assert sorted((row.doc_id is None, row.doc_id or 0) for row in drop_near_duplicates(df).collect()) \
         == [(False, 1), (False, 1), (True, 0)]
     assert near_duplicate_groups(df.limit(0)).collect() == []
+
+
+def test_one_id_on_two_texts(spark):
+    unique = "rivers run slowly to the far sea"
+    df = spark.createDataFrame([(1, "a b c d"), (5, "a b c d"), (5, unique), (7, unique)],
+                               "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(df).collect())) == [(1, "a b c d"), (5, unique)]
+    # Near copies with different fingerprints, whose smallest ids are the same as another text's.
+    words = [f"w{n}" for n in range(3000)]
+    near = [" ".join(words), " ".join(words[:-1] + ["end"])]
+    prints = [simhash.fingerprint(text, 3) for text in near]
+    distance = (prints[0] % (1 << 64) ^ prints[1] % (1 << 64)).bit_count()
+    assert 0 < distance <= 3
+    df = spark.createDataFrame([(1, near[0]), (5, near[1]), (5, unique)], "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(df, distance=distance).collect())) == [
+        (1, near[0]), (5, unique)]

@@ -20,10 +20,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from epiboard.llm.columns import add_columns
 from epiboard.llm.decontaminate import find_benchmark_text
+from epiboard.llm.fill_in_middle import fill_in_middle, restored
+from epiboard.llm.filter_audit import audit_text_filters
 from epiboard.llm.hilbert_search import nearest_vectors
 from epiboard.llm.importance import add_importance, gram_model, resample
 from epiboard.llm.line_templates import drop_recurring_lines
 from epiboard.llm.piece_bpe import encode_pieces
+from epiboard.llm.secret_scan import PATTERN_KINDS, find_secrets
 from epiboard.llm.simhash import near_duplicate_groups
 from epiboard.llm.token_files import read_token_files, unpack_ids, write_token_files
 from epiboard.llm.toxicity import score_toxicity, train_toxicity
@@ -139,3 +142,28 @@ def archived_pages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_archives(spark, folder, payload=False).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"))
+
+
+def fill_in_middle_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document as a fill-in-middle example, and of the text it gives back."""
+    examples = fill_in_middle(_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                           F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def filter_audit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove at each step of every order, by language."""
+    return audit_text_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def secret_scan_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many secrets every document holds, and where they stand."""
+    found = find_secrets(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda secret: secret["kind"].isin(PATTERN_KINDS))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return found.select(
+        "doc_id", *(F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in PATTERN_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

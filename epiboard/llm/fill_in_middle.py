@@ -106,9 +106,6 @@ def fill_in_middle(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def restored(output: F.Column, form: F.Column) -> F.Column:
     """The text that an output was made from."""
-    part = r"([\s\S]*)"
-    return (F.when(form == "psm", F.regexp_replace(
-                output, f"^{PREFIX}{part}{SUFFIX}{part}{MIDDLE}{part}$", "$1$3$2"))
-            .when(form == "spm", F.regexp_replace(
-                output, f"^{SUFFIX}{part}{PREFIX}{part}{MIDDLE}{part}$", "$2$3$1"))
-            .otherwise(output))
+    parts = F.split(F.when(form != "plain", output), f"{PREFIX}|{SUFFIX}|{MIDDLE}", -1)
+    prefix = F.when(form == "psm", 1).otherwise(2)
+    return F.coalesce(F.concat(F.get(parts, prefix), F.get(parts, F.lit(3)), F.get(parts, 3 - prefix)), output)

@@ -14,20 +14,16 @@ from pyspark.sql import functions as F
 
 from epiboard import schemas
 from epiboard.functions.json_fields import (
-    INTEGER_TEXT, STRICT, WHOLE_DECIMAL_TEXT, count_ok, count_value, json_root_reason,
-    parse_once, strict_json)
+    INTEGER_TEXT, STRICT, WHOLE_DECIMAL_TEXT, count_ok, count_value, fields_of, json_root_reason,
+    parse_once, strict_object, written_out)
 
 # The five movement kinds: purchased, allocated, donated (inflows), consumed,
 # demanded (outflows).
 SUPPLY_KINDS = ["采购", "下拨", "捐赠", "消耗", "需求"]
 
 
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds)
-
-
 def _parsed_cases(log: DataFrame) -> DataFrame:
-    j = strict_json(F.col("value"), schemas.CASE_WIRE.simpleString())
+    j = strict_object(F.col("value"), fields_of(schemas.CASE_WIRE))
     parsed = parse_once(log, j, "_j")
     bad_count = ~reduce(lambda a, b: a & b,
                         [count_ok(F.col(f"_j.{w}")) for w, _ in schemas.COUNT_FIELDS])
@@ -48,7 +44,7 @@ def case_decode_frame(log: DataFrame) -> DataFrame:
     """
     return _parsed_cases(log).select(
         "topic", "partition", "offset", "msg_time", "value", F.col("_reason").alias("reason"),
-        *[F.col(f"_j.{w}").alias(c) for w, c in schemas.TEXT_FIELDS],
+        *[written_out(F.col("value"), w, F.col(f"_j.{w}")).alias(c) for w, c in schemas.TEXT_FIELDS],
         *[count_value(F.col(f"_j.{w}")).alias(c) for w, c in schemas.COUNT_FIELDS])
 
 
@@ -82,7 +78,7 @@ def _supply_quantity(text: Column, value: Column) -> tuple[Column, Column]:
     """(accepted, quantity) for a movement count.
 
     Integer text is accepted whether it was quoted or bare. A whole decimal
-    such as ``12.0`` is accepted only as a bare JSON number: read as a number,
+    such as ``12.0`` or ``1e3`` is accepted only as a bare JSON number: read as a number,
     quoted text is null. Only the rare rows that look like one are parsed again.
     """
     bare_number = F.from_json(value, "count double", STRICT)["count"].isNotNull()
@@ -98,9 +94,9 @@ def _supply_quantity(text: Column, value: Column) -> tuple[Column, Column]:
 
 
 def _parsed_supply(log: DataFrame) -> DataFrame:
-    j = strict_json(F.col("value"), schemas.SUPPLY_WIRE.simpleString())
+    j = strict_object(F.col("value"), fields_of(schemas.SUPPLY_WIRE))
     parsed = parse_once(log, j, "_j")
-    ok, qty = _supply_quantity(F.col("_j.count"), F.col("value"))
+    ok, qty = _supply_quantity(written_out(F.col("value"), "count", F.col("_j.count")), F.col("value"))
     kind = F.col("_j.from")
     reason = F.coalesce(
         json_root_reason(F.col("value"), F.col("_j")),

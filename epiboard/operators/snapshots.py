@@ -9,6 +9,7 @@ are records exploded. Pages are independent, so nothing here shuffles.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +17,28 @@ from pyspark.sql import functions as F
 
 from epiboard import schemas
 from epiboard.functions.dates import with_shifted_date
-from epiboard.functions.json_fields import (all_present, count_ok, count_value, parse_once,
-                                            strict_json)
+from epiboard.functions.json_fields import (STRICT, all_present, count_ok, count_value, fields_of,
+                                            parse_once, strict_object, strict_objects)
 from epiboard.operators.decode import decode_case_reports
 from epiboard.session import shared_dir
 
 SCRIPT_ID = "getAreaStat"
 
-# A comment or a script, whichever begins first: a script inside a comment is no
-# element. Their content is raw text up to the first end, or the page's.
-_COMMENT_OR_SCRIPT = (r"(?s)<!--.*?(?:-->|\z)"
-                      r"|<(?i:script)(?=[\s/>])[^>]*>.*?(?:</(?i:script)\s*>|\z)")
+# The rest of a tag after its name. A quoted attribute value may hold anything, also '>'.
+_VALUE = r"""=\s*+(?:"[^"]*+(?:"|\z)|'[^']*+(?:'|\z)|[^\s>"'][^\s>]*+)?+"""
+_ATTRIBUTES = rf"[^>=]*+(?:{_VALUE}[^>=]*+)*+"
+_REST = rf"(?=[\s/>]){_ATTRIBUTES}(?:>|\z)"
 
-# The opening tag of a script whose id is exactly the given value.
-_SCRIPT_WITH_ID = (r"^<(?i:script)\s(?:[^>]*?\s)?(?i:id)\s*=\s*"
-                   r"(?:\"{id}\"|'{id}'|{id}(?=[\s/>]))[^>]*>")
+# Comments, tags and elements that hold text only, in the order of the page, so that a script
+# inside any of them is none. Only real scripts are captured.
+_SCRIPTS = (r"<!--(?:-?>|[\s\S]*?(?:--!?>|\z))"
+            rf"|(<(?i:script){_REST}[\s\S]*?(?:</(?i:script){_REST}|\z))"
+            rf"|<((?i:title|textarea|style|xmp|iframe|noembed|noframes)){_REST}[\s\S]*?(?:</(?i:\2){_REST}|\z)"
+            rf"|</?[A-Za-z][^\s/>]*+{_REST}|<[!?/][^>]*+")
+
+# The opening tag of a script whose first id attribute is exactly the given value.
+_SCRIPT_WITH_ID = (rf"^<(?i:script)(?:[\s/]*+(?!(?i:id)[\s/=>])[^\s/>=]++(?:\s*+{_VALUE})?+)*+"
+                   r"[\s/]*+(?i:id)\s*+=\s*+(?:\"{id}\"|'{id}'|{id}(?=[\s>]))" + _ATTRIBUTES + ">")
 
 # From the earliest '[' that has a later ']' on its own line, to the last ']'
 # on that line.
@@ -41,8 +49,9 @@ RECORD_COLUMNS = ["page_id", "date_id", "province", "city", "location_id", "pare
 
 
 def _with_payload(pages: DataFrame, script_id: str) -> DataFrame:
-    found = F.regexp_extract_all(F.col("html"), F.lit(_COMMENT_OR_SCRIPT), 0)
-    scripts = F.filter(found, lambda text: text.rlike(_SCRIPT_WITH_ID.format(id=script_id)))
+    found = F.regexp_extract_all(F.col("html"), F.lit(_SCRIPTS), 1)
+    with_id = _SCRIPT_WITH_ID.replace("{id}", re.escape(script_id))
+    scripts = F.filter(found, lambda text: text.rlike(with_id))
     with_script = pages.withColumn("script", F.when(F.size(scripts) > 0,
                                                     F.array_join(scripts, "\n")))
     payload = F.regexp_extract(F.col("script"), _PAYLOAD_RE, 0)
@@ -74,10 +83,9 @@ def parsed_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     df = _with_payload(pages, script_id)
     # Two parses with fixed types: a province that is no object is null in the
     # first, and cities that are no array of objects are null in the second.
-    provinces = strict_json(F.col("payload"), f"array<{schemas.SNAPSHOT_PROVINCE_WIRE.simpleString()}>",
-                            "[]")
-    cities = strict_json(F.col("payload"), "array<struct<cities:array<"
-                         f"{schemas.SNAPSHOT_CITY_WIRE.simpleString()}>>>", "[]")
+    provinces = strict_objects(F.col("payload"), fields_of(schemas.SNAPSHOT_PROVINCE_WIRE))
+    cities = F.from_json("payload", "array<struct<cities:array<"
+                         f"{schemas.SNAPSHOT_CITY_WIRE.simpleString()}>>>", STRICT)
     df = df.withColumn("_p", provinces).withColumn("_c", cities)
     kept = [c for c in df.columns if c not in ("_p", "_c")]
     df = df.select(*kept, F.inline(F.array(F.struct("_p", "_c"))))
@@ -194,8 +202,8 @@ def _doc_status(docs: DataFrame) -> DataFrame:
     """History documents with their data elements and whether they are usable."""
     element = schemas.HISTORY_ELEMENT_WIRE.simpleString()
     df = parse_once(docs, F.struct(
-        strict_json(F.col("body"), "struct<data:array<string>>")["data"].alias("any"),
-        strict_json(F.col("body"), f"struct<data:array<{element}>>")["data"].alias("objects")), "_b")
+        strict_object(F.col("body"), "data:array<string>")["data"].alias("any"),
+        strict_object(F.col("body"), f"data:array<{element}>")["data"].alias("objects")), "_b")
     return df.select("url", "fetched_at", F.col("_b.objects").alias("_data"),
                      F.col("_b.any").isNotNull().alias("has_data"),
                      all_present(F.col("_b.objects")).alias("data_objects"))

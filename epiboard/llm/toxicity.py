@@ -1,34 +1,34 @@
 """Toxic text, by a linear classifier over character n-grams.
 
 Each n-gram counts by its naive Bayes log-count ratio between toxic and clean
-training texts, and logistic regression then weighs those scaled features. An
-n-gram's value in a text is the number of distinct words that hold it, so a
-text's score is a sum over its distinct words, and a Python worker works out
-each word once.
+training texts, and logistic regression then weighs those scaled features, all of
+them. An n-gram's value in a text is the number of distinct words that hold it, over
+the root of the text's number of distinct words. So a text's score is a sum over its
+distinct words, and a Python worker works out each word once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from epiboard.llm.columns import KnownWords, add_columns
-from epiboard.session import shared_dir
 
 WORDS = re.compile(r"\w+").findall
 GRAM_LENGTHS = (3, 4, 5)
 BUCKET_BITS = 18
 # Labelled texts that the classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
-# n-grams whose counts tell the classes apart best; the others weigh nothing.
-KEPT_GRAMS = 600
+# Ridge penalty on the weights of the scaled n-grams.
+PENALTY = 0.01
 
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,51 +58,84 @@ class ToxicityModel:
     bias: float
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each n-gram stands in a distinct word of the toxic and clean texts."""
-    totals = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+def distinct_words(text: str | None) -> set[str]:
+    return set(WORDS((text or "").lower()))
+
+
+def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each labelled text."""
     for batch in batches:
-        counts: tuple[dict, dict] = {}, {}
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            seen = counts[toxic]
-            for word in set(WORDS((text or "").lower())):
-                seen[word] = seen.get(word, 0) + 1
-        for label, seen in enumerate(counts):
-            owner, bucket = word_grams(list(seen))
-            many = np.fromiter(seen.values(), np.int64, len(seen))
-            totals[label] += np.bincount(bucket, many[owner],
-                                         minlength=1 << BUCKET_BITS).astype(np.int64)
-    bucket = np.flatnonzero(totals.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(totals[0][bucket]),
-                                      pa.array(totals[1][bucket])], ["bucket", "clean", "toxic"])
-
-
-def _text_vector(text: str | None, place: np.ndarray, size: int) -> np.ndarray:
-    """How many distinct words of a text hold each kept n-gram."""
-    words = list(set(WORDS((text or "").lower())))
-    at = place[word_grams(words)[1]]
-    return np.bincount(at[at >= 0], minlength=size)
-
-
-def _fit(features: np.ndarray, scale: np.ndarray, labels: np.ndarray,
-         penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression on scaled features with a ridge penalty, by Newton steps.
-
-    The bias comes last. Rows are taken in parts to keep their copies small.
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([sorted(distinct_words(text)) for text in batch.column("text").to_pylist()],
+                      pa.list_(pa.string())), batch.column("toxic")], ["words", "toxic"])
+
+
+class TrainingTexts:
+    """n-grams of training texts as sparse matrices: texts by words, and words by n-grams."""
+
+    def __init__(self, words: pa.ListArray):
+        self.counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        coded = words.flatten().dictionary_encode()
+        self.word = coded.indices.to_numpy()
+        owner, bucket = word_grams(coded.dictionary.to_pylist())
+        order = np.argsort(owner, kind="stable")
+        self.bucket = bucket[order].astype(np.int32)
+        self.grams = np.bincount(owner, minlength=len(coded.dictionary))
+        self.text = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
+        self.scale = 1 / np.sqrt(np.maximum(self.counts, 1))
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's sum of the weights of its n-grams."""
+        ends = np.cumsum(self.grams)
+        by_word = np.add.reduceat(weights[self.bucket], ends - self.grams) if len(ends) else np.zeros(0)
+        return np.bincount(self.text, by_word[self.word], len(self.counts)) * self.scale
+
+    def gathered(self, values: np.ndarray) -> np.ndarray:
+        """Each n-gram's sum of the values of its texts."""
+        by_word = np.bincount(self.word, values[self.text], len(self.grams))
+        return np.bincount(self.bucket, np.repeat(by_word, self.grams), 1 << BUCKET_BITS)
+
+
+def _solve(product: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, steps: int = 30) -> np.ndarray:
+    """x with product(x) close to ``goal``, by conjugate gradients."""
+    found, rest, along = np.zeros_like(goal), goal, goal
+    size = first = rest @ rest
+    for _ in range(steps):
+        if size <= 1e-2 * first:
+            break
+        image = product(along)
+        step = size / (along @ image)
+        found, rest = found + step * along, rest - step * image
+        along, size = rest + (rest @ rest) / size * along, rest @ rest
+    return found
+
+
+def _fit(texts: TrainingTexts, ratio: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression on the scaled n-grams, by Newton steps; the bias comes last.
+
+    Both classes weigh the same, however rare one is.
     """
-    weights = np.zeros(len(scale) + 1)
-    ridge = np.append(np.full(len(scale), penalty), 1e-6)
-    for _ in range(25):
-        slope, curve = ridge * weights, np.diag(ridge)
-        for start in range(0, len(features), 2000):
-            rows = np.hstack([features[start:start + 2000] * scale,
-                              np.ones((len(features[start:start + 2000]), 1))])
-            chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-            slope += rows.T @ (chance - labels[start:start + 2000])
-            curve += (rows * (chance * (1 - chance))[:, None]).T @ rows
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-4:
+    share = np.where(toxic == 1, 1, toxic.sum() / (len(toxic) - toxic.sum()))
+    share *= len(toxic) / share.sum()
+    ridge = np.append(np.full(len(ratio), PENALTY), 1e-6)
+    value = lambda weights: texts.sums(ratio * weights[:-1]) + weights[-1]
+    slope = lambda values: np.append(ratio * texts.gathered(values * texts.scale), values.sum())
+
+    def loss(weights: np.ndarray, total: np.ndarray) -> float:
+        return share @ (np.logaddexp(0, total) - toxic * total) + ridge @ weights ** 2 / 2
+
+    weights = np.zeros(len(ratio) + 1)
+    total = value(weights)
+    for _ in range(15):
+        chance = 1 / (1 + np.exp(-total))
+        curve = share * chance * (1 - chance)
+        step = _solve(lambda x: slope(curve * value(x)) + ridge * x,
+                      slope(share * (toxic - chance)) - ridge * weights)
+        change, before = value(step), loss(weights, total)
+        while loss(weights + step, total + change) > before and np.abs(change).max() > 1e-3:
+            step, change = step / 2, change / 2
+        weights, total = weights + step, total + change
+        if np.abs(change).max() < 1e-2:
             break
     return weights
 
@@ -112,44 +145,26 @@ def train_toxicity(documents: DataFrame, labels: DataFrame,
     """Fit the classifier on texts of ``documents`` with a ``toxic`` label of 0 or 1.
 
     ``labels`` has doc_id and toxic. With more than ``rows`` labels, those whose
-    ids hash lowest are used, so the sample is small enough to broadcast. Labels
-    that are null are left out. Without labels of both kinds every score is
+    ids hash lowest are used, so the sample is small enough to broadcast, and its distinct
+    words to be fitted on in one process. Labels that are null are left out; of repeated ones,
+    1 counts. Without labels of both kinds every score is
     their share, or one half if there are none.
     """
-    shared_dir(documents.sparkSession)
     sample = (labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    texts = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .select("text", "toxic").checkpoint())
-    counts = (texts.mapInArrow(_count_grams, "bucket long, clean long, toxic long")
-              .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .toPandas())
-    size = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+             .mapInArrow(_word_lists, "words array<string>, toxic int").toArrow().combine_chunks())
+    toxic = found.column("toxic").to_numpy().astype(np.float64)
     weights = np.zeros(1 << BUCKET_BITS, np.float32)
-    if len(size) < 2:
-        share = (size.get(1, 0) + 0.5) / (sum(size.values()) + 1)
+    if not 0 < toxic.sum() < len(toxic):
+        share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    clean, toxic = counts["clean"].to_numpy() + 1.0, counts["toxic"].to_numpy() + 1.0
-    ratio = np.log(toxic / toxic.sum()) - np.log(clean / clean.sum())
-    telling = np.abs(ratio) / np.sqrt(1 / toxic + 1 / clean)
-    best = np.argsort(-telling, kind="stable")[:KEPT_GRAMS]
-    bucket, ratio = counts["bucket"].to_numpy()[best], ratio[best]
-    place = np.full(1 << BUCKET_BITS, -1, np.int32)
-    place[bucket] = np.arange(len(bucket))
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_text_vector(text, place, len(bucket)).astype(np.uint16).tobytes()
-                     for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("toxic")],
-                                             ["vector", "toxic"])
-
-    fitted = texts.mapInArrow(vectors, "vector binary, toxic int").toPandas()
-    features = np.frombuffer(b"".join(fitted["vector"]), np.uint16).reshape(len(fitted), -1)
-    coefficients = _fit(features, ratio, fitted["toxic"].to_numpy())
-    weights[bucket] = coefficients[:-1] * ratio
-    return ToxicityModel(weights, float(coefficients[-1]))
+    texts = TrainingTexts(found.column("words").combine_chunks())
+    counts = [texts.gathered((toxic == label) * 1.0) for label in (0, 1)]
+    ratio = np.log((counts[1] + 1) / (counts[1] + 1).sum()) - np.log((counts[0] + 1) / (counts[0] + 1).sum())
+    coefficients = _fit(texts, ratio, toxic)
+    return ToxicityModel((coefficients[:-1] * ratio).astype(np.float32), float(coefficients[-1]))
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text",
@@ -164,11 +179,12 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text",
     def compute(texts: pa.Array) -> list[pa.Array]:
         weights, bias = shared.value.weights, shared.value.bias
         known.make_room()
-        parts = [set(WORDS((text or "").lower())) for text in texts.to_pylist()]
+        parts = list(map(distinct_words, texts.to_pylist()))
         if new := list(set().union(*parts) - known.keys()):
             owner, bucket = word_grams(new)
             known.learn(new, np.bincount(owner, weights[bucket], len(new)).tolist())
-        total = np.array([sum(sorted(map(known.__getitem__, words))) for words in parts]) + bias
+        total = np.array([sum(sorted(map(known.__getitem__, words))) / max(1, len(words)) ** 0.5
+                          for words in parts]) + bias
         return [pa.array(1 / (1 + np.exp(-np.clip(total, -700, 700))))]
 
     return add_columns(df, text, StructType([StructField(score, DoubleType(), False)]), compute)

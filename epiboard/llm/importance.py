@@ -42,22 +42,33 @@ def gram_buckets(texts: list[str | None], known: KnownWords) -> tuple[np.ndarray
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, known = np.zeros(BUCKETS, np.int64), KnownWords()
+    """How often each n-gram stands in all texts, and in those of the target."""
+    total, known = np.zeros((2, BUCKETS), np.int64), KnownWords()
     for batch in batches:
         for part in text_slices(batch, "text"):
-            buckets, _ = gram_buckets(part.column("text").to_pylist(), known)
-            total += np.bincount(buckets, minlength=BUCKETS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)],
-                                     ["bucket", "many"])
-
-
-def gram_model(texts: DataFrame) -> np.ndarray:
-    """Log probability of each hashed n-gram in the column ``text`` of all rows."""
-    counts = (texts.select("text").mapInArrow(_count, "bucket long, many long")
-              .groupBy("bucket").agg(F.sum("many").alias("many")).toPandas())
-    many = np.ones(BUCKETS)
-    many[counts["bucket"].to_numpy(int)] += counts["many"].to_numpy(int)
-    return np.log(many / many.sum())
+            buckets, owner = gram_buckets(part.column("text").to_pylist(), known)
+            wanted = part.column("target").to_numpy(zero_copy_only=False)[owner]
+            total += [np.bincount(buckets, minlength=BUCKETS),
+                      np.bincount(buckets[wanted], minlength=BUCKETS)]
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), *map(pa.array, total)],
+                                     ["bucket", "raw", "target"])
+
+
+def gram_models(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each hashed n-gram in the target text and in all text.
+
+    ``texts`` has the columns text and target, which is true for rows of the target;
+    null is false.
+    """
+    counts = (texts.select("text", F.coalesce("target", F.lit(False)).alias("target"))
+              .mapInArrow(_count, "bucket long, raw long, target long")
+              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
+    models = []
+    for name in ("target", "raw"):
+        many = np.ones(BUCKETS)
+        many[counts["bucket"].to_numpy(int)] += counts[name].to_numpy(int)
+        models.append(np.log(many / many.sum()))
+    return models[0], models[1]
 
 
 def add_importance(df: DataFrame, target: np.ndarray, raw: np.ndarray, text: str = "text",

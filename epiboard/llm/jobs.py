@@ -23,7 +23,7 @@ from epiboard.llm.decontaminate import find_benchmark_text
 from epiboard.llm.fill_in_middle import fill_in_middle, restored
 from epiboard.llm.filter_audit import audit_text_filters
 from epiboard.llm.hilbert_search import nearest_vectors
-from epiboard.llm.importance import add_importance, gram_model, resample
+from epiboard.llm.importance import add_importance, gram_models, resample
 from epiboard.llm.line_templates import drop_recurring_lines
 from epiboard.llm.piece_bpe import encode_pieces
 from epiboard.llm.secret_scan import PATTERN_KINDS, find_secrets
@@ -119,19 +119,23 @@ def nearest_vectors_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
 
 
-def resampled_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def resampled_documents_job(spark: SparkSession, sf_dir: str, target_rows: int = 100_000) -> DataFrame:
     """Documents drawn to resemble those labelled as good.
 
-    As many are drawn as there are good ones by the share among the labels.
+    As many are drawn as there are good ones by the share among the labels. The
+    target's model is counted on about ``target_rows`` of the good documents, those
+    whose ids hash lowest, so that their ids can be broadcast however many labels
+    there are; the raw text's model is counted on all documents.
     """
     documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, sf_dir, "labels")
-    good = labels.filter("quality = 1").select("doc_id").distinct()
-    weighed = add_importance(documents, gram_model(documents.join(good, "doc_id")),
-                             gram_model(documents)).drop("text")
-    share = labels.agg(F.avg("quality")).first()[0]
-    count = documents.count() if share is None else round(share * documents.count())
-    return resample(weighed, count)
+    labels = _table(spark, sf_dir, "labels").filter("doc_id IS NOT NULL")
+    share, good = labels.agg(F.avg("quality"), F.count_if(F.col("quality") == 1)).first()
+    taken = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < (1 << 32) * min(1.0, target_rows / max(1, good))
+    target = labels.filter((F.col("quality") == 1) & taken).select("doc_id", F.lit(True).alias("target")).distinct()
+    models = gram_models(documents.join(F.broadcast(target), "doc_id", "left"))
+    weighed = add_importance(documents, *models).drop("text")
+    everyone = documents.count()
+    return resample(weighed, everyone if share is None else round(share * everyone))
 
 
 def archived_pages_job(spark: SparkSession, sf_dir: str) -> DataFrame:

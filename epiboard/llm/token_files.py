@@ -16,6 +16,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,13 @@ FITTING = 0.95
 HEAD = struct.Struct("<IHHB")
 # Text is cut at blanks, and where letters or digits meet this punctuation. The
 # apostrophe and what combines with other characters stay with their neighbours,
-# and so does İ, whose small letter ends in a combining dot.
+# and so do İ, whose small letter ends in a combining dot, and letters that the
+# tokenizer's normal form splits into a letter and a mark.
+SPLIT = "İ" + "".join(letter for letter in map(chr, range(0x10000))
+                      if letter.isalpha() and len(normalize("NFC", letter)) > 1)
 APART = re.escape(',.!?;:%&*$#()"/@[]{}+-_~^\\')
 FOLLOWED = rf"(?=[ \n{APART}]|\Z)"
-WORDS = re.compile(rf"[A-Za-z]++{FOLLOWED}|[^\W_İ]++{FOLLOWED}|[{APART}]++(?=[^\W_]|[ \n]|\Z)|[^ \n]+"
+WORDS = re.compile(rf"[A-Za-z]++{FOLLOWED}|[^\W_{SPLIT}]++{FOLLOWED}|[{APART}]++(?=[^\W_]|[ \n]|\Z)|[^ \n]+"
                    ).findall
 
 

@@ -239,9 +239,9 @@ def remove_benchmark_text(df: DataFrame, benchmark: DataFrame, text: str = "text
     Documents that benchmark passages cover to more than ``coverage`` of their
     words are dropped; documents without any stay as they are.
     """
-    found = find_benchmark_text(df.select("*", F.col(text).alias("_whole")), benchmark, "_whole",
-                                window=window, cut="_clean")
+    own = df.select(F.struct(*df.columns).alias("_row"), F.col(text).alias("_whole"))
+    found = find_benchmark_text(own, benchmark, "_whole", window=window, cut="_clean")
     hits = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return (found.filter(hits <= coverage * F.col("n_words"))
-            .select(*(F.col("_clean").alias(name) if name == text else name
+            .select(*(F.col("_clean").alias(name) if name == text else F.col("_row")[name].alias(name)
                       for name in df.columns)))

@@ -77,3 +77,15 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(row) for row in remove_benchmark_text(documents, nothing).collect()] == [(1, "a b")]
     assert remove_benchmark_text(documents.limit(0), nothing).collect() == []
+
+
+def test_own_columns_stay(spark):
+    item = "one two three four five six seven eight nine ten"
+    documents = spark.createDataFrame([(1, f"Here is {item} and a good deal of other text, more than the item has words",
+                                        "own", 2.5, None), (2, item, "x", 0.5, "y")],
+                                      "n_words int, text string, hit_spans string, item_ids double, _clean string")
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    rows = remove_benchmark_text(documents, benchmark)
+    assert rows.dtypes == documents.dtypes
+    assert [tuple(row) for row in rows.collect()] == [
+        (1, "Here is  and a good deal of other text, more than the item has words", "own", 2.5, None)]

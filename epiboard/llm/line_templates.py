@@ -8,22 +8,21 @@ rarer in its place than the other words of its line is a variable field, in few
 lines as in many. Lines with the same template are repeats of each other,
 whatever their variable fields hold.
 
-Only hashes of lines and words are shuffled, and every count is summed before
-the shuffle, so a line that a large part of all documents shares costs no more
-than another.
+Only hashes of lines are shuffled, and those of words only for distinct lines in leaves
+where lines differ; they are wide enough for billions of lines. Every count is summed
+before the shuffle, and what frequent lines, words and templates are joined with is
+broadcast, so a line that a large part of all documents shares costs no more than another.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 from xxhash import xxh64_intdigest
 
 from epiboard.llm.columns import text_slices
@@ -44,56 +43,124 @@ LEAST_FIXED = 0.8
 FIXED_SHARE = 0.5
 
 
+# Places in the map of leaves whose lines differ, which every task holds (8 MB). With many more
+# leaves than places, words of more lines than needed are looked at; results stay the same.
+LEAF_BITS = 26
+
+
+def _masked(text: str | None) -> Iterator[tuple[int, list[bytes], int]]:
+    """Number and words of each line that has any, and the words by which it is plain.
+
+    A plain line of nothing but fields, such as a number, is taken as it is.
+    """
+    for number, line in enumerate((text or "").encode().split(b"\n")):
+        if words := line.split():
+            lacks = max(0, PLAIN_WORDS - len(words))
+            if DIGIT(line) and not (lacks and all(map(DIGIT, words))):
+                words = [FIELD if DIGIT(word) else word for word in words]
+            yield number, words, lacks
+
+
+def _leaf(words: list[bytes]) -> int:
+    return xxh64_intdigest(b" ".join(words[:DEPTH]), len(words))
+
+
+def _signed(hashes: list[int]) -> pa.Array:
+    return pa.array(np.array(hashes, np.uint64).view(np.int64))
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines of each document that have words.
 
-    leaf and content are hashes; words holds a short hash of each word after the
-    leading ones; again marks a line that its document already had; lacks is the
-    number of words by which a line is plain. A plain line of nothing but fields,
-    such as a number, is taken as it is.
+    leaf and content are hashes; again marks a line that its document already had.
     """
     for batch in batches:
         for part in text_slices(batch, "text"):
-            rows, places, ends = [], [], [0]
+            rows = []
             for row, text in enumerate(part.column("text").to_pylist()):
                 seen = set()
-                for number, line in enumerate((text or "").encode().split(b"\n")):
-                    words = line.split()
-                    if not words:
-                        continue
-                    lacks = max(0, PLAIN_WORDS - len(words))
-                    if DIGIT(line) and not (lacks and all(map(DIGIT, words))):
-                        words = [FIELD if DIGIT(word) else word for word in words]
+                for number, words, lacks in _masked(text):
                     content = xxh64_intdigest(b" ".join(words))
-                    leaf = xxh64_intdigest(b" ".join(words[:DEPTH]), len(words))
-                    rows.append((row, number, leaf, content, content in seen, lacks))
+                    rows.append((row, number, _leaf(words), content, content in seen, lacks))
                     seen.add(content)
-                    places += map(crc32, words[DEPTH:])
-                    ends.append(len(places))
             row, number, leaf, content, again, lacks = list(zip(*rows)) or [()] * 6
-            words = np.array(places, np.uint32).astype(np.uint16).view(np.int16)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(row, pa.int64())),
                  part.column("version").take(pa.array(row, pa.int64())), pa.array(number, pa.int32()),
-                 pa.array(np.array(leaf, np.uint64).view(np.int64)),
-                 pa.array(np.array(content, np.uint64).view(np.int64)), pa.array(again, pa.bool_()),
-                 pa.array(lacks, pa.int8()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words))],
-                ["doc_id", "version", "line", "leaf", "content", "again", "lacks", "words"])
+                 _signed(leaf), _signed(content), pa.array(again, pa.bool_()), pa.array(lacks, pa.int8())],
+                ["doc_id", "version", "line", "leaf", "content", "again", "lacks"])
+
+
+def _leaf_map(leaves: DataFrame) -> np.ndarray:
+    """One bit for each place that the hash of one of the leaves falls on."""
+    place = F.col("leaf").bitwiseAND(F.lit((1 << LEAF_BITS) - 1)) + 1
+    parts = leaves.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    found = np.zeros((1 << LEAF_BITS) // 8, np.uint8)
+    for part, bits in parts:
+        found[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return found
+
+
+def _words(documents: DataFrame, leaves: DataFrame) -> DataFrame:
+    """(content, leaf, words) of the distinct lines in ``leaves``, and perhaps some others.
+
+    words has a hash of each word after the leading ones, together with its place.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(_leaf_map(leaves))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = {}
+                for text in part.column("text").to_pylist():
+                    for _, words, _ in _masked(text):
+                        if len(words) <= DEPTH:
+                            continue
+                        leaf = _leaf(words)
+                        place = leaf & ((1 << LEAF_BITS) - 1)
+                        if bits[place >> 3] >> (place & 7) & 1:
+                            content = xxh64_intdigest(b" ".join(words))
+                            if content not in found:
+                                found[content] = leaf, [xxh64_intdigest(word, at) for at, word in
+                                                        enumerate(words[DEPTH:])]
+                ends = np.cumsum([0, *(len(words) for _, words in found.values())])
+                yield pa.RecordBatch.from_arrays(
+                    [_signed(list(found)), _signed([leaf for leaf, _ in found.values()]),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                              _signed([word for _, words in found.values() for word in words]))],
+                    ["content", "leaf", "words"])
+
+    return (documents.select("text").mapInArrow(run, "content long, leaf long, words array<long>")
+            .groupBy("content", "leaf").agg(F.any_value("words").alias("words")))
+
+
+def _join_evenly(rows: DataFrame, table: DataFrame, keys: list[str], share: float = 1e-4) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row for each key and, in ``rows``, how many have it.
+
+    Keys that more than ``share`` of all rows have are broadcast, at most 1 / ``share`` of them, so none
+    of their rows meet in one task. Both tables are read twice.
+    """
+    total = table.agg(F.sum("rows")).first()[0] or 0
+    frequent = F.col("rows") > share * total
+    few = F.broadcast(table.filter(frequent))
+    often = rows.join(few, keys)
+    rare = rows.join(few.select(*keys), keys, "left_anti").join(table.filter(~frequent), keys)
+    return often.unionByName(rare).drop("rows")
 
 
 def _common_words(contents: DataFrame, least_documents: int) -> DataFrame:
     """Contents most of whose words recur in their places within the leaf.
 
-    ``words`` numbers each word together with its place. ``common`` has those
-    that recur, with the number of lines that have each, and ``lines`` the number
-    that have the rarest of the words that must be fixed.
+    ``common`` has the words that recur, with the number of lines that have each, and
+    ``lines`` the number that have the rarest of the words that must be fixed.
     """
     places = contents.select("leaf", "content", "many", "size", F.explode("words").alias("word"))
-    counts = (places.groupBy("leaf", "word").agg(F.sum("many").alias("lines"))
-              .filter(F.col("lines") >= least_documents))
+    counts = (places.groupBy("leaf", "word").agg(F.sum("many").alias("lines"), F.count(F.lit(1)).alias("rows"))
+              .filter(F.col("lines") >= least_documents).checkpoint())
     needed = F.greatest(F.lit(1), F.ceil(LEAST_FIXED * (F.col("size") + DEPTH)).cast("int") - DEPTH)
-    return (places.join(counts, ["leaf", "word"])
+    return (_join_evenly(places, counts, ["leaf", "word"])
             .groupBy("leaf", "content", "many", "size")
             .agg(F.sort_array(F.collect_list(F.struct("lines", "word")), asc=False).alias("common"))
             .withColumn("lines", F.get("common", needed - 1)["lines"])
@@ -109,36 +176,32 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     """
     shared_dir(documents.sparkSession)
     lines = documents.select("doc_id", "version", "text").mapInArrow(
-        _lines, "doc_id long, version long, line int, leaf long, content long, again boolean, "
-                "lacks byte, words array<smallint>").persist(StorageLevel.DISK_ONLY)
+        _lines, "doc_id long, version long, line int, leaf long, content long, again boolean, lacks byte").checkpoint()
     least = least_documents * F.pow(F.lit(2), F.col("lacks"))
-    # Only leaves that enough lines reach can hold a template that recurs.
-    leaves = (lines.filter("NOT again").groupBy("leaf", "lacks").agg(F.count(F.lit(1)).alias("many"))
-              .filter(F.col("many") >= least).select("leaf"))
-    lines_in_leaves = lines.join(leaves, "leaf").checkpoint()
-    lines.unpersist()
-    contents = lines_in_leaves.filter("NOT again").groupBy("leaf", "content").agg(
-        F.any_value("words").alias("words"), F.count(F.lit(1)).alias("many")).checkpoint()
+    contents = lines.groupBy("leaf", "content").agg(
+        F.count_if(~F.col("again")).alias("many"), F.count(F.lit(1)).alias("rows")).checkpoint()
     # In a leaf with a single content nothing varies.
-    mixed = contents.groupBy("leaf").agg(F.count(F.lit(1)).alias("_kinds")).filter("_kinds > 1")
-    varied = contents.join(mixed.select("leaf"), "leaf").select(
-        "leaf", "content", "many", F.size("words").alias("size"),
-        F.transform("words", lambda word, place: place.cast("long") * 65536 + word).alias("words"))
+    mixed = contents.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    varied = _words(documents, mixed).join(contents, ["leaf", "content"]).select(
+        "leaf", "content", "many", F.size("words").alias("size"), "words").checkpoint()
     # Lines of one template are about as common by most of their words. Counted among
     # themselves, they don't take a field's value for fixed because other templates have it.
     parents = _common_words(varied, least_documents).select(
         F.xxhash64("leaf", "lines").alias("leaf"), "content", "many", "size",
         F.col("common.word").alias("words")).checkpoint()
     general = _common_words(parents, least_documents).select("content", F.xxhash64("leaf", F.filter(
-        "common", lambda word: word["lines"] > FIXED_SHARE * F.col("lines"))).alias("template"))
-    alone = (contents.join(mixed.select("leaf"), "leaf", "left_anti")
-             .select("content", F.col("content").alias("template")))
-    marked = (lines_in_leaves.select("doc_id", "version", "line", "content", "lacks")
-              .join(general.union(alone).checkpoint(), "content"))
-    first = (marked.groupBy("template", "lacks", "doc_id").agg(F.lit(1).alias("_one"))
-             .groupBy("template", "lacks").agg(F.min("doc_id").alias("first"), F.count("_one").alias("many"))
-             .filter(F.col("many") >= least).drop("many", "lacks"))
-    return (marked.join(first, "template").filter("doc_id != first")
+        "common", lambda word: word["lines"] > FIXED_SHARE * F.col("lines"))).alias("general"))
+    alone = F.when(F.col("many") >= least_documents, F.col("content"))
+    templates = (contents.join(general, "content", "left")
+                 .select("content", F.coalesce("general", alone).alias("template"), "rows")
+                 .filter(F.col("template").isNotNull()).checkpoint())
+    marked = _join_evenly(lines.select("doc_id", "version", "line", "content", "lacks"), templates,
+                          ["content"]).checkpoint()
+    first = (marked.groupBy("template", "lacks", "doc_id").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy("template", "lacks").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("many"),
+                                               F.sum("rows").alias("rows"))
+             .filter(F.col("many") >= least).drop("many", "lacks").checkpoint())
+    return (_join_evenly(marked, first, ["template"]).filter("doc_id != first")
             .select("doc_id", "version", "line", "template"))
 
 

@@ -1,3 +1,7 @@
+import random
+from collections import Counter, defaultdict
+from math import ceil
+
 from epiboard.llm.line_templates import drop_recurring_lines
 
 SHARED = "This passage stands in several documents and names nobody at all"
@@ -88,3 +92,68 @@ def test_tables(spark, sf001):
             alike = [other for other, others in leaves[len(words), *words[:4]] if other < name
                      and sum(map(str.__eq__, words, others)) >= 0.8 * len(words)]
             assert alike
+
+
+def test_lines_that_differ_in_their_last_word_stay(spark):
+    # Made-up lines with the same leading words; each stands in one document.
+    dice = random.Random(1)
+    names = sorted({"".join(dice.choices("abcdefghijklmnop", k=9)) for _ in range(6000)})
+    texts = [(n, f"The letter was for {name}") for n, name in enumerate(names)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert rows_of(drop_recurring_lines(df)) == dict(texts)
+
+
+def plain_drop(texts):
+    """The rules stated over whole words, with everything in memory."""
+    lines = []
+    for name, text in texts.items():
+        for number, line in enumerate(text.split("\n")):
+            if words := line.split():
+                digits = [any(map(str.isdigit, word)) for word in words]
+                if not (len(words) < 5 and all(digits)):
+                    words = ["<*>" if digit else word for word, digit in zip(words, digits)]
+                lines.append((name, number, tuple(words)))
+    many = Counter(words for _, words in {(name, words) for name, _, words in lines})
+
+    def common(groups):
+        """Each content's recurring words by number of lines, and the lines of its rarest fixed word."""
+        counts = Counter()
+        for group, words, places in groups:
+            for place in places:
+                counts[group, place] += many[words]
+        found = {}
+        for group, words, places in groups:
+            kept = sorted(((counts[group, place], place) for place in places if counts[group, place] > 1), reverse=True)
+            needed = max(1, ceil(0.8 * len(words)) - 4)
+            if len(kept) >= needed:
+                found[words] = group, kept, kept[needed - 1][0]
+        return found
+
+    first = common([((len(words), *words[:4]), words, list(enumerate(words[4:]))) for words in many])
+    second = common([((group, least), words, [place for _, place in kept])
+                     for words, (group, kept, least) in first.items()])
+    template = {words: words for words in many if many[words] > 1}
+    template |= {words: (group, frozenset(place for count, place in kept if count > 0.5 * least))
+                 for words, (group, kept, least) in second.items()}
+    owners = defaultdict(set)
+    for name, _, words in lines:
+        if words in template:
+            owners[template[words]].add(name)
+    gone = {(name, number) for name, number, words in lines if words in template
+            and len(having := owners[template[words]]) >= 2 ** max(1, 6 - len(words)) and name != min(having)}
+    return {name: "\n".join(line for number, line in enumerate(text.split("\n")) if (name, number) not in gone)
+            for name, text in texts.items()}
+
+
+def test_equals_plain_rules(spark, sf001):
+    dice = random.Random(8)
+    # Made-up lines of few words, so that leaves, fields and templates mix in many ways.
+    line = lambda: " ".join([dice.choice(["a b c d", "a b c e", "x y", "7 b c d"]),
+                             *dice.choices(["k", "l", "m", "n", "12", f"own{dice.randrange(900)}"], k=dice.randrange(6))])
+    texts = {n: "\n".join(line() for _ in range(dice.randrange(6))) for n in range(300)}
+    texts[300] = "A long text repeats itself in every line\n" * 60_000
+    texts[301] = "A long text repeats itself in every line"
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert rows_of(drop_recurring_lines(df)) == plain_drop(texts)
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").filter("text IS NOT NULL")
+    assert rows_of(drop_recurring_lines(documents)) == plain_drop(rows_of(documents))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -103,9 +104,9 @@ def _leaf_map(leaves: DataFrame) -> np.ndarray:
 
 
 def _words(documents: DataFrame, leaves: DataFrame) -> DataFrame:
-    """(content, leaf, words) of the distinct lines in ``leaves``, and perhaps some others.
+    """(content, words) of the distinct lines in ``leaves``, and perhaps some others.
 
-    words has a hash of each word after the leading ones, together with its place.
+    words has a hash of each word after the leading ones, together with its leaf and place.
     """
     shared = documents.sparkSession.sparkContext.broadcast(_leaf_map(leaves))
 
@@ -123,17 +124,16 @@ def _words(documents: DataFrame, leaves: DataFrame) -> DataFrame:
                         if bits[place >> 3] >> (place & 7) & 1:
                             content = xxh64_intdigest(b" ".join(words))
                             if content not in found:
-                                found[content] = leaf, [xxh64_intdigest(word, at) for at, word in
-                                                        enumerate(words[DEPTH:])]
-                ends = np.cumsum([0, *(len(words) for _, words in found.values())])
+                                found[content] = [xxh64_intdigest(word, (leaf + at) % (1 << 64))
+                                                  for at, word in enumerate(words[DEPTH:])]
+                ends = np.cumsum([0, *map(len, found.values())])
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(list(found)), _signed([leaf for leaf, _ in found.values()]),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                              _signed([word for _, words in found.values() for word in words]))],
-                    ["content", "leaf", "words"])
+                    [_signed(list(found)), pa.ListArray.from_arrays(
+                        pa.array(ends, pa.int32()), _signed(list(chain.from_iterable(found.values()))))],
+                    ["content", "words"])
 
-    return (documents.select("text").mapInArrow(run, "content long, leaf long, words array<long>")
-            .groupBy("content", "leaf").agg(F.any_value("words").alias("words")))
+    return (documents.select("text").mapInArrow(run, "content long, words array<long>")
+            .groupBy("content").agg(F.any_value("words").alias("words")))
 
 
 def _join_evenly(rows: DataFrame, table: DataFrame, keys: list[str], share: float = 1e-4) -> DataFrame:
@@ -156,13 +156,14 @@ def _common_words(contents: DataFrame, least_documents: int) -> DataFrame:
     ``common`` has the words that recur, with the number of lines that have each, and
     ``lines`` the number that have the rarest of the words that must be fixed.
     """
-    places = contents.select("leaf", "content", "many", "size", F.explode("words").alias("word"))
-    counts = (places.groupBy("leaf", "word").agg(F.sum("many").alias("lines"), F.count(F.lit(1)).alias("rows"))
+    counts = (contents.select("many", F.explode("words").alias("word")).groupBy("word")
+              .agg(F.sum("many").alias("lines"), F.count(F.lit(1)).alias("rows"))
               .filter(F.col("lines") >= least_documents).checkpoint())
+    places = contents.select("content", F.explode("words").alias("word"))
+    common = (_join_evenly(places, counts, ["word"]).groupBy("content")
+              .agg(F.sort_array(F.collect_list(F.struct("lines", "word")), asc=False).alias("common")))
     needed = F.greatest(F.lit(1), F.ceil(LEAST_FIXED * (F.col("size") + DEPTH)).cast("int") - DEPTH)
-    return (_join_evenly(places, counts, ["leaf", "word"])
-            .groupBy("leaf", "content", "many", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("lines", "word")), asc=False).alias("common"))
+    return (common.join(contents.select("content", "many", "size"), "content")
             .withColumn("lines", F.get("common", needed - 1)["lines"])
             .filter(F.col("lines").isNotNull()))
 
@@ -182,15 +183,16 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
         F.count_if(~F.col("again")).alias("many"), F.count(F.lit(1)).alias("rows")).checkpoint()
     # In a leaf with a single content nothing varies.
     mixed = contents.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    varied = _words(documents, mixed).join(contents, ["leaf", "content"]).select(
-        "leaf", "content", "many", F.size("words").alias("size"), "words").checkpoint()
+    varied = _words(documents, mixed).join(contents, "content").select(
+        "content", "many", F.size("words").alias("size"), "words").checkpoint()
     # Lines of one template are about as common by most of their words. Counted among
     # themselves, they don't take a field's value for fixed because other templates have it.
     parents = _common_words(varied, least_documents).select(
-        F.xxhash64("leaf", "lines").alias("leaf"), "content", "many", "size",
-        F.col("common.word").alias("words")).checkpoint()
-    general = _common_words(parents, least_documents).select("content", F.xxhash64("leaf", F.filter(
-        "common", lambda word: word["lines"] > FIXED_SHARE * F.col("lines"))).alias("general"))
+        "content", "many", "size",
+        F.transform("common", lambda word: F.xxhash64(word["word"], "lines")).alias("words")).checkpoint()
+    general = _common_words(parents, least_documents).select("content", F.xxhash64(F.array_sort(F.transform(
+        F.filter("common", lambda word: word["lines"] > FIXED_SHARE * F.col("lines")),
+        lambda word: word["word"]))).alias("general"))
     alone = F.when(F.col("many") >= least_documents, F.col("content"))
     templates = (contents.join(general, "content", "left")
                  .select("content", F.coalesce("general", alone).alias("template"), "rows")

@@ -71,29 +71,37 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class TrainingTexts:
-    """n-grams of training texts as sparse matrices: texts by words, and words by n-grams."""
+    """n-grams of training texts as sparse matrices: texts by words, and words by n-grams.
 
-    def __init__(self, words: pa.ListArray):
-        self.counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    Words are taken in parts, which keeps the memory for their n-grams small.
+    """
+
+    def __init__(self, words: pa.ListArray, part: int = 50_000):
+        self.counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
-        self.word = coded.indices.to_numpy()
-        owner, bucket = word_grams(coded.dictionary.to_pylist())
-        order = np.argsort(owner, kind="stable")
-        self.bucket = bucket[order].astype(np.int32)
-        self.grams = np.bincount(owner, minlength=len(coded.dictionary))
+        self.word = coded.indices.to_numpy().copy()
         self.text = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
         self.scale = 1 / np.sqrt(np.maximum(self.counts, 1))
+        self.words = len(coded.dictionary)
+        # For each part, its n-grams in the order of its words, and how many each word has.
+        self.parts = []
+        for start in range(0, self.words, part):
+            owner, bucket = word_grams(coded.dictionary.slice(start, part).to_pylist())
+            self.parts.append((bucket[np.argsort(owner, kind="stable")].astype(np.int32), np.bincount(owner)))
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """Each text's sum of the weights of its n-grams."""
-        ends = np.cumsum(self.grams)
-        by_word = np.add.reduceat(weights[self.bucket], ends - self.grams) if len(ends) else np.zeros(0)
+        by_word = np.concatenate([np.zeros(0), *(np.add.reduceat(weights[bucket], np.cumsum(many) - many)
+                                                 for bucket, many in self.parts)])
         return np.bincount(self.text, by_word[self.word], len(self.counts)) * self.scale
 
     def gathered(self, values: np.ndarray) -> np.ndarray:
         """Each n-gram's sum of the values of its texts."""
-        by_word = np.bincount(self.word, values[self.text], len(self.grams))
-        return np.bincount(self.bucket, np.repeat(by_word, self.grams), 1 << BUCKET_BITS)
+        by_word, total, start = np.bincount(self.word, values[self.text], self.words), np.zeros(1 << BUCKET_BITS), 0
+        for bucket, many in self.parts:
+            total += np.bincount(bucket, np.repeat(by_word[start:start + len(many)], many), len(total))
+            start += len(many)
+        return total
 
 
 def _solve(product: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, steps: int = 30) -> np.ndarray:
@@ -154,13 +162,16 @@ def train_toxicity(documents: DataFrame, labels: DataFrame,
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .mapInArrow(_word_lists, "words array<string>, toxic int").toArrow().combine_chunks())
-    toxic = found.column("toxic").to_numpy().astype(np.float64)
+             .mapInArrow(_word_lists, "words array<string>, toxic int").toArrow())
+    toxic, words = found.column("toxic").to_numpy().astype(np.float64), found.column("words")
+    del found
     weights = np.zeros(1 << BUCKET_BITS, np.float32)
     if not 0 < toxic.sum() < len(toxic):
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    texts = TrainingTexts(found.column("words").combine_chunks())
+    texts = TrainingTexts(words.combine_chunks())
+    del words
+    pa.default_memory_pool().release_unused()
     counts = [texts.gathered((toxic == label) * 1.0) for label in (0, 1)]
     ratio = np.log((counts[1] + 1) / (counts[1] + 1).sum()) - np.log((counts[0] + 1) / (counts[0] + 1).sum())
     coefficients = _fit(texts, ratio, toxic)

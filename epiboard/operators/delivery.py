@@ -22,7 +22,7 @@ def committed_ranges(batches: DataFrame) -> DataFrame:
     return batches.join(unfinished, "batch_id", "left_anti")
 
 
-def _block(offset: Column) -> Column:
+def offset_block(offset: Column) -> Column:
     return F.floor(offset / BLOCK)
 
 
@@ -45,8 +45,8 @@ def _read_steps(ranges: DataFrame) -> DataFrame:
     along = Window.partitionBy(*keys).orderBy("at")
     steps = changes.select(*keys, "at", F.sum("change").over(along).alias("reads"),
                            F.coalesce(F.lead("at").over(along), F.col("at") + 1).alias("next"))
-    return (steps.withColumn("block", F.explode(F.sequence(_block(F.col("at")),
-                                                           _block(F.col("next") - 1))))
+    return (steps.withColumn("block", F.explode(F.sequence(offset_block(F.col("at")),
+                                                           offset_block(F.col("next") - 1))))
             .select(*keys, "block", F.greatest("at", F.col("block") * BLOCK).alias("offset"),
                     "reads"))
 
@@ -60,7 +60,7 @@ def ledger_delivery_audit(log: DataFrame, batches: DataFrame) -> DataFrame:
     # One row for each topic partition.
     ends = F.broadcast(ranges.groupBy("topic", "partition").agg(
         F.max("until_offset").alias("end")))
-    messages = log.select("topic", "partition", _block(F.col("offset")).alias("block"), "offset",
+    messages = log.select("topic", "partition", offset_block(F.col("offset")).alias("block"), "offset",
                           F.lit(None).cast("bigint").alias("reads"), F.lit(1).alias("message"))
     before = (Window.partitionBy("topic", "partition", "block").orderBy("offset", "message")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

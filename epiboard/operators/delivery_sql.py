@@ -1,4 +1,6 @@
-"""The delivery audit stated independently in SQL (DuckDB dialect)."""
+"""The delivery audit and the batches' folded ledgers stated independently in SQL (DuckDB dialect)."""
+
+from epiboard.operators.supply_sql import _LEDGER, _SIGNED, _WITH_MOVEMENTS
 
 LEDGER_DELIVERY_AUDIT_SQL = """
 WITH committed AS (
@@ -20,3 +22,20 @@ SELECT c.topic, c.partition, COUNT(*) AS messages,
        CAST(COALESCE(SUM(reads - 1) FILTER (reads > 1), 0) AS BIGINT) AS extra_reads
 FROM counted c LEFT JOIN ends e ON c.topic = e.topic AND c.partition = e.partition
 GROUP BY c.topic, c.partition"""
+
+
+_BATCH_LEDGER = _LEDGER.format(signed=_SIGNED.replace("SELECT", "SELECT batch_id,", 1).replace(
+    "FROM movements", "FROM read"), where="").replace("SELECT item", "SELECT batch_id, item", 1).replace(
+    "GROUP BY item", "GROUP BY batch_id, item")
+
+SUPPLY_LEDGER_COMPACTION_SQL = _WITH_MOVEMENTS + f""", committed AS (
+  SELECT batch_id FROM ledger_batches GROUP BY batch_id HAVING COUNT(*) = COUNT(committed_at)
+), read AS (
+  SELECT c.batch_id, m.* FROM movements m, committed c WHERE EXISTS (
+    SELECT 1 FROM ledger_batches b WHERE b.batch_id = c.batch_id AND b.topic = 'item_data'
+    AND b.partition = m.partition AND b.from_offset <= m."offset" AND m."offset" < b.until_offset)
+), deltas AS ({_BATCH_LEDGER})
+SELECT (SELECT COUNT(*) FROM committed) AS batches, COUNT(*) AS rows_before,
+       COUNT(DISTINCT item) + COALESCE(MAX(CAST(item IS NULL AS INTEGER)), 0) AS rows_after,
+       """ + ", ".join(f"CAST(COALESCE(SUM({name}), 0) AS BIGINT) AS {name}" for name in (
+    "purchased", "allocated", "donated", "consumed", "demanded", "stock")) + " FROM deltas"

@@ -123,12 +123,17 @@ def _counts(s: Column) -> list[Column]:
 
 def province_snapshot_records(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     """One record per payload element of each accepted page, without its cities."""
-    rows = _accepted(pages, script_id).select("page_id", "date_id",
-                                              F.posexplode("_pv").alias("pos", "x"))
+    return province_records_of(parsed_pages(pages, script_id))
+
+
+def province_records_of(parsed: DataFrame, *more: str) -> DataFrame:
+    """The province records of :func:`parsed_pages` output, with ``more`` columns of their pages."""
+    rows = parsed.filter(F.col("reason").isNull()).select("page_id", "date_id", *more,
+                                                          F.posexplode("_pv").alias("pos", "x"))
     p = F.col("x.p")
     return rows.select("page_id", "pos", "date_id", p["provinceShortName"].alias("province"),
                        p["locationId"].alias("location_id"),
-                       p["statisticsData"].alias("history_url"), *_counts(p))
+                       p["statisticsData"].alias("history_url"), *_counts(p), *more)
 
 
 def city_snapshot_records(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
@@ -209,10 +214,6 @@ def _doc_status(docs: DataFrame) -> DataFrame:
                      all_present(F.col("_b.objects")).alias("data_objects"))
 
 
-def history_referrers(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
-    return _referrers(province_snapshot_records(pages, script_id))
-
-
 def _referrers(provinces: DataFrame) -> DataFrame:
     return (provinces
             .filter(F.col("history_url").isNotNull())
@@ -222,25 +223,25 @@ def _referrers(provinces: DataFrame) -> DataFrame:
 
 def history_feed(pages: DataFrame, docs: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     """Dated province records expanded from each referred province's history document."""
-    return _expand_histories(history_referrers(pages, script_id), docs)
+    return history_records(province_snapshot_records(pages, script_id), docs).drop("fetched_at", "pos")
 
 
-def _expand_histories(referrers: DataFrame, docs: DataFrame) -> DataFrame:
-    """The records of each referrer's history document.
+def history_records(provinces: DataFrame, docs: DataFrame) -> DataFrame:
+    """The records of each history document that ``provinces`` refer to, with its fetch time
+    and their place in it.
 
     Per URL the newest usable document counts; the join is between two
     URL-level tables, both bounded by the number of history URLs.
     """
     latest = (_doc_status(docs).filter("data_objects").groupBy("url")
-              .agg(F.max_by("_data", "fetched_at").alias("_data")))
-    rows = referrers.join(latest, "url")
-    elems = rows.select("url", "province", "location_id",
-                        F.explode("_data").alias("_h"))
+              .agg(F.max_by(F.struct("_data", "fetched_at"), "fetched_at").alias("_doc")))
+    elems = _referrers(provinces).join(latest, "url").select(
+        "url", "province", "location_id", "_doc.fetched_at", F.posexplode("_doc._data").alias("pos", "_h"))
     return elems.select(
         F.col("url").alias("source_url"), F.col("_h.dateId").alias("date_id"), "province",
         "location_id",
         *[F.when(count_ok(F.col(f"_h.{w}")), count_value(F.col(f"_h.{w}"))).alias(c)
-          for w, c in schemas.COUNT_FIELDS])
+          for w, c in schemas.COUNT_FIELDS], "fetched_at", "pos")
 
 
 def province_history_coverage(pages: DataFrame, docs: DataFrame,
@@ -253,7 +254,7 @@ def province_history_coverage(pages: DataFrame, docs: DataFrame,
     shared_dir(pages.sparkSession)
     provinces = (province_snapshot_records(pages, script_id)
                  .select("date_id", "province", "location_id", "history_url").distinct().checkpoint())
-    history = _expand_histories(_referrers(provinces), docs)
+    history = history_records(provinces, docs)
     days = (provinces.select("province", "date_id", F.lit(True).alias("snapshot"))
             .unionByName(history.select("province", "date_id", F.lit(False).alias("snapshot")))
             .filter(F.col("date_id").isNotNull())

@@ -37,20 +37,28 @@ DEFAULT_AS_OF = dt.datetime(2022, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_RUNWAY_END = dt.datetime(2022, 12, 31, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def signed_movements(movements: DataFrame) -> DataFrame:
-    """Each movement spread into its kind's column and the stock change."""
+def _spread(movements: DataFrame, *kept: str) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     cols = [F.when(F.col("kind") == kind, F.col("quantity") * sign).otherwise(zero).alias(name)
             for kind, name, sign in KIND_COLUMNS]
-    spread = movements.select("partition", "offset", "msg_time", "item", *cols)
     stock = sum((F.col(name) for _, name, _ in KIND_COLUMNS[1:]), F.col(KIND_COLUMNS[0][1]))
-    return spread.withColumn("stock", stock)
+    return movements.select(*kept, *cols).withColumn("stock", stock)
+
+
+def signed_movements(movements: DataFrame) -> DataFrame:
+    """Each movement spread into its kind's column and the stock change."""
+    return _spread(movements, "partition", "offset", "msg_time", "item")
+
+
+def ledger_by(movements: DataFrame, *keys: str) -> DataFrame:
+    """64-bit totals of the signed columns for each combination of ``keys``."""
+    return (_spread(movements, *keys).groupBy(*keys)
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in LEDGER_COLUMNS]))
 
 
 def supply_ledger(movements: DataFrame) -> DataFrame:
     """Per-item 64-bit totals of the signed columns; a null item is one row."""
-    return (signed_movements(movements).groupBy("item")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in LEDGER_COLUMNS]))
+    return ledger_by(movements, "item")
 
 
 def supply_ledger_as_of(movements: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -192,19 +192,13 @@ def recent_days(national: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
             .select("date_id", "date", *MEASURES))
 
 
-def to_series(rows: DataFrame, order_by: str, cols: list[str]) -> DataFrame:
-    """One row of aligned arrays, ascending by ``order_by``; no rows give empty arrays.
+def _series(rows: DataFrame, order_col: str, out_names: dict[str, str]) -> DataFrame:
+    """One row of aligned arrays, ascending by ``order_col``; no rows give empty arrays.
 
     One ``collect_list`` of structs keeps the arrays aligned (separate lists
     would drop nulls independently). Callers bound the input first: a day,
     a province, a 30-day window.
     """
-    packed = F.sort_array(F.collect_list(F.struct(order_by, *cols)))
-    return rows.agg(packed.alias("_s")).select(
-        *[F.col(f"_s.{c}").alias(c) for c in [order_by, *cols]])
-
-
-def _series(rows: DataFrame, order_col: str, out_names: dict[str, str]) -> DataFrame:
     packed = F.sort_array(F.collect_list(F.struct(order_col, *MEASURES)))
     return rows.agg(packed.alias("_s"), F.max("date_id").alias("_day")).select(
         *[F.col(f"_s.{src}").alias(dst) for src, dst in out_names.items()], "_day")

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiboard.functions.dates import calendar_over
-from epiboard.operators import (case_quality, cases, decode, delivery, elements, offsets,
+from epiboard.operators import (archive, case_quality, cases, decode, delivery, elements, offsets,
                                  snapshots, supply)
+from epiboard.operators.batch_ledgers import batch_ledgers
 from epiboard.plans import case_tables as ct
+from epiboard.plans.dashboard import chart_documents
 from epiboard.session import run_dir, shared_dir
+from epiboard.sources.folds import fold_batches, read_deltas, read_fold
 from epiboard.sources.logs import (read_consumer_offsets, read_history_docs,
                                    read_ledger_batches, read_pages, read_topic_log,
                                    read_topic_stream, segments_glob, table_path)
@@ -189,6 +192,14 @@ def focus_city_series_job(spark, tables_dir):
     return ct.focus_city_series(t["focus_city_daily"], t["national_daily"])
 
 
+def dashboard_export_job(spark, tables_dir):
+    """The six JSON documents that the dashboard's charts load, one file for each chart."""
+    documents = chart_documents(case_tables(spark, tables_dir),
+                                supply.supply_ledger(supply_movements(spark, tables_dir))).coalesce(1).checkpoint()
+    documents.write.partitionBy("chart").text(f"{run_dir(spark, 'dashboard')}/charts")
+    return documents
+
+
 # --- case quality and trends ----------------------------------------------
 
 def formatted_time_job(spark, tables_dir):
@@ -326,6 +337,26 @@ def ledger_delivery_audit_job(spark, tables_dir):
         read_ledger_batches(spark, table_path(tables_dir, "ledger_batches")))
 
 
+def supply_ledger_compaction_job(spark, tables_dir, out=None):
+    """Fold the ledgers of all committed batches into one; report batches and rows.
+
+    ``out`` names a lasting folder, in which a later run folds only batches that were open before.
+    """
+    out = out or run_dir(spark, "ledger-folds")
+    batches = read_ledger_batches(spark, table_path(tables_dir, "ledger_batches"))
+    committed = delivery.committed_ranges(batches).select("batch_id").distinct()
+    deltas, folds, schema = f"{out}/batches", f"{out}/folds", supply_streams.LEDGER_TOTALS
+    (batch_ledgers(supply_log(spark, tables_dir), batches)
+     .write.mode("overwrite").partitionBy("batch_id").parquet(deltas))
+    fold_batches(spark, deltas, folds, schema, committed, ["item"])
+    rows, held = read_fold(spark, folds, schema)
+    before = read_deltas(spark, deltas, schema).join(held, "batch_id").agg(F.count(F.lit(1)).alias("rows_before"))
+    totals = rows.agg(F.count(F.lit(1)).alias("rows_after"), *[
+        F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in supply.LEDGER_COLUMNS])
+    # Three tables of one row.
+    return held.agg(F.count(F.lit(1)).alias("batches")).crossJoin(before).crossJoin(totals)
+
+
 # --- snapshot pages and histories ------------------------------------------
 
 def area_pages(spark, tables_dir):
@@ -403,6 +434,26 @@ def province_history_coverage_job(spark, tables_dir):
                                                history_docs(spark, tables_dir))
 
 
+def case_archive_rebuild_job(spark, tables_dir):
+    """Rebuild the province series and the national totals from archived pages and histories.
+
+    Pages are parsed once. Rejected ones, the series and the totals are written below the
+    shared folder, and the series is returned.
+    """
+    shared_dir(spark)
+    out = run_dir(spark, "archive")
+    without_cities = F.transform("_pv", lambda x: F.struct(x["p"].dropFields("cities").alias("p")))
+    parsed = snapshots.parsed_pages(area_pages(spark, tables_dir)).select(
+        "page_id", "date_id", "fetched_at", "reason", without_cities.alias("_pv")).checkpoint()
+    snapshots.rejects_of(parsed).write.parquet(f"{out}/rejects")
+    provinces = snapshots.province_records_of(parsed, "fetched_at")
+    archive.province_series(provinces, snapshots.history_records(provinces, history_docs(spark, tables_dir))
+                            ).write.parquet(f"{out}/province_series")
+    series = spark.read.parquet(f"{out}/province_series")
+    archive.national_series(series).write.parquet(f"{out}/national_series")
+    return series
+
+
 def crawl_calendar_job(spark, tables_dir):
     """Calendar attributes of every day from the first to the last crawl day."""
     return calendar_over(area_pages(spark, tables_dir), "date_id")

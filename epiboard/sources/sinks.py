@@ -25,6 +25,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    if not path_exists(spark, folder):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(root)]
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one batch of rows to its own folder, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
@@ -35,18 +44,9 @@ COMPACTED = "_compacted"
 
 def _latest_base(spark: SparkSession, table: str) -> int | None:
     """The batch id up to which the newest complete compaction of ``table`` reaches."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{table}/{COMPACTED}")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
+    root = f"{table}/{COMPACTED}"
+    return max((int(name.partition("=")[2]) for name in child_names(spark, root)
+                if name.startswith("upto=") and path_exists(spark, f"{root}/{name}/_SUCCESS")), default=None)
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
@@ -73,12 +73,7 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
 
 def _complete_upto(spark: SparkSession, table: str) -> int | None:
     """The newest batch that is written in full, as are all batches before it."""
-    if not path_exists(spark, table):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    names = child_names(spark, table)
     upto = None
     for number in sorted(int(name.partition("=")[2]) for name in names
                          if name.startswith(f"{BATCH_COL}=")):

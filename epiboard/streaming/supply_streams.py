@@ -20,10 +20,9 @@ from epiboard.operators.offsets import DEFAULT_GROUP, next_offsets, resume_messa
 from epiboard.operators.supply import LEDGER_COLUMNS, signed_movements, supply_ledger
 from epiboard.sources.sinks import compact, read_batches, read_summed, write_batch
 
-LEDGER_SCHEMA = T.StructType(
-    [T.StructField("item", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in LEDGER_COLUMNS]
-    + [T.StructField("update_time", T.TimestampType())])
+LEDGER_TOTALS = T.StructType(
+    [T.StructField("item", T.StringType())] + [T.StructField(c, T.LongType()) for c in LEDGER_COLUMNS])
+LEDGER_SCHEMA = T.StructType(LEDGER_TOTALS.fields + [T.StructField("update_time", T.TimestampType())])
 OFFSETS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("group_id", T.StringType()), T.StructField("offset", T.LongType())])

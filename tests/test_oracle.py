@@ -54,6 +54,7 @@ CASES = [
     (jobs.consumer_lag_job, offsets_sql.CONSUMER_LAG_SQL),
     (jobs.log_offset_gaps_job, offsets_sql.LOG_OFFSET_GAPS_SQL),
     (jobs.ledger_delivery_audit_job, delivery_sql.LEDGER_DELIVERY_AUDIT_SQL),
+    (jobs.supply_ledger_compaction_job, delivery_sql.SUPPLY_LEDGER_COMPACTION_SQL),
     (jobs.case_tables_refresh_job, streams_sql.CASE_TABLES_REFRESH_SQL),
     (jobs.offset_ledger_job, streams_sql.OFFSET_LEDGER_SQL),
     (jobs.supply_ledger_refresh_job, streams_sql.SUPPLY_LEDGER_REFRESH_SQL),

@@ -20,11 +20,12 @@ from epiboard.plans import case_tables as ct
 from epiboard.plans.dashboard import chart_documents
 from epiboard.session import run_dir, shared_dir
 from epiboard.sources.folds import fold_batches, read_deltas, read_fold
+from epiboard.sources.keyed_tables import merge_by_key, read_keyed
 from epiboard.sources.logs import (read_consumer_offsets, read_history_docs,
                                    read_ledger_batches, read_pages, read_topic_log,
                                    read_topic_stream, segments_glob, table_path)
-from epiboard.sources.sinks import publish_json, read_result, upsert
-from epiboard.streaming import case_streams, supply_streams
+from epiboard.sources.sinks import publish_json
+from epiboard.streaming import case_streams, national_revisions, supply_streams
 
 
 def case_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,14 +121,13 @@ def national_history_job(spark, tables_dir):
 def latest_case_reports_job(spark, tables_dir):
     """The compacted store: the latest report per day, province and city.
 
-    The reports are upserted into a keyed table, which also keeps their message
+    The reports are merged into a keyed table, which also keeps their message
     times, and read back from it.
     """
     keys, table = ["date_id", "province", "city"], f"{run_dir(spark, 'latest-reports')}/reports"
     reports = cases.latest_reports(case_reports(spark, tables_dir))
-    upsert(reports, table, keys, cases.LATEST_ORDER, batch_id=0)
-    return cases.latest_case_reports(
-        read_result(spark, table, reports.schema, keys, cases.LATEST_ORDER))
+    merge_by_key(reports, table, keys, cases.LATEST_ORDER)
+    return cases.latest_case_reports(read_keyed(spark, table, reports.schema))
 
 
 def replay_safe_national_daily_job(spark, tables_dir):
@@ -592,6 +592,17 @@ def national_daily_stream_job(spark, tables_dir):
     return case_streams.read_national_daily(spark, out)
 
 
+def national_revisions_job(spark, tables_dir, out=None):
+    """How later crawls and late reports revised each day's national totals.
+
+    ``out`` names a lasting folder, in which a later run reads only new messages.
+    """
+    out = out or run_dir(spark, "national-revisions")
+    _await([national_revisions.start_national_revisions(
+        _case_stream(spark, tables_dir), out, f"{out}/_checkpoints/revisions", AVAILABLE_NOW)])
+    return national_revisions.read_revisions(spark, out)
+
+
 def imported_daily_stream_job(spark, tables_dir):
     """Running imported totals per day and province from the stream."""
     out = run_dir(spark, "imported-daily")

@@ -1,10 +1,11 @@
-"""Result-table sinks: keyed upserts and JSON publishing.
+"""Result-table sinks: tables of write batches, and JSON publishing.
 
 Parquet has no row-level update, so a keyed table is a folder of write
 batches. Each micro-batch (or batch job) writes its rows to its own
 ``batch_id=N`` folder with overwrite, which makes a replayed batch a no-op.
 Readers keep, per key, the row that wins by the table's ordering; additive
-tables sum their per-batch deltas instead.
+tables sum their per-batch deltas instead. Tables that are read more often than written
+are merged when written (:mod:`epiboard.sources.keyed_tables`).
 """
 
 from __future__ import annotations
@@ -141,23 +142,6 @@ def read_summed(spark: SparkSession, table: str, schema: T.StructType, keys: Seq
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def upsert(df: DataFrame, table: str, keys: Sequence[str], order_by: Sequence[str],
-           batch_id: int) -> None:
-    """Insert or replace rows by key: one write batch of the keyed table.
-
-    Within the batch, the row greatest by ``order_by`` wins per key; across
-    batches readers apply the same rule (then the batch id). Writing the same
-    batch id again replaces that batch, so a retried write is harmless.
-    """
-    write_batch(latest_per_key(df, keys, order_by), table, batch_id)
-
-
-def read_result(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str],
-                order_by: Sequence[str] = ()) -> DataFrame:
-    """Scan a keyed result table: its current row per key."""
-    return read_latest(spark, table, schema, keys, order_by)
-
-
 def publish_json(df: DataFrame, target: str, value_col: str = "value",
                  servers: str | None = None, topic: str | None = None) -> None:
     """Publish each row's JSON text as one unkeyed message.

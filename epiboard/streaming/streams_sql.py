@@ -2,7 +2,7 @@
 have read the whole log; tests compare the drained streams with these."""
 
 from epiboard.operators.cases_sql import _TABLES
-from epiboard.operators.decode_sql import SUPPLY_MOVEMENTS_SQL
+from epiboard.operators.decode_sql import CASE_REPORTS_SQL, SUPPLY_MOVEMENTS_SQL
 from epiboard.operators.offsets_sql import RESUME_MESSAGES_SQL
 from epiboard.operators.supply_sql import _LEDGER, _SIGNED
 
@@ -30,3 +30,16 @@ SELECT item, timezone('UTC', date_trunc('hour', timezone('UTC', msg_time))) AS w
        CAST(SUM(consumed + demanded) AS BIGINT) AS outflow,
        CAST(SUM(purchased + allocated + donated) + SUM(consumed + demanded) AS BIGINT) AS net
 FROM ({_SIGNED}) GROUP BY 1, 2"""
+
+NATIONAL_REVISIONS_SQL = f"""
+WITH reports AS (
+  SELECT *, strftime(timezone('Asia/Shanghai', msg_time), '%Y%m%d') AS published
+  FROM ({CASE_REPORTS_SQL}) WHERE city IS NULL
+), days AS (SELECT DISTINCT date_id, published FROM reports), seen AS (
+  SELECT d.date_id, d.published, r.current_confirmed, r.confirmed, r.suspected, r.cured, r.dead, ROW_NUMBER() OVER (
+    PARTITION BY d.date_id, d.published, r.province ORDER BY r.msg_time DESC, r.partition DESC, r."offset" DESC) AS age
+  FROM days d JOIN reports r ON r.date_id IS NOT DISTINCT FROM d.date_id AND r.published <= d.published)
+SELECT date_id, published, COUNT(*) AS provinces, CAST(SUM(current_confirmed) AS BIGINT) AS current_confirmed,
+       CAST(SUM(confirmed) AS BIGINT) AS confirmed, CAST(SUM(suspected) AS BIGINT) AS suspected,
+       CAST(SUM(cured) AS BIGINT) AS cured, CAST(SUM(dead) AS BIGINT) AS dead
+FROM seen WHERE age = 1 GROUP BY date_id, published"""

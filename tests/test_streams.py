@@ -1,14 +1,17 @@
 """Streams drained over several micro-batches, with a restart and a replayed
 batch, leave the same tables as the batch computation."""
 
+import datetime as dt
+import json
 import os
 from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from helpers import rows, topic_log
+from helpers import T0, rows, topic_log
 from epiboard.operators import decode, offsets
 from epiboard.plans import case_tables as ct
 from epiboard.schemas import MEASURES
@@ -155,21 +158,34 @@ def test_imported_stream_keeps_greatest_parent(spark, scratch):
     assert set(MEASURES) >= {"confirmed"}
 
 
-def test_upsert_replaces_by_key_and_ignores_retries(spark, scratch):
-    from pyspark.sql import types as T
-    from epiboard.sources.sinks import read_result, upsert
+def test_merging_replaces_by_key_and_ignores_retries(spark, scratch):
+    from epiboard.sources.keyed_tables import merge_by_key, read_keyed
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
                            T.StructField("seq", T.LongType())])
-    table = os.path.join(scratch, "t")
-    upsert(spark.createDataFrame([("a", 1, 1), ("a", 2, 2), (None, 5, 1)], schema), table,
-           ["k"], ["seq"], 0)
-    upsert(spark.createDataFrame([("a", 9, 0), ("b", 3, 1)], schema), table, ["k"], ["seq"], 1)
-    upsert(spark.createDataFrame([("a", 9, 0), ("b", 3, 1)], schema), table, ["k"], ["seq"], 1)
-    got = sorted((r["k"] or "", r["v"]) for r in read_result(spark, table, schema, ["k"],
-                                                              ["seq"]).collect())
+    table = f"{scratch}/upserts"
+    merge_by_key(spark.createDataFrame([("a", 1, 1), ("a", 2, 2), (None, 5, 1)], schema), table, ["k"], ["seq"])
+    merge_by_key(spark.createDataFrame([("a", 9, 0), ("b", 3, 1)], schema), table, ["k"], ["seq"])
+    merge_by_key(spark.createDataFrame([("a", 9, 0), ("b", 3, 1)], schema), table, ["k"], ["seq"])
+    got = sorted((r["k"] or "", r["v"]) for r in read_keyed(spark, table, schema).collect())
     assert got == [("", 5), ("a", 2), ("b", 3)]
 
 
+def test_revisions_take_back_older_counts(spark, scratch):
+    from epiboard.streaming.national_revisions import read_national_totals, read_revisions, revision_writer
+    message = lambda province, confirmed: json.dumps(
+        {"dateId": "20220331", "provinceShortName": province, "confirmedCount": confirmed})
+    days = [topic_log(spark, [message(*row) for row in rows], first_offset=10 * n, start=T0 + dt.timedelta(days=n))
+            for n, rows in enumerate([[("a", 5), ("b", 7)], [("a", 3)], [("c", 1), ("a", 4), ("a", 2)]])]
+    write = revision_writer(scratch)
+    for batch_id, day in [(0, days[1]), (1, days[0]), (1, days[0]), (2, days[2]), (2, days[2])]:
+        write(day, batch_id)  # late and replayed batches
+    found = read_revisions(spark, scratch).orderBy("published").collect()
+    assert [(r.published, r.provinces, r.confirmed) for r in found] == [
+        ("20220401", 2, 12), ("20220402", 2, 10), ("20220403", 3, 10)]
+    assert [(r.date_id, r.provinces, r.confirmed) for r in read_national_totals(spark, scratch).collect()] == [
+        ("20220331", 3, 10)]
+
+
 def test_supply_messages_resume_from_positions(spark, sf001):
     from epiboard.sources.logs import read_supply_messages
     stored = spark.read.parquet(os.path.join(sf001, "consumer_offsets.parquet"))

@@ -118,6 +118,51 @@ def supply_daily_stock(movements: DataFrame) -> DataFrame:
     return daily.withColumn("stock", F.sum("stock_change").over(upto).cast("bigint"))
 
 
+def _running_totals(movements: DataFrame, **totals: str) -> DataFrame:
+    """Add the sums of columns over an item's movements up to and including each one.
+
+    ``totals`` names each sum and its column. An item may hold a large share of all
+    movements, so they are summed within blocks of one minute, and each block starts from the
+    sums of the item's earlier ones. The movements are checkpointed, as both steps read them.
+    """
+    shared_dir(movements.sparkSession)
+    rows = movements.withColumn("_block", F.date_trunc("minute", "msg_time")).checkpoint()
+    earlier = Window.partitionBy("_item").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy(F.col("item").alias("_item"), F.col("_block").alias("_start"))
+              .agg(*[F.sum(column).alias(f"_{name}") for name, column in totals.items()])
+              .select("_item", "_start", *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}")
+                                           for name in totals]))
+    within = (Window.partitionBy("item", "_block").orderBy("msg_time", "partition", "offset")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same = F.col("item").eqNullSafe(F.col("_item")) & (F.col("_block") == F.col("_start"))
+    return rows.join(blocks, same).select(*movements.columns, *[
+        (F.col(f"_{name}") + F.sum(column).over(within)).cast("bigint").alias(name)
+        for name, column in totals.items()])
+
+
+def supply_stockouts(movements: DataFrame) -> DataFrame:
+    """The periods in which an item was out of stock: its running stock was 0 or less.
+
+    partition and offset name the movement that began the period, and ended_at is the time of
+    the one that brought stock back, null if none did. An item's periods begin with its
+    first movement at the earliest.
+    """
+    changes = signed_movements(movements).select("item", "msg_time", "partition", "offset", "stock",
+                                                 F.lit(1).alias("one"))
+    stock = _running_totals(changes, running="stock", number="one")
+    out = F.col("running") <= 0
+    was_out = (F.col("running") - F.col("stock") <= 0) & (F.col("number") > 1)
+    # Each period's movements and the one that ends it.
+    periods = _running_totals(stock.filter(out | was_out).withColumn("begins", (out & ~was_out).cast("int")),
+                              period="begins")
+    first = F.min(F.when(out, F.struct("msg_time", "partition", "offset")))
+    return (periods.groupBy("item", "period")
+            .agg(first.alias("_first"), F.min(F.when(~out, F.col("msg_time"))).alias("ended_at"),
+                 F.count(F.when(out, 1)).alias("movements"), F.min("running").alias("lowest"))
+            .select("item", "_first.partition", "_first.offset", F.col("_first.msg_time").alias("started_at"),
+                    "ended_at", "movements", "lowest"))
+
+
 def supply_kind_mix_daily(movements: DataFrame) -> DataFrame:
     """Movements and raw quantity per UTC day and kind."""
     day = F.to_date(wall_clock(F.col("msg_time"), "UTC", session_zone(movements.sparkSession)))

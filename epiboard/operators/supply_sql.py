@@ -55,3 +55,16 @@ FROM (SELECT item, CAST(SUM(stock) AS BIGINT) AS stock,
              CAST(-SUM(CASE WHEN msg_time > TIMESTAMPTZ '2022-12-01 12:00:00+00'
                             THEN consumed + demanded ELSE 0 END) AS BIGINT) AS outflow
       FROM ({_SIGNED}) WHERE msg_time <= TIMESTAMPTZ '2022-12-31 12:00:00+00' GROUP BY item)"""
+
+SUPPLY_STOCKOUTS_SQL = _WITH_MOVEMENTS + f"""
+, running AS (
+  SELECT *, SUM(stock) OVER w AS level, LEAD(msg_time) OVER w AS following
+  FROM ({_SIGNED}) WINDOW w AS (PARTITION BY item ORDER BY msg_time, partition, "offset")
+), runs AS (
+  SELECT *, SUM(CASE WHEN level > 0 THEN 1 ELSE 0 END) OVER (
+    PARTITION BY item ORDER BY msg_time, partition, "offset") AS run FROM running)
+SELECT item, ARG_MIN(partition, (msg_time, partition, "offset")) AS partition,
+       ARG_MIN("offset", (msg_time, partition, "offset")) AS "offset", MIN(msg_time) AS started_at,
+       ARG_MAX(CASE WHEN following IS NULL THEN [] ELSE [following] END, (msg_time, partition, "offset"))[1] AS ended_at,
+       COUNT(*) AS movements, CAST(MIN(level) AS BIGINT) AS lowest
+FROM runs WHERE level <= 0 GROUP BY item, run"""

@@ -25,7 +25,7 @@ from epiboard.sources.logs import (read_consumer_offsets, read_history_docs,
                                    read_ledger_batches, read_pages, read_topic_log,
                                    read_topic_stream, segments_glob, table_path)
 from epiboard.sources.sinks import publish_json
-from epiboard.streaming import case_streams, national_revisions, supply_streams
+from epiboard.streaming import case_streams, national_revisions, supply_streams, topic_archive
 
 
 def case_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,6 +274,11 @@ def supply_runway_job(spark, tables_dir):
     return supply.supply_runway(supply_movements(spark, tables_dir))
 
 
+def supply_stockouts_job(spark, tables_dir):
+    """When each relief item was out of stock, for how long and how much was short."""
+    return supply.supply_stockouts(supply_movements(spark, tables_dir))
+
+
 def update_time_stamp_job(spark, tables_dir):
     """Ledger rows stamped with the write time as text."""
     return supply.update_time_stamp(supply.supply_ledger(supply_movements(spark, tables_dir)))
@@ -662,3 +667,18 @@ def supply_hourly_flow_job(spark, tables_dir):
     _await([supply_streams.start_hourly_flow(_supply_stream(spark, tables_dir), out,
                                              f"{out}/_checkpoints/flow", AVAILABLE_NOW)])
     return supply_streams.read_hourly_flow(spark, out)
+
+
+def topic_archive_job(spark, tables_dir, start="earliest", out=None):
+    """Archive both topics' messages; report what each day brought.
+
+    ``out`` names a lasting folder, in which a later run archives only new messages. A new
+    archive begins with the first message kept or, if ``start`` is ``latest``, after the last.
+    """
+    out = out or run_dir(spark, "topic-archive")
+    if start == "latest":
+        topic_archive.begin_at_end(both_logs(spark, tables_dir), f"{out}/archive")
+    both = _case_stream(spark, tables_dir).unionByName(_supply_stream(spark, tables_dir))
+    _await([topic_archive.start_topic_archive(both, f"{out}/archive", f"{out}/_checkpoints/archive",
+                                              AVAILABLE_NOW)])
+    return topic_archive.archive_summary(topic_archive.read_archive(spark, f"{out}/archive"))

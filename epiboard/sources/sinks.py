@@ -35,6 +35,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(root)]
 
 
+def finished_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in a folder that were written in full."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []]
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one batch of rows to its own folder, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")

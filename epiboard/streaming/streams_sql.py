@@ -2,7 +2,8 @@
 have read the whole log; tests compare the drained streams with these."""
 
 from epiboard.operators.cases_sql import _TABLES
-from epiboard.operators.decode_sql import CASE_REPORTS_SQL, SUPPLY_MOVEMENTS_SQL
+from epiboard.operators.decode_sql import (CASE_REASON_SQL, CASE_REPORTS_SQL, SUPPLY_MOVEMENTS_SQL,
+                                           SUPPLY_REASON_SQL)
 from epiboard.operators.offsets_sql import RESUME_MESSAGES_SQL
 from epiboard.operators.supply_sql import _LEDGER, _SIGNED
 
@@ -43,3 +44,9 @@ SELECT date_id, published, COUNT(*) AS provinces, CAST(SUM(current_confirmed) AS
        CAST(SUM(confirmed) AS BIGINT) AS confirmed, CAST(SUM(suspected) AS BIGINT) AS suspected,
        CAST(SUM(cured) AS BIGINT) AS cured, CAST(SUM(dead) AS BIGINT) AS dead
 FROM seen WHERE age = 1 GROUP BY date_id, published"""
+
+TOPIC_ARCHIVE_SQL = f"""
+SELECT topic, strftime(timezone('Asia/Shanghai', msg_time), '%Y%m%d') AS day, COUNT(*) AS messages,
+       COUNT(reason) AS rejected, CAST(SUM(COALESCE(strlen(value), 0)) AS BIGINT) AS bytes
+FROM (SELECT topic, msg_time, value, reason FROM ({CASE_REASON_SQL})
+      UNION ALL SELECT topic, msg_time, value, reason FROM ({SUPPLY_REASON_SQL})) GROUP BY 1, 2"""

@@ -47,6 +47,7 @@ CASES = [
     (jobs.supply_ledger_job, supply_sql.SUPPLY_LEDGER_SQL),
     (jobs.supply_ledger_as_of_job, supply_sql.SUPPLY_LEDGER_AS_OF_SQL),
     (jobs.supply_runway_job, supply_sql.SUPPLY_RUNWAY_SQL),
+    (jobs.supply_stockouts_job, supply_sql.SUPPLY_STOCKOUTS_SQL),
     (jobs.supply_kind_mix_daily_job, supply_sql.SUPPLY_KIND_MIX_DAILY_SQL),
     (jobs.supply_daily_stock_job, supply_sql.SUPPLY_DAILY_STOCK_SQL),
     (jobs.supply_heavy_items_job, supply_sql.SUPPLY_HEAVY_ITEMS_SQL),
@@ -60,6 +61,7 @@ CASES = [
     (jobs.offset_ledger_job, streams_sql.OFFSET_LEDGER_SQL),
     (jobs.supply_ledger_refresh_job, streams_sql.SUPPLY_LEDGER_REFRESH_SQL),
     (jobs.supply_hourly_flow_job, streams_sql.SUPPLY_HOURLY_FLOW_SQL),
+    (jobs.topic_archive_job, streams_sql.TOPIC_ARCHIVE_SQL),
     (jobs.crawl_calendar_job, dates_sql.CRAWL_CALENDAR_SQL),
 ]
 

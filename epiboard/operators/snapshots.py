@@ -158,29 +158,33 @@ def case_feed_from_pages(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFr
     return case_feed_of(parsed_pages(pages, script_id))
 
 
-def case_feed_of(parsed: DataFrame) -> DataFrame:
-    """The case feed of :func:`parsed_pages` output."""
+def case_feed_of(parsed: DataFrame, *more: str) -> DataFrame:
+    """The case feed of :func:`parsed_pages` output, with ``more`` columns of their pages.
+
+    These may include ``pos``, the record's place in its page, and ``is_city``.
+    """
     none = F.lit(None).cast("string")
 
     def record(province: Column, city: Column, location: Column, parent: Column,
-               url: Column, counts_of: Column) -> Column:
+               url: Column, counts_of: Column, is_city: Column) -> Column:
         return F.struct(province.alias("province"), city.alias("city"),
                         location.alias("location_id"), parent.alias("parent_id"),
-                        url.alias("history_url"), *_counts(counts_of))
+                        url.alias("history_url"), is_city.alias("is_city"), *_counts(counts_of))
 
     def records_of(x: Column) -> Column:
         p = x["p"]
         own = F.array(record(p["provinceShortName"], none, p["locationId"], none,
-                             p["statisticsData"], p))
+                             p["statisticsData"], p, F.lit(False)))
         cities = F.transform(x["cs"], lambda c: record(
-            p["provinceShortName"], c["cityName"], c["locationId"], p["locationId"], none, c))
+            p["provinceShortName"], c["cityName"], c["locationId"], p["locationId"], none, c, F.lit(True)))
         return F.when(x["cs"].isNull(), own).otherwise(F.concat(own, cities))
 
     recs = F.flatten(F.transform("_pv", records_of))
     return (parsed.filter(F.col("reason").isNull())
-            .select("page_id", "date_id", F.explode(recs).alias("r"))
-            .select("page_id", "date_id", "r.*")
-            .select(*RECORD_COLUMNS))
+            .select("page_id", "date_id", *[name for name in more if name in parsed.columns],
+                    F.posexplode(recs).alias("pos", "r"))
+            .select("*", "r.*")
+            .select(*RECORD_COLUMNS, *more))
 
 
 # Wire names in alphabetical order, as published messages carry them.

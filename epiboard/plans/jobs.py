@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiboard.functions.dates import calendar_over
-from epiboard.operators import (archive, case_quality, cases, decode, delivery, elements, offsets,
+from epiboard.operators import (archive, backfill, case_quality, cases, decode, delivery, elements, offsets,
                                  snapshots, supply)
 from epiboard.operators.batch_ledgers import batch_ledgers
 from epiboard.plans import case_tables as ct
@@ -22,9 +22,9 @@ from epiboard.session import run_dir, shared_dir
 from epiboard.sources.folds import fold_batches, read_deltas, read_fold
 from epiboard.sources.keyed_tables import merge_by_key, read_keyed
 from epiboard.sources.logs import (read_consumer_offsets, read_history_docs,
-                                   read_ledger_batches, read_pages, read_topic_log,
-                                   read_topic_stream, segments_glob, table_path)
-from epiboard.sources.sinks import publish_json
+                                   read_ledger_batches, read_pages, read_published,
+                                   read_topic_log, read_topic_stream, segments_glob, table_path)
+from epiboard.sources.sinks import path_exists, publish_json
 from epiboard.streaming import case_streams, national_revisions, supply_streams, topic_archive
 
 
@@ -459,6 +459,26 @@ def case_archive_rebuild_job(spark, tables_dir):
     return series
 
 
+def case_topic_backfill_job(spark, tables_dir, out=None):
+    """Publish the page and history records that the case topic lacks; return what was sent.
+
+    ``out`` names a lasting folder: what a run stopped halfway has sent into it counts as being
+    on the topic, so the next run sends only the rest. Rejected pages are kept there, too.
+    """
+    shared_dir(spark)
+    out = out or run_dir(spark, "case-backfill")
+    parsed = snapshots.parsed_pages(area_pages(spark, tables_dir)).select(
+        "page_id", "date_id", "fetched_at", "reason", "_pv").checkpoint()
+    merge_by_key(snapshots.rejects_of(parsed), f"{out}/rejects", ["page_id"], ["date_id"])
+    topic = case_log(spark, tables_dir)
+    if path_exists(spark, f"{out}/city_data"):
+        topic = topic.unionByName(read_published(spark, f"{out}/city_data", offsets.CASE_TOPIC))
+    messages = backfill.missing_messages(parsed, history_docs(spark, tables_dir),
+                                         decode.decode_case_reports(topic)).checkpoint()
+    publish_json(messages, f"{out}/city_data")
+    return messages
+
+
 def crawl_calendar_job(spark, tables_dir):
     """Calendar attributes of every day from the first to the last crawl day."""
     return calendar_over(area_pages(spark, tables_dir), "date_id")

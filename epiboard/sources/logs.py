@@ -38,6 +38,13 @@ def read_topic_stream(spark: SparkSession, path: str,
     return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
+def read_published(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Messages published as text segments, with the log's columns; they have no offsets or times yet."""
+    none = {name: F.lit(None) for name in ("partition", "offset", "msg_time")}
+    values = spark.read.text(path).withColumns({"topic": F.lit(topic), **none})
+    return values.select(*[F.col(field.name).cast(field.dataType) for field in schemas.TOPIC_LOG])
+
+
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
                      starting_offsets: str = "latest", stream: bool = True) -> DataFrame:
     """A Kafka topic with the log's columns; the value bytes are read as UTF-8 text.

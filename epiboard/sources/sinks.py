@@ -48,6 +48,8 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 COMPACTED = "_compacted"
+# Streams compact their tables after so many micro-batches, which bounds what a read opens.
+COMPACT_EVERY = 50
 
 
 def _latest_base(spark: SparkSession, table: str) -> int | None:
@@ -70,44 +72,58 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
     if missing_ok and not path_exists(spark, table):
         return spark.createDataFrame([], full)
-    deltas = spark.read.schema(full).parquet(table)
     upto = _latest_base(spark, table)
     if upto is None:
-        return deltas
+        return spark.read.schema(full).parquet(table)
     base = (spark.read.schema(schema).parquet(f"{table}/{COMPACTED}/upto={upto}")
             .withColumn(BATCH_COL, F.lit(upto).cast("long")))
-    return base.unionByName(deltas.filter(F.col(BATCH_COL) > upto))
+    later = [f"{table}/{BATCH_COL}={number}" for number in _batches_after(spark, table, upto)]
+    if not later:
+        return base
+    return base.unionByName(spark.read.schema(full).option("basePath", table).parquet(*later))
 
 
-def _complete_upto(spark: SparkSession, table: str) -> int | None:
-    """The newest batch that is written in full, as are all batches before it."""
-    names = child_names(spark, table)
-    upto = None
-    for number in sorted(int(name.partition("=")[2]) for name in names
-                         if name.startswith(f"{BATCH_COL}=")):
+def _batches_after(spark: SparkSession, table: str, upto: int | None) -> list[int]:
+    """Numbers of the batches that a compaction up to ``upto`` doesn't cover, in order."""
+    numbers = [int(name.partition("=")[2]) for name in child_names(spark, table)
+               if name.startswith(f"{BATCH_COL}=")]
+    return sorted(number for number in numbers if upto is None or number > upto)
+
+
+def _complete_upto(spark: SparkSession, table: str, upto: int | None) -> int | None:
+    """The newest batch that is written in full, as are all batches before it.
+
+    Those up to ``upto`` are known to be.
+    """
+    for number in _batches_after(spark, table, upto):
         if not path_exists(spark, f"{table}/{BATCH_COL}={number}/_SUCCESS"):
             break
         upto = number
     return upto
 
 
-def compact(spark: SparkSession, table: str, schema: T.StructType, combine) -> int | None:
+def compact(spark: SparkSession, table: str, schema: T.StructType, combine,
+            sort_by: str | None = None) -> int | None:
     """Fold the complete batches of ``table`` into one compaction; return the id it covers.
 
     A batch that is still being written, and any after it, wait for the next
     compaction.
 
-    ``combine`` maps rows of the table's schema to the same schema with one
-    row per key (a sum for additive tables, the latest row for keyed ones);
+    ``combine`` maps rows of the table's schema and their ``batch_id`` to the same schema with
+    one row per key (a sum for additive tables, the latest row for keyed ones);
     it must give the same answer on its own output, which is what lets
     readers continue from the compaction. Old batch folders are left in
-    place and simply no longer read.
+    place and simply no longer read. Readers that filter on the column ``sort_by`` skip
+    the parts of a compaction without such rows.
     """
-    upto = _complete_upto(spark, table)
-    if upto is None or upto == _latest_base(spark, table):
+    base = _latest_base(spark, table)
+    upto = _complete_upto(spark, table, base)
+    if upto == base:
         return upto
     rows = read_batches(spark, table, schema).filter(F.col(BATCH_COL) <= upto)
-    combined = combine(rows.drop(BATCH_COL)).select(*schema.fieldNames())
+    combined = combine(rows).select(*schema.fieldNames())
+    if sort_by:
+        combined = combined.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
     combined.write.mode("overwrite").parquet(f"{table}/{COMPACTED}/upto={upto}")
     return upto
 

@@ -23,8 +23,8 @@ from epiboard.operators.decode import (accepted_reports, case_decode_frame,
                                       decode_case_reports, rejected_messages)
 from epiboard.plans.case_tables import area_groups, combine_area_groups, tables_from_groups
 from epiboard.schemas import MEASURES
-from epiboard.sources.sinks import (compact, latest_per_key, read_batches, read_latest,
-                                    write_batch)
+from epiboard.sources.sinks import (BATCH_COL, COMPACT_EVERY, compact, latest_per_key, read_batches,
+                                    read_latest, write_batch)
 
 LONG, TEXT, TS = T.LongType(), T.StringType(), T.TimestampType()
 
@@ -57,6 +57,12 @@ _GROUPS = (["date_id", "province", "city", "parent_id"],
            _schema(("date_id", TEXT), ("province", TEXT), ("city", TEXT), ("parent_id", TEXT),
                    ("_latest", _PART), ("_snapshot", _PART),
                    *[(f"_sum_{m}", LONG) for m in MEASURES], ("update_time", TS)))
+# Keys, columns and order of the five tables; of rows that are equal there the last written counts.
+CASE_TABLES = {
+    **{name: (keys, schema, [c for c, _ in _ORDER]) for name, (keys, schema) in DETAIL_TABLES.items()},
+    "national_daily": (["date_id"], NATIONAL_SCHEMA, []),
+    "imported_daily": (["date_id", "parent_id", "province"], IMPORTED_SCHEMA, []),
+}
 REJECTS_SCHEMA = _schema(("partition", T.IntegerType()), ("offset", LONG), ("msg_time", TS),
                          ("value", TEXT), ("reason", TEXT))
 
@@ -96,7 +102,7 @@ def detail_writer(target: str, province: str = cases.FOCUS_PROVINCE,
     return write
 
 
-def refresh_writer(target: str):
+def refresh_writer(target: str, compact_every: int = COMPACT_EVERY):
     """A ``foreachBatch`` function that keeps all five case tables from one parse.
 
     Each micro-batch is decoded once; its rejects go to the quarantine and
@@ -104,7 +110,8 @@ def refresh_writer(target: str):
     snapshot, sums) written to the batch's own folder. The parts combine
     across batches; the days that a batch touches are worked out anew from them
     and written to each of the five tables. A replayed batch overwrites its
-    folders, so it changes nothing.
+    folders, so it changes nothing. After every ``compact_every`` batches all tables are
+    compacted, so a batch costs the same however long the stream has run.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         frame = case_decode_frame(batch).persist()
@@ -115,17 +122,23 @@ def refresh_writer(target: str):
             _store_tables(batch.sparkSession, target, batch_id)
         finally:
             frame.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact_case_refresh(batch.sparkSession, target)
     return write
 
 
 def _store_tables(spark, target: str, batch_id: int) -> None:
     """Write the current rows of the days that a batch touched to the five tables."""
     _, schema = _GROUPS
-    groups = read_batches(spark, f"{target}/area_groups", schema).filter(F.col("batch_id") <= batch_id)
-    touched = (groups.filter(F.col("batch_id") == batch_id)
-               .select(F.col("date_id").alias("_day")).distinct())
-    current = combine_area_groups(groups.drop("batch_id").join(
-        touched, F.col("date_id").eqNullSafe(F.col("_day")), "left_semi")).persist()
+    groups = read_batches(spark, f"{target}/area_groups", schema).filter(F.col(BATCH_COL) <= batch_id)
+    # As plain values the days reach the scan, which skips files of other days. There are at most
+    # as many as the calendar has, and a few that are no real days.
+    days = [row.date_id for row in
+            groups.filter(F.col(BATCH_COL) == batch_id).select("date_id").distinct().collect()]
+    touched = F.col("date_id").isin([day for day in days if day is not None])
+    if None in days:
+        touched |= F.col("date_id").isNull()
+    current = combine_area_groups(groups.filter(touched).drop(BATCH_COL)).persist()
     try:
         for name, rows in tables_from_groups(current).items():
             write_batch(rows, f"{target}/{name}", batch_id)
@@ -141,9 +154,12 @@ def start_case_refresh(log_stream: DataFrame, target: str, checkpoint: str,
 
 
 def compact_case_refresh(spark, target: str) -> int | None:
-    """Fold the refresh's per-batch area groups into one compaction."""
+    """Fold the batches of the refresh's area groups and of its five tables, each into one compaction."""
+    for name, (keys, schema, order) in CASE_TABLES.items():
+        compact(spark, f"{target}/{name}", schema,
+                lambda rows: latest_per_key(rows, keys, [*order, BATCH_COL]), sort_by="date_id")
     _, schema = _GROUPS
-    return compact(spark, f"{target}/area_groups", schema, combine_area_groups)
+    return compact(spark, f"{target}/area_groups", schema, combine_area_groups, sort_by="date_id")
 
 
 def _start(df: DataFrame, name: str, writer, checkpoint: str, trigger: dict,
@@ -184,10 +200,9 @@ def start_imported_daily(log_stream: DataFrame, target: str, checkpoint: str,
 
 def read_detail_table(spark, target: str, name: str) -> DataFrame:
     """A detail table's current rows: the latest report per key."""
-    keys, schema = DETAIL_TABLES[name]
-    rows = read_latest(spark, f"{target}/{name}", schema, keys,
-                       order=[c for c, _ in _ORDER])
-    return rows.select(*[c for c in schema.fieldNames() if c not in dict(_ORDER)])
+    keys, schema, order = CASE_TABLES[name]
+    rows = read_latest(spark, f"{target}/{name}", schema, keys, order)
+    return rows.select(*[c for c in schema.fieldNames() if c not in order])
 
 
 def read_national_daily(spark, target: str) -> DataFrame:

@@ -18,7 +18,7 @@ from epiboard.operators.decode import (accepted_movements, decode_supply_movemen
                                       rejected_messages, supply_decode_frame)
 from epiboard.operators.offsets import DEFAULT_GROUP, next_offsets, resume_messages
 from epiboard.operators.supply import LEDGER_COLUMNS, signed_movements, supply_ledger
-from epiboard.sources.sinks import compact, read_batches, read_summed, write_batch
+from epiboard.sources.sinks import COMPACT_EVERY, compact, read_batches, read_summed, write_batch
 
 LEDGER_TOTALS = T.StructType(
     [T.StructField("item", T.StringType())] + [T.StructField(c, T.LongType()) for c in LEDGER_COLUMNS])
@@ -34,11 +34,11 @@ FLOW_SCHEMA = T.StructType([
 EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
 
 
-def ledger_writer(target: str, group_id: str = DEFAULT_GROUP):
+def ledger_writer(target: str, group_id: str = DEFAULT_GROUP, compact_every: int = COMPACT_EVERY):
     """A ``foreachBatch`` function: rejects, ledger delta, then next offsets.
 
     Each micro-batch is decoded once and the decoded frame persisted for the
-    three writes.
+    three writes. After every ``compact_every`` batches the ledger is compacted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         frame = supply_decode_frame(batch).persist()
@@ -50,6 +50,8 @@ def ledger_writer(target: str, group_id: str = DEFAULT_GROUP):
             write_batch(next_offsets(frame, group_id), f"{target}/offsets", batch_id)
         finally:
             frame.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact_ledger(batch.sparkSession, target)
     return write
 
 
@@ -103,16 +105,19 @@ def hourly_flow(movements: DataFrame) -> DataFrame:
                     "outflow", (F.col("inflow") + F.col("outflow")).alias("net")))
 
 
-def flow_writer(target: str):
+def flow_writer(target: str, compact_every: int = COMPACT_EVERY):
     """A ``foreachBatch`` function writing each micro-batch's hourly flow as a delta.
 
     Late messages are never dropped: a message for an old hour adds to that
     hour when the deltas are summed. No state store holds the hours, so
-    memory does not grow with the number of hours kept.
+    memory does not grow with the number of hours kept. After every ``compact_every``
+    batches the deltas are compacted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(hourly_flow(decode_supply_movements(batch)),
                     f"{target}/supply_hourly_flow", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_hourly_flow(batch.sparkSession, target)
     return write
 
 
@@ -141,7 +146,12 @@ def _sum_by(keys, measures, stamp):
 
 
 def compact_ledger(spark, target: str) -> int | None:
-    """Fold the ledger's per-batch deltas into one compaction; returns the batch id covered."""
+    """Fold the ledger's per-batch deltas into one compaction, and the stored positions into another.
+
+    Returns the batch id covered.
+    """
+    compact(spark, f"{target}/offsets", OFFSETS_SCHEMA, lambda rows: rows.groupBy(
+        "topic", "partition", "group_id").agg(F.max("offset").alias("offset")))
     return compact(spark, f"{target}/supply_ledger", LEDGER_SCHEMA,
                    _sum_by(["item"], LEDGER_COLUMNS, "update_time"))
 

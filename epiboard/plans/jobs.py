@@ -25,7 +25,8 @@ from epiboard.sources.logs import (read_consumer_offsets, read_history_docs,
                                    read_ledger_batches, read_pages, read_published,
                                    read_topic_log, read_topic_stream, segments_glob, table_path)
 from epiboard.sources.sinks import path_exists, publish_json
-from epiboard.streaming import case_streams, national_revisions, supply_streams, topic_archive
+from epiboard.streaming import (case_streams, dashboard_history, national_revisions, supply_streams,
+                                topic_archive)
 
 
 def case_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -628,6 +629,17 @@ def national_revisions_job(spark, tables_dir, out=None):
     return national_revisions.read_revisions(spark, out)
 
 
+def dashboard_history_job(spark, tables_dir, out=None):
+    """What the dashboard showed at the end of each day on which reports arrived.
+
+    ``out`` names a lasting folder, in which a later run reads only new messages.
+    """
+    out = out or run_dir(spark, "dashboard-history")
+    _await([dashboard_history.start_dashboard_history(
+        _case_stream(spark, tables_dir), out, f"{out}/_checkpoints/history", AVAILABLE_NOW)])
+    return dashboard_history.read_dashboard_history(spark, out)
+
+
 def imported_daily_stream_job(spark, tables_dir):
     """Running imported totals per day and province from the stream."""
     out = run_dir(spark, "imported-daily")

@@ -50,3 +50,27 @@ SELECT topic, strftime(timezone('Asia/Shanghai', msg_time), '%Y%m%d') AS day, CO
        COUNT(reason) AS rejected, CAST(SUM(COALESCE(strlen(value), 0)) AS BIGINT) AS bytes
 FROM (SELECT topic, msg_time, value, reason FROM ({CASE_REASON_SQL})
       UNION ALL SELECT topic, msg_time, value, reason FROM ({SUPPLY_REASON_SQL})) GROUP BY 1, 2"""
+
+DASHBOARD_HISTORY_SQL = f"""
+WITH reports AS (
+  SELECT *, strftime(timezone('Asia/Shanghai', msg_time), '%Y%m%d') AS arrived FROM ({CASE_REPORTS_SQL})
+), shown AS (
+  SELECT d.shown_on, MAX(r.date_id) AS date_id FROM (SELECT DISTINCT arrived AS shown_on FROM reports) d
+  LEFT JOIN reports r ON r.arrived <= d.shown_on AND r.city IS NULL GROUP BY d.shown_on
+), known AS (
+  SELECT s.shown_on, r.* FROM shown s JOIN reports r ON r.date_id = s.date_id AND r.arrived <= s.shown_on
+), totals AS (
+  SELECT shown_on, CAST(SUM(current_confirmed) AS BIGINT) AS current_confirmed, CAST(SUM(confirmed) AS BIGINT) AS confirmed,
+         CAST(SUM(suspected) AS BIGINT) AS suspected, CAST(SUM(cured) AS BIGINT) AS cured, CAST(SUM(dead) AS BIGINT) AS dead
+  FROM known WHERE city IS NULL GROUP BY shown_on
+), imported AS (
+  SELECT shown_on, province, CAST(SUM(confirmed) AS BIGINT) AS n,
+         ROW_NUMBER() OVER (PARTITION BY shown_on, province ORDER BY parent_id DESC NULLS LAST) AS place
+  FROM known WHERE contains(city, '境外输入') GROUP BY shown_on, province, parent_id
+), tops AS (
+  SELECT shown_on, LIST(province ORDER BY n DESC, province NULLS FIRST)[1:10] AS provinces,
+         LIST(n ORDER BY n DESC, province NULLS FIRST)[1:10] AS counts
+  FROM imported WHERE place = 1 GROUP BY shown_on)
+SELECT shown_on, date_id, current_confirmed, confirmed, suspected, cured, dead,
+       COALESCE(provinces, []) AS top_provinces, COALESCE(counts, []) AS top_confirmed
+FROM shown LEFT JOIN totals USING (shown_on) LEFT JOIN tops USING (shown_on)"""

@@ -58,6 +58,7 @@ CASES = [
     (jobs.supply_ledger_compaction_job, delivery_sql.SUPPLY_LEDGER_COMPACTION_SQL),
     (jobs.case_tables_refresh_job, streams_sql.CASE_TABLES_REFRESH_SQL),
     (jobs.national_revisions_job, streams_sql.NATIONAL_REVISIONS_SQL),
+    (jobs.dashboard_history_job, streams_sql.DASHBOARD_HISTORY_SQL),
     (jobs.offset_ledger_job, streams_sql.OFFSET_LEDGER_SQL),
     (jobs.supply_ledger_refresh_job, streams_sql.SUPPLY_LEDGER_REFRESH_SQL),
     (jobs.supply_hourly_flow_job, streams_sql.SUPPLY_HOURLY_FLOW_SQL),

@@ -1,6 +1,6 @@
 """The same queries stated independently in SQL (DuckDB dialect) for the supply-ledger queries."""
 
-from epiboard.operators.decode_sql import SUPPLY_MOVEMENTS_SQL
+from epiboard.operators.decode_sql import CASE_REPORTS_SQL, SUPPLY_MOVEMENTS_SQL
 
 _WITH_MOVEMENTS = f"WITH movements AS ({SUPPLY_MOVEMENTS_SQL})\n"
 
@@ -68,3 +68,19 @@ SELECT item, ARG_MIN(partition, (msg_time, partition, "offset")) AS partition,
        ARG_MAX(CASE WHEN following IS NULL THEN [] ELSE [following] END, (msg_time, partition, "offset"))[1] AS ended_at,
        COUNT(*) AS movements, CAST(MIN(level) AS BIGINT) AS lowest
 FROM runs WHERE level <= 0 GROUP BY item, run"""
+
+SUPPLY_USE_PER_CASE_SQL = _WITH_MOVEMENTS + f"""
+, use AS (
+  SELECT item, strftime(timezone('Asia/Shanghai', msg_time), '%Y%m%d') AS day, CAST(SUM(quantity) AS BIGINT) AS used
+  FROM movements WHERE kind IN ('消耗', '需求') GROUP BY 1, 2
+), reports AS (
+  SELECT * FROM ({CASE_REPORTS_SQL}) WHERE city IS NULL AND province IS NOT NULL
+    AND regexp_full_match(date_id, '[0-9]{{8}}') AND try_strptime(date_id, '%Y%m%d') IS NOT NULL
+), newest AS (
+  SELECT d.day, r.current_confirmed, ROW_NUMBER() OVER (PARTITION BY d.day, r.province
+    ORDER BY r.date_id DESC, r.msg_time DESC, r.partition DESC, r."offset" DESC) AS age
+  FROM (SELECT DISTINCT day FROM use) d JOIN reports r ON r.date_id <= d.day
+), active AS (SELECT day, CAST(SUM(current_confirmed) AS BIGINT) AS active FROM newest WHERE age = 1 GROUP BY day)
+SELECT item, day, used, COALESCE(active, 0) AS active,
+       CASE WHEN active > 0 THEN CAST(used AS DOUBLE) / active END AS per_case
+FROM use LEFT JOIN active USING (day)"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epiboard.functions.dates import calendar_over
 from epiboard.operators import (archive, backfill, case_quality, cases, decode, delivery, elements, offsets,
-                                 snapshots, supply)
+                                 snapshots, supply, supply_planning)
 from epiboard.operators.batch_ledgers import batch_ledgers
 from epiboard.plans import case_tables as ct
 from epiboard.plans.dashboard import chart_documents
@@ -280,6 +280,11 @@ def supply_stockouts_job(spark, tables_dir):
     return supply.supply_stockouts(supply_movements(spark, tables_dir))
 
 
+def supply_use_per_case_job(spark, tables_dir):
+    """Each relief item's daily consumption and demand for each active case."""
+    return supply_planning.supply_use_per_case(supply_movements(spark, tables_dir), case_reports(spark, tables_dir))
+
+
 def update_time_stamp_job(spark, tables_dir):
     """Ledger rows stamped with the write time as text."""
     return supply.update_time_stamp(supply.supply_ledger(supply_movements(spark, tables_dir)))

@@ -48,6 +48,7 @@ CASES = [
     (jobs.supply_ledger_as_of_job, supply_sql.SUPPLY_LEDGER_AS_OF_SQL),
     (jobs.supply_runway_job, supply_sql.SUPPLY_RUNWAY_SQL),
     (jobs.supply_stockouts_job, supply_sql.SUPPLY_STOCKOUTS_SQL),
+    (jobs.supply_use_per_case_job, supply_sql.SUPPLY_USE_PER_CASE_SQL),
     (jobs.supply_kind_mix_daily_job, supply_sql.SUPPLY_KIND_MIX_DAILY_SQL),
     (jobs.supply_daily_stock_job, supply_sql.SUPPLY_DAILY_STOCK_SQL),
     (jobs.supply_heavy_items_job, supply_sql.SUPPLY_HEAVY_ITEMS_SQL),

@@ -124,3 +124,25 @@ SELECT CAST(row_number() OVER (ORDER BY confirmed DESC, province ASC NULLS FIRST
        province AS name, confirmed AS value, date_id
 FROM imported_t WHERE date_id IN (SELECT date_id FROM latest_day)
 ORDER BY confirmed DESC, province ASC NULLS FIRST LIMIT 10"""
+
+_ALL_TABLES = _TABLES + f"""
+SELECT 'city_daily' AS "table", date_id, province, city, {_M5} FROM city_t
+UNION ALL SELECT 'province_daily', date_id, province, NULL, {_M5} FROM province_t
+UNION ALL SELECT 'national_daily', date_id, NULL, NULL, {_M5} FROM national_t
+UNION ALL SELECT 'imported_daily', date_id, province, NULL, NULL, confirmed, NULL, NULL, NULL FROM imported_t
+UNION ALL SELECT 'focus_city_daily', date_id, province, city, {_M5} FROM focus_t"""
+
+_REMAINING = """FROM (SELECT * FROM case_log WHERE msg_time < TIMESTAMPTZ '2022-12-01 00:00:00+00'
+                      OR msg_time >= TIMESTAMPTZ '2023-01-01 00:00:00+00')"""
+
+CASE_TABLES_WITHDRAWAL_SQL = f"""
+WITH b AS ({_ALL_TABLES}), a AS ({_ALL_TABLES.replace("FROM case_log", _REMAINING)}), compared AS (
+  SELECT b."table", a."table" IS NULL AS gone, a.confirmed,
+         (a.current_confirmed, a.confirmed, a.suspected, a.cured, a.dead) IS DISTINCT FROM
+         (b.current_confirmed, b.confirmed, b.suspected, b.cured, b.dead) AS differs
+  FROM b LEFT JOIN a ON a."table" = b."table" AND a.date_id IS NOT DISTINCT FROM b.date_id
+    AND a.province IS NOT DISTINCT FROM b.province AND a.city IS NOT DISTINCT FROM b.city)
+SELECT names."table", COUNT(*) FILTER (NOT gone AND differs) AS changed, COUNT(*) FILTER (gone) AS deleted,
+       COUNT(*) FILTER (NOT gone) AS rows, CAST(COALESCE(SUM(confirmed), 0) AS BIGINT) AS confirmed
+FROM (SELECT unnest(['city_daily', 'province_daily', 'national_daily', 'imported_daily', 'focus_city_daily']) AS "table") names
+LEFT JOIN compared USING ("table") GROUP BY ALL"""

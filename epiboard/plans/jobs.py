@@ -18,6 +18,7 @@ from epiboard.operators import (archive, backfill, case_quality, cases, decode,
 from epiboard.operators.batch_ledgers import batch_ledgers
 from epiboard.plans import case_tables as ct
 from epiboard.plans.dashboard import chart_documents
+from epiboard.plans.withdrawal import withdraw
 from epiboard.session import run_dir, shared_dir
 from epiboard.sources.folds import fold_batches, read_deltas, read_fold
 from epiboard.sources.keyed_tables import merge_by_key, read_keyed
@@ -201,6 +202,14 @@ def dashboard_export_job(spark, tables_dir):
     return documents
 
 
+def case_tables_withdrawal_job(spark, tables_dir, out=None):
+    """Take December 2022's messages back out of the result tables; report what that changed.
+
+    ``out`` names a lasting folder with the tables.
+    """
+    return withdraw(case_log(spark, tables_dir), f"{out or run_dir(spark, 'withdrawal')}/case_tables")
+
+
 # --- case quality and trends ----------------------------------------------
 
 def formatted_time_job(spark, tables_dir):

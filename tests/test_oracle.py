@@ -35,6 +35,7 @@ CASES = [
     (jobs.province_comparison_job, cases_sql.PROVINCE_COMPARISON_SQL),
     (jobs.recent_days_job, cases_sql.RECENT_DAYS_SQL),
     (jobs.imported_top10_job, cases_sql.IMPORTED_TOP10_SQL),
+    (jobs.case_tables_withdrawal_job, cases_sql.CASE_TABLES_WITHDRAWAL_SQL),
     (jobs.formatted_time_job, case_quality_sql.FORMATTED_TIME_SQL),
     (jobs.parsed_dates_job, case_quality_sql.PARSED_DATES_SQL),
     (jobs.late_case_reports_job, case_quality_sql.LATE_CASE_REPORTS_SQL),

@@ -1,9 +1,10 @@
 """Fold finished batches of an additive table into a snapshot that knows which ones it holds.
 
-Each batch's rows lie in a ``batch_id=N`` folder. A fold has a numbered folder of its own
-with the summed rows and, written last, the ids of the batches in them. A fold without that
-list is unfinished and never read, so a run that dies halfway changes nothing. Batches may
-finish in any order: one that is still open is left for a later fold.
+Each row has the ``batch_id`` of its batch, as a column of the files or by lying in a
+``batch_id=N`` folder. A fold has a numbered folder of its own with the summed rows and,
+written last, the ids of the batches in them. A fold without that list is unfinished and
+never read, so a run that dies halfway changes nothing. Batches may finish in any order:
+one that is still open is left for a later fold.
 """
 
 from __future__ import annotations

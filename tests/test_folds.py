@@ -1,6 +1,7 @@
 """Ledgers of overlapping batches and their folds, on messages made up for the test."""
 
 import datetime as dt
+from pathlib import Path
 
 from helpers import topic_log
 from epiboard import schemas
@@ -77,3 +78,14 @@ def test_a_later_run_folds_what_was_open(spark, scratch):
     assert run(batch(1, 0, 2), batch(2, 1, 3, None)) == (1, 1, 1, 3)
     assert run(batch(1, 0, 2), batch(2, 1, 3)) == (2, 2, 1, 9)
     assert run(batch(1, 0, 2), batch(2, 1, 3)) == (2, 2, 1, 9)
+
+
+def test_many_batches_share_files(spark, scratch):
+    topic_log(spark, [message(1, "ab"[n % 2]) for n in range(60)], "item_data").write.parquet(
+        f"{scratch}/supply_log.parquet")
+    spark.createDataFrame([batch(n, n, n + 2) for n in range(59)], schemas.LEDGER_BATCHES).write.parquet(
+        f"{scratch}/ledger_batches.parquet")
+    row = supply_ledger_compaction_job(spark, scratch, f"{scratch}/out").first()
+    assert (row.batches, row.rows_before, row.rows_after, row.stock) == (59, 118, 2, 118)
+    files = len(list(Path(scratch, "out/batches").rglob("*.parquet")))
+    assert files <= int(spark.conf.get("spark.sql.shuffle.partitions"))
